@@ -1,0 +1,25 @@
+"""Projection helpers for the few cases a bare ``select`` does not say plainly."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def project_columns(df: DataFrame, **renames: str | Column) -> DataFrame:
+    """Select columns under new names; names may contain spaces (``F.col`` quotes them)."""
+    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in renames.items()])
+
+
+def project_literals(df: DataFrame, **values) -> DataFrame:
+    """Add constant columns."""
+    return df.select("*", *[F.lit(v).alias(k) for k, v in values.items()])
+
+
+def filter_flags(df: DataFrame, **flags: Column) -> DataFrame:
+    """Compute named boolean columns and keep rows where all of them are true."""
+    out = df.select("*", *[c.alias(k) for k, c in flags.items()])
+    cond = F.lit(True)
+    for k in flags:
+        cond = cond & F.col(k)
+    return out.where(cond)
