@@ -421,3 +421,68 @@ def stream_monthly_city_circulation_on_time(spark: SparkSession, root: str) -> D
     )
     q.awaitTermination()
     return monthly_city_circulation_from(CurrentSalesTable(spark, f"{work}/table").read())
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def approx_distinct_editions_by_city_year(spark: SparkSession, root: str) -> DataFrame:
+    from pressline.plans import analytics as an
+
+    t = _t(spark, root)
+    return an.approx_distinct_editions_by_city_year(_current(t), t.city_dim)
+
+
+def approx_median_booking_by_category_year(spark: SparkSession, root: str) -> DataFrame:
+    from pressline.plans import analytics as an
+
+    t = _t(spark, root)
+    return an.approx_median_booking_by_category_year(_prepared(t), t.ad_category_dim)
+
+
+def approx_heavy_hitter_editions(spark: SparkSession, root: str) -> DataFrame:
+    from pressline.plans import analytics as an
+
+    return an.approx_heavy_hitter_editions(_t(spark, root).ad_bookings)
+
+
+def edition_city_market_groups(spark: SparkSession, root: str) -> DataFrame:
+    from pressline.plans import analytics as an
+
+    t = _t(spark, root)
+    return an.edition_city_market_groups(_current(t), t.city_dim)
+
+
+def circulation_linear_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from pressline.plans import analytics as an
+
+    t = _t(spark, root)
+    return an.circulation_linear_forecast(_current(t), t.city_dim)
+
+
+def booking_outliers(spark: SparkSession, root: str) -> DataFrame:
+    from pressline.plans import analytics as an
+
+    t = _t(spark, root)
+    return an.booking_outliers(_prepared(t), t.ad_category_dim)
+
+
+def circulation_changepoints(spark: SparkSession, root: str) -> DataFrame:
+    from pressline.plans import analytics as an
+
+    t = _t(spark, root)
+    return an.circulation_changepoints(_current(t), t.city_dim)
+
+
+def readiness_city_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from pressline.plans import analytics as an
+
+    t = _t(spark, root)
+    return an.readiness_city_clusters(_readiness(t), t.city_dim)
+
+
+def city_decline_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from pressline.plans import analytics as an
+
+    t = _t(spark, root)
+    return an.city_decline_classifier(_current(t), _prepared(t), _readiness(t), t.city_dim)

@@ -40,7 +40,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("f", "nan")
-        return ("n", str(Decimal(repr(round(v, 9))).normalize()))
+        return ("n", str(Decimal(f"{v:.10g}").normalize()))
     if isinstance(v, int):
         return ("n", str(Decimal(v)))
     if isinstance(v, dt.datetime):
