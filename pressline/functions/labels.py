@@ -7,9 +7,15 @@ from pyspark.sql import functions as F
 
 # Accepted quarter label shapes, matched after trimming and upper-casing:
 # Qn-YYYY, YYYY-Qn and "Nth Qtr YYYY" with N one of 1st, 2nd, 3rd, 4th.
-QUARTER_FIRST = r"^Q([1-4])-([0-9]{4})$"
-YEAR_FIRST = r"^([0-9]{4})-Q([1-4])$"
-ORDINAL_QTR = r"^(1ST|2ND|3RD|4TH) QTR ([0-9]{4})$"
+QUARTER_FIRST = r"Q([1-4])-([0-9]{4})"
+YEAR_FIRST = r"([0-9]{4})-Q([1-4])"
+ORDINAL_QTR = r"(?:(1)ST|(2)ND|(3)RD|(4)TH) QTR ([0-9]{4})"
+# One pattern for all three shapes with surrounding white space allowed; any
+# other text matches the last alternative, which captures nothing.
+QUARTER_LABEL = rf"^\s*(?:{QUARTER_FIRST}|{YEAR_FIRST}|{ORDINAL_QTR})\s*$|(?s:.+)"
+# Capture groups holding the year, and the quarter number, in any shape.
+QUARTER_YEAR_GROUPS = "$2$3$9"
+QUARTER_NUM_GROUPS = "$1$4$5$6$7$8"
 
 # Month labels of the digital pilot: yyyy-MM or yyyy-M, month 1 to 12.
 MONTH_LABEL = r"^([0-9]{4})-(0[1-9]|1[0-2]|[1-9])$"
@@ -31,21 +37,13 @@ def parse_quarter(label: str | Column) -> tuple[Column, Column]:
     """Return ``(year, quarter_num)`` int columns parsed from a quarter label.
 
     Case and surrounding white space are ignored. Labels of any other shape,
-    such as ``Q5-2021`` or ``TBD``, give NULL for both.
+    such as ``Q5-2021`` or ``TBD``, give NULL for both. Each output needs a
+    single regular-expression pass: groups that did not take part in the
+    match are replaced by nothing.
     """
-    s = F.upper(strip_ws(label))
-    year = (
-        F.when(s.rlike(QUARTER_FIRST), F.regexp_extract(s, QUARTER_FIRST, 2))
-        .when(s.rlike(YEAR_FIRST), F.regexp_extract(s, YEAR_FIRST, 1))
-        .when(s.rlike(ORDINAL_QTR), F.regexp_extract(s, ORDINAL_QTR, 2))
-        .cast("int")
-    )
-    quarter = (
-        F.when(s.rlike(QUARTER_FIRST), F.regexp_extract(s, QUARTER_FIRST, 1))
-        .when(s.rlike(YEAR_FIRST), F.regexp_extract(s, YEAR_FIRST, 2))
-        .when(s.rlike(ORDINAL_QTR), F.substring(s, 1, 1))
-        .cast("int")
-    )
+    s = F.upper(_col(label))
+    year = F.nullif(F.regexp_replace(s, QUARTER_LABEL, QUARTER_YEAR_GROUPS), F.lit("")).cast("int")
+    quarter = F.nullif(F.regexp_replace(s, QUARTER_LABEL, QUARTER_NUM_GROUPS), F.lit("")).cast("int")
     return year, quarter
 
 

@@ -486,3 +486,11 @@ def city_decline_classifier(spark: SparkSession, root: str) -> DataFrame:
 
     t = _t(spark, root)
     return an.city_decline_classifier(_current(t), _prepared(t), _readiness(t), t.city_dim)
+
+
+def publish_report_pack(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every headline report under ``spark.pressline.outputDir`` (or a fresh work folder)."""
+    from pressline.plans.pack import publish_report_pack as publish
+    from pressline.runtime import output_root
+
+    return publish(spark, root, output_root(spark))

@@ -7,6 +7,10 @@ Each row's position inside its partition comes from
 the row's position in the lower bits). A small table of per-partition block
 sizes turns positions into ranks within the group; only the few rows at the
 wanted ranks are then gathered.
+
+The numbered rows are checkpointed to the session's checkpoint folder: every
+later step reads the same positions, and a lost executor cannot renumber
+them by recomputing a partition.
 """
 
 from __future__ import annotations
@@ -16,6 +20,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pressline.runtime import checkpoint_root
+
 
 def group_quantiles(
     df: DataFrame,
@@ -34,12 +40,13 @@ def group_quantiles(
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     ordered = base.repartitionByRange(n_parts, *keys, "_v").sortWithinPartitions(*keys, "_v")
+    checkpoint_root(spark)
     placed = ordered.select(
         *keys,
         "_v",
         F.spark_partition_id().alias("_pid"),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)).alias("_local"),
-    )
+    ).checkpoint()
     blocks = placed.groupBy("_pid", *keys).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first")
     )

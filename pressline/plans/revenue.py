@@ -37,18 +37,20 @@ def category_year_sums(prepared: DataFrame) -> DataFrame:
 def category_share_by_year(prepared: DataFrame, categories: DataFrame) -> DataFrame:
     """Every known category's yearly revenue, its share of the year's total and its rank.
 
-    The yearly total includes unknown categories. Both come from one pass of
-    per-(year, category) sums.
+    The yearly total includes unknown categories. Both come from one scan:
+    the per-(year, raw category) sums carry their year's total as a window
+    over those few rows, before the category names are attached.
     """
-    sums = category_year_sums(prepared)
-    totals = sums.groupBy("year").agg(F.sum("revenue").cast(MONEY).alias("total_revenue_year"))
+    sums = category_year_sums(prepared).withColumn(
+        "_total", F.sum("revenue").over(Window.partitionBy("year"))
+    )
     named = join_dimension(
         sums, _categories(categories, "standard_ad_category"), "ad_category", "ad_category_id"
     ).groupBy("year", F.col("standard_ad_category").alias("category_name")).agg(
-        F.sum("revenue").cast(MONEY).alias("category_revenue")
+        F.sum("revenue").cast(MONEY).alias("category_revenue"),
+        F.max("_total").cast(MONEY).alias("total_revenue_year"),
     )
-    joined = named.join(totals, "year", "inner")
-    return joined.select(
+    return named.select(
         F.col("year").cast("int").alias("year"),
         "category_name",
         "category_revenue",
