@@ -272,6 +272,11 @@ def readiness_vs_efficiency(spark: SparkSession, root: str) -> DataFrame:
     return rdy.readiness_vs_efficiency(_readiness(t), _current(t), t.city_dim)
 
 
+def readiness_engagement_outlier(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rdy.readiness_engagement_outlier(_readiness(t), _pilot(t), t.city_dim)
+
+
 def readiness_out_of_range(spark: SparkSession, root: str) -> DataFrame:
     return rdy.readiness_out_of_range(_t(spark, root).city_readiness)
 
