@@ -7,6 +7,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Largest side, in rows, that a join hands to every executor as a broadcast.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def rows_up_to(df: DataFrame, limit: int) -> int:
+    """Row count of ``df`` when it is at most ``limit``, else ``limit + 1``; reads at most that many rows."""
+    return df.limit(limit + 1).count()
+
+
+def broadcast_bounded(side: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast for a side proven to hold at most ``row_bound`` rows.
+
+    Beyond ``limit`` the side is returned unhinted, so Spark picks a shuffle
+    join (or a broadcast of its own, if the runtime size allows it).
+    """
+    return F.broadcast(side) if row_bound <= limit else side
+
+
+def broadcast_checked(side: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast a dimension after checking its size; beyond ``limit`` rows it joins by shuffle."""
+    return broadcast_bounded(side, rows_up_to(side, limit), limit)
+
 
 def join_dimension(
     fact: DataFrame,
@@ -18,15 +40,15 @@ def join_dimension(
 ) -> DataFrame:
     """Attach dimension columns to fact rows on an exact key match.
 
-    ``broadcast=True`` is for dimensions whose size is fixed by contract (the
-    category and rate tables). Growing dimensions such as the city list are
-    left to Spark: the planner broadcasts them only while their estimated
-    size stays under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
-    execution re-checks the real size at run time, falling back to a shuffle
-    join beyond it.
+    ``broadcast=True`` broadcasts the dimension once ``broadcast_checked`` has
+    found it within ``BROADCAST_ROW_LIMIT`` rows. Growing dimensions such as
+    the city list are left to Spark: the planner broadcasts them only while
+    their estimated size stays under ``spark.sql.autoBroadcastJoinThreshold``,
+    and adaptive execution re-checks the real size at run time, falling back
+    to a shuffle join beyond it.
     """
     dim_key = dim_key or fact_key
-    right = F.broadcast(dim) if broadcast else dim
+    right = broadcast_checked(dim) if broadcast else dim
     if dim_key == fact_key:
         return fact.join(right, on=fact_key, how=how)
     return fact.join(right, fact[fact_key] == right[dim_key], how)

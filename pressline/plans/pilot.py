@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pressline.functions.numeric import round_ratio
 from pressline.operators.windows import rank_overall, rank_within
+from pressline.operators.joins import broadcast_checked
 
 
 def platform_engagement(pilot: DataFrame, year: int = 2021) -> DataFrame:
@@ -75,7 +76,7 @@ def platform_cost_per_user(loaded_pilot: DataFrame, year: int = 2021) -> DataFra
 
 def category_pilot_engagement(loaded_pilot: DataFrame, categories: DataFrame, year: int = 2021) -> DataFrame:
     """Pilot reach and user-weighted bounce rate per known ad category in one calendar year."""
-    dim = F.broadcast(categories.select("ad_category_id", F.col("standard_ad_category").alias("category_name")))
+    dim = broadcast_checked(categories.select("ad_category_id", F.col("standard_ad_category").alias("category_name")))
     rows = loaded_pilot.where(F.year("month_date") == year).join(dim, "ad_category_id", "inner")
     has_bounce = F.col("avg_bounce_rate").isNotNull()
     g = rows.groupBy("category_name").agg(

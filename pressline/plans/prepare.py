@@ -21,6 +21,7 @@ from pressline.functions.labels import (
     tier_number,
 )
 from pressline.operators.versions import latest_version
+from pressline.operators.joins import broadcast_checked
 
 SALES_KEY = ["edition_id", "month_date"]
 # Which version of an edition-month wins: latest load, then the greatest
@@ -38,7 +39,7 @@ def prepare_ad_revenue(bookings: DataFrame, rates: DataFrame, keep: Sequence[str
 
     Unparseable quarters give NULL year and quarter; an unknown or missing
     currency keeps its row with a NULL rupee amount. The rate table has one
-    row per currency and a fixed handful of rows, so it is broadcast.
+    row per currency, so it is broadcast once its size is checked.
     """
     year, quarter_num = parse_quarter("quarter")
     lines = bookings.select(
@@ -53,7 +54,7 @@ def prepare_ad_revenue(bookings: DataFrame, rates: DataFrame, keep: Sequence[str
         "received_at",
         *keep,
     )
-    rate = F.broadcast(rates.select(F.col("currency").alias("_rate_currency"), "inr_per_unit"))
+    rate = broadcast_checked(rates.select(F.col("currency").alias("_rate_currency"), "inr_per_unit"))
     joined = lines.join(rate, lines["currency"] == rate["_rate_currency"], "left")
     amount = F.round(F.col("ad_revenue") * F.col("inr_per_unit"), 2).cast("decimal(18,2)")
     return joined.select(

@@ -15,6 +15,7 @@ from pressline.functions.labels import normalize_currency, parse_month, parse_qu
 from pressline.functions.labels import clean_name
 from pressline.functions.timeutil import at_least_days_after, days_after, month_close, quarter_close
 from pressline.plans.prepare import SALES_KEY, SALES_VERSION_ORDER
+from pressline.operators.joins import broadcast_checked
 
 
 def _distinct_with_counts(df: DataFrame) -> DataFrame:
@@ -58,8 +59,8 @@ def bookings_quality_audit(bookings: DataFrame, rates: DataFrame, categories: Da
     d = _distinct_with_counts(bookings)
     year, qn = parse_quarter("quarter")
     d = d.select("*", year.alias("_year"), qn.alias("_qn"), normalize_currency("currency").alias("_cur"))
-    rate = F.broadcast(rates.select(F.col("currency").alias("_rate_cur"), "inr_per_unit"))
-    cats = F.broadcast(categories.select(F.col("ad_category_id").alias("_cat")).distinct())
+    rate = broadcast_checked(rates.select(F.col("currency").alias("_rate_cur"), "inr_per_unit"))
+    cats = broadcast_checked(categories.select(F.col("ad_category_id").alias("_cat")).distinct())
     d = d.join(rate, d["_cur"] == rate["_rate_cur"], "left").join(cats, d["ad_category"] == cats["_cat"], "left")
     amount = F.col("ad_revenue")
     return d.agg(
@@ -101,7 +102,7 @@ def currency_normalization(bookings: DataFrame, rates: DataFrame) -> DataFrame:
         F.count("ad_revenue").alias("_with_amount"),
     )
     g = g.withColumn("currency", normalize_currency("raw_currency"))
-    rate = F.broadcast(rates.select(F.col("currency").alias("_rate_cur"), "inr_per_unit"))
+    rate = broadcast_checked(rates.select(F.col("currency").alias("_rate_cur"), "inr_per_unit"))
     j = g.join(rate, g["currency"] == rate["_rate_cur"], "left")
     return j.select(
         "raw_currency",

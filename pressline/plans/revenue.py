@@ -16,15 +16,15 @@ from pressline.functions.labels import direction_label, joint_direction_label, y
 from pressline.functions.numeric import percent_of_total
 from pressline.functions.text import trend_items
 from pressline.operators.aggregates import pivot_periods
-from pressline.operators.joins import assign_through_bridge, edition_city_pairs, join_dimension
+from pressline.operators.joins import assign_through_bridge, broadcast_checked, edition_city_pairs, join_dimension
 from pressline.operators.windows import rank_within
 
 MONEY = "decimal(28,2)"
 
 
 def _categories(categories: DataFrame, *cols: str) -> DataFrame:
-    # The category list is a fixed handful of rows, so it is broadcast.
-    return F.broadcast(categories.select("ad_category_id", *cols))
+    # The category list is a handful of rows; it is broadcast once its size is checked.
+    return broadcast_checked(categories.select("ad_category_id", *cols))
 
 
 def category_year_sums(prepared: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pressline.functions.timeutil import MICROS_PER_DAY, date_micros, epoch_micr
 from pressline.plans.prepare import prepare_ad_revenue
 from pressline.sources.tables import SCHEMAS
 from pressline.streaming.store import CurrentSalesTable
+from pressline.operators.joins import broadcast_checked
 
 
 def read_stream(
@@ -83,7 +84,7 @@ def classify_bookings(bookings: DataFrame, rates: DataFrame, categories: DataFra
     prepared = prepare_ad_revenue(
         bookings.withColumn("raw_currency", F.col("currency")), rates, keep=["raw_currency"]
     )
-    cats = F.broadcast(categories.select(F.col("ad_category_id").alias("_cat")).distinct())
+    cats = broadcast_checked(categories.select(F.col("ad_category_id").alias("_cat")).distinct())
     j = prepared.join(cats, prepared["ad_category"] == cats["_cat"], "left")
     reason = (
         F.when(F.col("year").isNull(), F.lit(QUARANTINE_REASONS[0]))
