@@ -38,8 +38,7 @@ def prepare_ad_revenue(bookings: DataFrame, rates: DataFrame, keep: Sequence[str
     """One row per advertising line with ``year``, ``quarter_num`` and ``ad_revenue_in_inr``.
 
     Unparseable quarters give NULL year and quarter; an unknown or missing
-    currency keeps its row with a NULL rupee amount. The rate table has one
-    row per currency, so it is broadcast once its size is checked.
+    currency keeps its row with a NULL rupee amount (see ``convert_currency``).
     """
     year, quarter_num = parse_quarter("quarter")
     lines = bookings.select(
@@ -54,10 +53,8 @@ def prepare_ad_revenue(bookings: DataFrame, rates: DataFrame, keep: Sequence[str
         "received_at",
         *keep,
     )
-    rate = broadcast_checked(rates.select(F.col("currency").alias("_rate_currency"), "inr_per_unit"))
-    joined = lines.join(rate, lines["currency"] == rate["_rate_currency"], "left")
-    amount = F.round(F.col("ad_revenue") * F.col("inr_per_unit"), 2).cast("decimal(18,2)")
-    return joined.select(
+    converted = convert_currency(lines, rates, "ad_revenue", "currency", "ad_revenue_in_inr")
+    return converted.select(
         "edition_id",
         "ad_category",
         "quarter",
@@ -65,13 +62,26 @@ def prepare_ad_revenue(bookings: DataFrame, rates: DataFrame, keep: Sequence[str
         "quarter_num",
         "ad_revenue",
         "currency",
-        amount.alias("ad_revenue_in_inr"),
+        "ad_revenue_in_inr",
         "comments",
         "received_at",
         *keep,
     )
 
 
+def convert_currency(df: DataFrame, rates: DataFrame, amount: str, currency: str, out: str) -> DataFrame:
+    """Add ``out``: ``amount`` in rupees at the rate of its row's ``currency``, rounded half-up to paise.
+
+    ``rates`` holds ``(currency, inr_per_unit)``, one row per currency. It is
+    broadcast once its size is checked; past the limit it joins by shuffle.
+    A currency without a rate, or a NULL one, keeps its row with a NULL amount.
+    """
+    rate = broadcast_checked(rates.select(F.col("currency").alias("_rate_currency"), F.col("inr_per_unit").alias("_rate")))
+    joined = df.join(rate, df[currency] == rate["_rate_currency"], "left")
+    value = F.round(F.col(amount) * F.col("_rate"), 2).cast("decimal(18,2)")
+    return joined.withColumn(out, value).drop("_rate_currency", "_rate")
+
+
 def load_city_readiness(readiness: DataFrame) -> DataFrame:
     """Readiness rows without the export index and with a parsed quarter; all rows kept."""
     year, quarter_num = parse_quarter("quarter")

@@ -216,3 +216,22 @@ def test_variation_screen_passes_rising_series_and_rejects_constant(spark):
     p = prep.prepare_ad_revenue(R.bookings(spark, lines), R.rates(spark))
     got = [r.city for r in rev.multi_year_variation_screen(cur, p, cities).collect()]
     assert got == ["a"]
+
+
+def test_convert_currency_keeps_rows_without_a_rate(spark):
+    from pressline.plans.prepare import convert_currency
+    from tests.rows import dec, table
+
+    rates = table(spark, "currency_rates", [
+        {"currency": "INR", "inr_per_unit": dec("1")},
+        {"currency": "USD", "inr_per_unit": dec("83.125")},
+    ])
+    lines = spark.createDataFrame(
+        [(1, dec("10.00"), "USD"), (2, dec("0.02"), "USD"), (3, dec("5.00"), "INR"),
+         (4, dec("7.00"), "GBP"), (5, dec("9.00"), None), (6, None, "INR")],
+        "id int, amount decimal(18,2), cur string",
+    )
+    got = {r.id: r.inr for r in convert_currency(lines, rates, "amount", "cur", "inr").collect()}
+    # 0.02 * 83.125 = 1.6625 rounds half-up to 1.66
+    assert got == {1: dec("831.25"), 2: dec("1.66"), 3: dec("5.00"), 4: None, 5: None, 6: None}
+    assert convert_currency(lines, rates, "amount", "cur", "inr").columns == ["id", "amount", "cur", "inr"]
