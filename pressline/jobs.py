@@ -130,6 +130,11 @@ def circulation_year_pivot(spark: SparkSession, root: str) -> DataFrame:
     return circ.circulation_year_pivot(_current(t), t.city_dim)
 
 
+def edition_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return circ.edition_lifecycle(_current(t))
+
+
 def city_year_coverage(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return circ.city_year_coverage(_current(t), t.city_dim)
@@ -202,6 +207,11 @@ def revenue_by_currency_year(spark: SparkSession, root: str) -> DataFrame:
     return rev.revenue_by_currency_year(_prepared(_t(spark, root)))
 
 
+def revenue_per_thousand_copies(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rev.revenue_per_thousand_copies(_prepared(t), _current(t), t.city_dim)
+
+
 def yearly_city_revenue(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return rev.yearly_city_revenue(_prepared(t), _current(t), t.city_dim)
@@ -254,6 +264,11 @@ def internet_growth(spark: SparkSession, root: str) -> DataFrame:
     return rdy.internet_growth(_readiness(t), t.city_dim)
 
 
+def readiness_quarter_coverage(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rdy.readiness_quarter_coverage(_readiness(t), t.city_dim)
+
+
 def readiness_ranking(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return rdy.readiness_ranking(_readiness(t), t.city_dim)

@@ -193,6 +193,39 @@ def city_year_coverage(current: DataFrame, cities: DataFrame, first: int = 2019,
     return g.withColumn("complete", yes_no(F.col("years_present") == last - first + 1))
 
 
+def edition_lifecycle(current: DataFrame) -> DataFrame:
+    """First and last reported month of every edition, with months reported and missed.
+
+    ``months_missed`` counts the calendar months between the first and last
+    report without a row, so a reporting gap can be told from a closure: a
+    closed edition stops before the data ends (``active_at_end`` is ``No``)
+    and ``months_since_last`` says how long ago. The end of the data is the
+    latest month of all current sales, taken from the per-edition rows. One grouped aggregate per edition, combined map-side,
+    so an edition with many rows costs one row per task in the shuffle.
+    """
+    rows = current.where(F.col("edition_id").isNotNull() & F.col("month_date").isNotNull())
+    # Current sales hold one row per (edition, month), so a row count is the month count.
+    per_edition = rows.groupBy("edition_id").agg(
+        F.min("month_date").alias("first_month"),
+        F.max("month_date").alias("last_month"),
+        F.count(F.lit(1)).alias("months_reported"),
+        F.count_distinct("city_id").alias("city_count"),
+    )
+    # A scalar subquery: computed once, then used as a constant in every task.
+    data_end = per_edition.agg(F.max("last_month")).scalar()
+    spanned = F.months_between("last_month", "first_month").cast("long") + 1
+    return per_edition.select(
+        "edition_id",
+        F.date_format("first_month", "yyyy-MM").alias("first_month"),
+        F.date_format("last_month", "yyyy-MM").alias("last_month"),
+        F.col("months_reported").cast("long").alias("months_reported"),
+        (spanned - F.col("months_reported")).alias("months_missed"),
+        F.col("city_count").cast("long").alias("city_count"),
+        F.months_between(data_end, "last_month").cast("long").alias("months_since_last"),
+        yes_no(F.col("last_month") == data_end).alias("active_at_end"),
+    )
+
+
 def circulation_by_tier_year(current: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024) -> DataFrame:
     """Yearly net circulation per city tier with distinct city and edition counts."""
     rows = join_dimension(

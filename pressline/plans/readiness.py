@@ -7,7 +7,7 @@ only for display. Ranking uses the exact value.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressline.functions.numeric import round_ratio
@@ -186,3 +186,44 @@ def readiness_engagement_outlier(
     paired = high.join(network, "year", "inner")
     low = F.col("lowest_platform_users") < F.col("mean_platform_users") * F.lit(low_ratio)
     return paired.withColumn("is_outlier", low).orderBy("year", "readiness_rank", "city_id")
+
+
+def readiness_quarter_coverage(readiness: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per known city, the survey quarters missing between its first and last surveyed quarter.
+
+    A score that jumps or a series that looks flat can then be traced to a
+    missing survey. Rows whose quarter label did not parse are counted in
+    ``unparsed_rows`` and take no part in the span. The missing quarters
+    come out as ``yyyy-Qn`` labels in calendar order; a city's list is
+    bounded by the number of calendar quarters it spans, not by its rows,
+    because rows are reduced to distinct (city, quarter) pairs first.
+    """
+    known = readiness.join(cities.select("city_id").distinct(), "city_id", "left_semi")
+    idx = F.col("year") * 4 + F.col("quarter_num") - 1
+    per_quarter = known.groupBy("city_id", idx.alias("q")).agg(F.count(F.lit(1)).alias("rows"))
+    per_city = per_quarter.groupBy("city_id").agg(
+        F.min("q").alias("first_q"),
+        F.max("q").alias("last_q"),
+        F.count("q").alias("quarters_reported"),
+        F.sum(F.when(F.col("q").isNull(), F.col("rows")).otherwise(F.lit(0))).alias("unparsed_rows"),
+        F.collect_list("q").alias("seen"),
+    )
+
+    def label(q: Column) -> Column:
+        return F.concat((F.floor(q / 4)).cast("string"), F.lit("-Q"), (q % 4 + 1).cast("string"))
+
+    span = F.sequence(F.col("first_q"), F.col("last_q"))
+    missing = F.array_sort(F.array_except(span, F.col("seen")))
+    named = join_dimension(per_city, cities.select("city_id", "city"), "city_id")
+    return named.select(
+        "city_id",
+        "city",
+        F.when(F.col("first_q").isNotNull(), label(F.col("first_q"))).alias("first_quarter"),
+        F.when(F.col("last_q").isNotNull(), label(F.col("last_q"))).alias("last_quarter"),
+        F.col("quarters_reported").cast("long").alias("quarters_reported"),
+        F.when(F.col("first_q").isNull(), F.lit(0)).otherwise(F.size(missing)).cast("long").alias("quarters_missing"),
+        F.when(F.col("first_q").isNull(), F.array().cast("array<string>"))
+        .otherwise(F.transform(missing, label))
+        .alias("missing_quarters"),
+        F.col("unparsed_rows").cast("long").alias("unparsed_rows"),
+    )

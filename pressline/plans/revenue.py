@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressline.functions.labels import direction_label, joint_direction_label, yes_no
-from pressline.functions.numeric import percent_of_total
+from pressline.functions.numeric import percent_of_total, round_ratio
 from pressline.functions.text import trend_items
 from pressline.operators.aggregates import pivot_periods
 from pressline.operators.joins import assign_through_bridge, broadcast_checked, edition_city_pairs, join_dimension
@@ -186,6 +186,44 @@ def yearly_city_revenue(
     )
 
 
+def revenue_per_thousand_copies(
+    prepared: DataFrame, current: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024
+) -> DataFrame:
+    """Yearly rupee revenue per thousand copies of net circulation, per known city.
+
+    This is the yield an advertising sales team prices against. Revenue
+    reaches a city through the edition-to-city bridge, each line once per
+    (edition, city) pair, as in ``yearly_city_revenue``; circulation is the
+    city's yearly net total. Both sides are reduced to one row per
+    (city, year) before they meet, so the join is small whatever the fact
+    sizes. A city-year with circulation but no revenue line has revenue 0.
+    Lines without a rupee amount (no rate for their currency) are left out
+    of the revenue and counted in ``unconverted_lines``. The yield is
+    rounded half-up to paise and is NULL when the net total is not positive.
+    """
+    from pressline.plans.circulation import known_city_sales
+
+    net = (
+        known_city_sales(current, cities, first, last)
+        .groupBy("city_id", "city", F.year("month_date").alias("year"))
+        .agg(F.sum("net_circulation").alias("net_circulation"))
+    )
+    rev = city_year_revenue(prepared, current, cities, (first, last), dedupe=True)
+    joined = net.join(rev, ["city_id", "year"], "left")
+    revenue = F.when(F.col("line_count").isNull(), F.lit(0).cast(MONEY)).otherwise(F.col("revenue_inr"))
+    per_thousand = round_ratio(revenue * 1000, "net_circulation", 2, 28, input_scale=2)
+    return joined.select(
+        "city_id",
+        "city",
+        "year",
+        "net_circulation",
+        revenue.alias("revenue_inr"),
+        F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"),
+        F.coalesce(F.col("unconverted_lines"), F.lit(0)).cast("long").alias("unconverted_lines"),
+        F.when(F.col("net_circulation") > 0, per_thousand).alias("revenue_per_thousand_copies"),
+    )
+
+
 def revenue_trend(
     prepared: DataFrame,
     current: DataFrame,

@@ -49,6 +49,8 @@ def norm(v):
         return ("ts", v.astimezone(dt.timezone.utc).isoformat())
     if isinstance(v, dt.date):
         return ("d", v.isoformat())
+    if isinstance(v, (list, tuple)):
+        return ("l", tuple(norm(x) for x in v))
     return v
 
 

@@ -25,6 +25,9 @@ REPORTS = [
     "longest_monthly_decline_run",
     "sales_quality_audit",
     "bookings_quality_audit",
+    "edition_lifecycle",
+    "revenue_per_thousand_copies",
+    "readiness_quarter_coverage",
 ]
 
 

@@ -235,3 +235,103 @@ def test_convert_currency_keeps_rows_without_a_rate(spark):
     # 0.02 * 83.125 = 1.6625 rounds half-up to 1.66
     assert got == {1: dec("831.25"), 2: dec("1.66"), 3: dec("5.00"), 4: None, 5: None, 6: None}
     assert convert_currency(lines, rates, "amount", "cur", "inr").columns == ["id", "amount", "cur", "inr"]
+
+
+def test_edition_lifecycle_tells_gaps_from_stops(spark):
+    from pressline.plans.circulation import edition_lifecycle
+    from pressline.plans.prepare import current_edition_sales
+    from tests.rows import sales
+
+    rows = [
+        # E1 reports to the end with two missing months in between.
+        *[dict(edition_id="E1", city_id="C1", month_date=m, net_circulation=10) for m in
+          ["2020-01-01", "2020-02-01", "2020-05-01", "2020-06-01"]],
+        # E2 stops two months before the end and moves city once.
+        dict(edition_id="E2", city_id="C1", month_date="2020-01-01", net_circulation=5),
+        dict(edition_id="E2", city_id="C2", month_date="2020-03-01", net_circulation=5),
+        dict(edition_id="E2", city_id="C2", month_date="2020-04-01", net_circulation=5),
+        # A restated month counts once.
+        dict(edition_id="E2", city_id="C2", month_date="2020-04-01", net_circulation=6,
+             loaded_at=R.ts("2020-06-01T00:00:00")),
+        # A single month at the end.
+        dict(edition_id="E3", city_id=None, month_date="2020-06-01", net_circulation=1),
+    ]
+    got = {r.edition_id: r.asDict() for r in edition_lifecycle(current_edition_sales(sales(spark, rows))).collect()}
+    assert got["E1"] == dict(edition_id="E1", first_month="2020-01", last_month="2020-06", months_reported=4,
+                             months_missed=2, city_count=1, months_since_last=0, active_at_end="Yes")
+    assert got["E2"] == dict(edition_id="E2", first_month="2020-01", last_month="2020-04", months_reported=3,
+                             months_missed=1, city_count=2, months_since_last=2, active_at_end="No")
+    assert got["E3"] == dict(edition_id="E3", first_month="2020-06", last_month="2020-06", months_reported=1,
+                             months_missed=0, city_count=0, months_since_last=0, active_at_end="Yes")
+
+
+def test_readiness_quarter_coverage_lists_missing_quarters(spark):
+    from pressline.plans.prepare import load_city_readiness
+    from pressline.plans.readiness import readiness_quarter_coverage
+    from tests.rows import cities, dec, table
+
+    def row(city, quarter):
+        return dict(row_index=0, city_id=city, quarter=quarter, literacy_rate=dec(1),
+                    smartphone_penetration=dec(1), internet_penetration=dec(1))
+
+    readiness = table(spark, "city_readiness", [
+        # C1: 2020-Q3 and 2021-Q1 missing across the year end, 2020-Q2 twice, one label unreadable.
+        row("C1", "2020-Q2"), row("C1", "Q2-2020"), row("C1", "4th Qtr 2020"), row("C1", "2021-Q2"),
+        row("C1", "spring 2020"),
+        # C2: every quarter present.
+        row("C2", "2019-Q4"), row("C2", "1st Qtr 2020"),
+        # C3: nothing readable.
+        row("C3", "n/a"),
+        # C9 is not in the city list.
+        row("C9", "2020-Q1"), row("C9", "2022-Q1"),
+    ])
+    city_list = cities(spark, [("C1", "Alpha"), ("C2", "Beta"), ("C3", "Gamma")])
+    got = {r.city_id: r.asDict() for r in readiness_quarter_coverage(load_city_readiness(readiness), city_list).collect()}
+    assert set(got) == {"C1", "C2", "C3"}
+    assert got["C1"] == dict(city_id="C1", city="Alpha", first_quarter="2020-Q2", last_quarter="2021-Q2",
+                             quarters_reported=3, quarters_missing=2, missing_quarters=["2020-Q3", "2021-Q1"],
+                             unparsed_rows=1)
+    assert got["C2"]["missing_quarters"] == [] and got["C2"]["quarters_missing"] == 0
+    assert got["C3"] == dict(city_id="C3", city="Gamma", first_quarter=None, last_quarter=None,
+                             quarters_reported=0, quarters_missing=0, missing_quarters=[], unparsed_rows=1)
+
+
+def test_revenue_per_thousand_copies_brute_force(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pressline.plans.prepare import current_edition_sales, prepare_ad_revenue
+    from pressline.plans.revenue import revenue_per_thousand_copies
+    from tests.rows import bookings, cities, rates, sales
+
+    sales_rows = [
+        dict(edition_id="E1", city_id="C1", month_date="2020-01-01", net_circulation=3000),
+        dict(edition_id="E1", city_id="C1", month_date="2020-02-01", net_circulation=1000),
+        dict(edition_id="E2", city_id="C1", month_date="2020-01-01", net_circulation=3),
+        dict(edition_id="E3", city_id="C2", month_date="2020-01-01", net_circulation=0),
+        dict(edition_id="E4", city_id="C3", month_date="2021-01-01", net_circulation=7),
+        dict(edition_id="E9", city_id="C9", month_date="2020-01-01", net_circulation=50),
+    ]
+    lines = [
+        dict(edition_id="E1", ad_category="A", quarter="2020-Q1", ad_revenue="100.01"),
+        dict(edition_id="E1", ad_category="A", quarter="Q3-2020", ad_revenue="2", currency="USD"),
+        dict(edition_id="E1", ad_category="A", quarter="2020-Q2", ad_revenue="5", currency="GBP"),
+        dict(edition_id="E2", ad_category="A", quarter="2020-Q4", ad_revenue="0.05"),
+        dict(edition_id="E3", ad_category="A", quarter="2020-Q1", ad_revenue="9"),
+        dict(edition_id="E9", ad_category="A", quarter="2020-Q1", ad_revenue="9"),
+    ]
+    city_list = cities(spark, [("C1", "Alpha"), ("C2", "Beta"), ("C3", "Gamma")])
+    cur = current_edition_sales(sales(spark, sales_rows))
+    prepared = prepare_ad_revenue(bookings(spark, lines), rates(spark))
+    got = {(r.city_id, r.year): r for r in revenue_per_thousand_copies(prepared, cur, city_list).collect()}
+
+    # Brute force: C1 2020 net 4003; revenue 100.01 + 2*80 + 0.05 (E1 and E2 each map to C1 once).
+    revenue = Decimal("100.01") + Decimal("160.00") + Decimal("0.05")
+    expected = (revenue * 1000 / Decimal(4003)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    c1 = got[("C1", 2020)]
+    assert (c1.net_circulation, c1.revenue_inr, c1.line_count, c1.unconverted_lines) == (4003, revenue, 4, 1)
+    assert c1.revenue_per_thousand_copies == expected
+    c2 = got[("C2", 2020)]
+    assert (c2.revenue_inr, c2.revenue_per_thousand_copies) == (Decimal("9.00"), None)
+    c3 = got[("C3", 2021)]
+    assert (c3.revenue_inr, c3.line_count, c3.revenue_per_thousand_copies) == (Decimal("0.00"), 0, Decimal("0.00"))
+    assert set(got) == {("C1", 2020), ("C2", 2020), ("C3", 2021)}
