@@ -207,6 +207,11 @@ def revenue_by_currency_year(spark: SparkSession, root: str) -> DataFrame:
     return rev.revenue_by_currency_year(_prepared(_t(spark, root)))
 
 
+def city_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rev.city_revenue_concentration(_prepared(t), _current(t), t.city_dim)
+
+
 def revenue_per_thousand_copies(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return rev.revenue_per_thousand_copies(_prepared(t), _current(t), t.city_dim)

@@ -186,6 +186,47 @@ def yearly_city_revenue(
     )
 
 
+def city_revenue_concentration(
+    prepared: DataFrame, current: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024, k: int = 3
+) -> DataFrame:
+    """Per year, how much of the city-attributed revenue the ``k`` largest cities carry.
+
+    Revenue reaches known cities through the edition-to-city bridge, each
+    line once per (edition, city) pair, so an edition sold in two cities
+    counts in both and the base is the sum over cities. Columns: the number
+    of cities with a rupee amount, that base, the top-``k`` sum and its share
+    on a 0-100 scale (half-up, 2 decimals), and the Herfindahl index, the sum
+    of squared city shares (1 when one city carries everything). The window
+    runs over one aggregated row per (city, year), so a year's partition is
+    bounded by the city list, not by the fact rows.
+    """
+    rev = city_year_revenue(prepared, current, cities, (first, last), dedupe=True).where(
+        F.col("revenue_inr").isNotNull()
+    )
+    by_year = Window.partitionBy("year")
+    order = Window.partitionBy("year").orderBy(F.col("revenue_inr").desc(), F.col("city_id"))
+    ranked = rev.select(
+        "year",
+        "revenue_inr",
+        F.row_number().over(order).alias("_pos"),
+        (F.col("revenue_inr").cast("double") / F.sum(F.col("revenue_inr").cast("double")).over(by_year)).alias("_share"),
+    )
+    per_year = ranked.groupBy("year").agg(
+        F.count(F.lit(1)).alias("city_count"),
+        F.sum("revenue_inr").cast(MONEY).alias("total_revenue_inr"),
+        F.sum(F.when(F.col("_pos") <= k, F.col("revenue_inr"))).cast(MONEY).alias(f"top_{k}_revenue_inr"),
+        F.sum(F.col("_share") * F.col("_share")).alias("herfindahl_index"),
+    )
+    return per_year.select(
+        "year",
+        "city_count",
+        "total_revenue_inr",
+        f"top_{k}_revenue_inr",
+        percent_of_total(f"top_{k}_revenue_inr", "total_revenue_inr").alias(f"top_{k}_share_pct"),
+        "herfindahl_index",
+    )
+
+
 def revenue_per_thousand_copies(
     prepared: DataFrame, current: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024
 ) -> DataFrame:

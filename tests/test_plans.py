@@ -28,6 +28,7 @@ REPORTS = [
     "edition_lifecycle",
     "revenue_per_thousand_copies",
     "readiness_quarter_coverage",
+    "city_revenue_concentration",
 ]
 
 

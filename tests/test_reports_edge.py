@@ -335,3 +335,31 @@ def test_revenue_per_thousand_copies_brute_force(spark):
     c3 = got[("C3", 2021)]
     assert (c3.revenue_inr, c3.line_count, c3.revenue_per_thousand_copies) == (Decimal("0.00"), 0, Decimal("0.00"))
     assert set(got) == {("C1", 2020), ("C2", 2020), ("C3", 2021)}
+
+
+def test_city_revenue_concentration_brute_force(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pressline.plans.prepare import current_edition_sales, prepare_ad_revenue
+    from pressline.plans.revenue import city_revenue_concentration
+    from tests.rows import bookings, cities, rates, sales
+
+    # One edition per city, except E5, which is sold in C1 and C5 and counts in both.
+    sales_rows = [dict(edition_id=f"E{i}", city_id=f"C{i}", month_date="2020-01-01", net_circulation=1) for i in range(1, 7)]
+    sales_rows.append(dict(edition_id="E5", city_id="C1", month_date="2020-02-01", net_circulation=1))
+    amounts = {"E1": "50", "E2": "30", "E3": "30", "E4": "10", "E5": "5"}
+    lines = [dict(edition_id=e, ad_category="A", quarter="2020-Q1", ad_revenue=a) for e, a in amounts.items()]
+    # C6 has only a line without a rate, so it has no rupee amount and is left out.
+    lines.append(dict(edition_id="E6", ad_category="A", quarter="2020-Q1", ad_revenue="99", currency="GBP"))
+    city_list = cities(spark, [(f"C{i}", f"City {i}") for i in range(1, 7)])
+    cur = current_edition_sales(sales(spark, sales_rows))
+    prepared = prepare_ad_revenue(bookings(spark, lines), rates(spark))
+    (row,) = city_revenue_concentration(prepared, cur, city_list).collect()
+
+    per_city = {"C1": Decimal(55), "C2": Decimal(30), "C3": Decimal(30), "C4": Decimal(10), "C5": Decimal(5)}
+    total = sum(per_city.values())
+    top3 = sum(sorted(per_city.values(), reverse=True)[:3])
+    hhi = sum(float(v / total) ** 2 for v in per_city.values())
+    assert (row.year, row.city_count, row.total_revenue_inr, row.top_3_revenue_inr) == (2020, 5, total, top3)
+    assert row.top_3_share_pct == (top3 * 100 / total).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    assert abs(row.herfindahl_index - hhi) < 1e-12
