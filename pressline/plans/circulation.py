@@ -18,6 +18,7 @@ from pressline.functions.text import trend_items
 from pressline.functions.timeutil import year_range
 from pressline.operators.aggregates import pivot_periods
 from pressline.operators.joins import join_dimension
+from pressline.operators.quantiles import group_quantiles
 from pressline.operators.sequences import previous_in_sequence
 from pressline.operators.topk import top_k
 from pressline.operators.windows import rank_overall, rank_within
@@ -306,6 +307,51 @@ def return_rate_by_city_month(current: DataFrame, cities: DataFrame) -> DataFram
     )
 
 
+def return_rate_spikes(current: DataFrame, factor: float = 2.0, min_excess: float = 0.05) -> DataFrame:
+    """Edition-months whose return rate is far above that edition's usual rate.
+
+    The return rate is returned copies over sold copies, as in
+    ``return_rate_by_city_month``, for rows with both counts and some copies
+    sold. An edition's usual rate is the exact median of its monthly rates.
+    A month is reported when its rate is at least ``factor`` times that
+    median and at least ``min_excess`` above it, which points at
+    over-printing or distribution trouble in that month. The medians come
+    from ``group_quantiles``, which spreads a long-running edition over many
+    tasks; they are one row per edition and join back to the months by
+    shuffle, since the edition count grows with the data.
+    """
+    rows = current.where(
+        F.col("edition_id").isNotNull()
+        & F.col("copies_sold").isNotNull()
+        & F.col("copies_returned").isNotNull()
+        & (F.col("copies_sold") > 0)
+    ).select(
+        "edition_id",
+        "city_id",
+        "month_date",
+        "copies_sold",
+        "copies_returned",
+        (F.col("copies_returned").cast("double") / F.col("copies_sold").cast("double")).alias("return_rate"),
+    )
+    usual = group_quantiles(rows, ["edition_id"], "return_rate", {"usual_return_rate": 0.5}).select(
+        "edition_id", F.col("n").alias("months_rated"), "usual_return_rate"
+    )
+    joined = rows.join(usual, "edition_id")
+    spike = (F.col("return_rate") >= F.lit(factor) * F.col("usual_return_rate")) & (
+        F.col("return_rate") - F.col("usual_return_rate") >= F.lit(min_excess)
+    )
+    return joined.where(spike).select(
+        "edition_id",
+        "city_id",
+        F.date_format("month_date", "yyyy-MM").alias("month"),
+        "copies_sold",
+        "copies_returned",
+        F.round("return_rate", 4).alias("return_rate"),
+        F.round("usual_return_rate", 4).alias("usual_return_rate"),
+        F.col("months_rated").cast("long").alias("months_rated"),
+    )
+
+
 def longest_monthly_decline_run(
     current: DataFrame, cities: DataFrame, start: str = "2019-01", end: str = "2024-12"
 ) -> DataFrame:

@@ -29,6 +29,7 @@ REPORTS = [
     "revenue_per_thousand_copies",
     "readiness_quarter_coverage",
     "city_revenue_concentration",
+    "return_rate_spikes",
 ]
 
 

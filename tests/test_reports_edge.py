@@ -363,3 +363,45 @@ def test_city_revenue_concentration_brute_force(spark):
     assert (row.year, row.city_count, row.total_revenue_inr, row.top_3_revenue_inr) == (2020, 5, total, top3)
     assert row.top_3_share_pct == (top3 * 100 / total).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     assert abs(row.herfindahl_index - hhi) < 1e-12
+
+
+def test_return_rate_spikes_brute_force(spark):
+    import statistics
+
+    from pressline.plans.circulation import return_rate_spikes
+    from pressline.plans.prepare import current_edition_sales
+    from tests.rows import sales
+
+    months = [f"2021-{m:02d}-01" for m in range(1, 9)]
+    counts = {
+        # E1: steady near 10%, one month at 30%.
+        "E1": [(100, 10), (100, 11), (100, 9), (100, 30), (100, 10), (100, 10)],
+        # E2: even number of months; a month at double the median but only 2 points above it is not a spike.
+        "E2": [(100, 2), (100, 2), (100, 4), (100, 2)],
+        # E3: zero returns usually, then 20%.
+        "E3": [(50, 0), (50, 0), (50, 0), (50, 10)],
+        # E4: rows without counts or without sales take no part.
+        "E4": [(None, 5), (0, 3), (100, None), (100, 5), (100, 50)],
+    }
+    rows = [
+        dict(edition_id=e, city_id="C1", month_date=months[i], copies_sold=s, copies_returned=r, net_circulation=1)
+        for e, values in counts.items()
+        for i, (s, r) in enumerate(values)
+    ]
+    # A restated month replaces the earlier load: E1's first month becomes 40%.
+    rows.append(dict(edition_id="E1", city_id="C1", month_date=months[0], copies_sold=100, copies_returned=40,
+                     net_circulation=1, loaded_at=R.ts("2021-12-01T00:00:00")))
+    current = current_edition_sales(sales(spark, rows))
+    got = {(r.edition_id, r.month): (r.return_rate, r.usual_return_rate, r.months_rated)
+           for r in return_rate_spikes(current).collect()}
+
+    counts["E1"][0] = (100, 40)
+    expected = {}
+    for e, values in counts.items():
+        rated = [(i, r / s) for i, (s, r) in enumerate(values) if s is not None and r is not None and s > 0]
+        median = statistics.median([x for _, x in rated])
+        for i, x in rated:
+            if x >= 2 * median and x - median >= 0.05:
+                expected[(e, months[i][:7])] = (round(x, 4), round(median, 4), len(rated))
+    assert got == expected
+    assert ("E1", "2021-04") in got and ("E3", "2021-04") in got and not any(k[0] == "E2" for k in got)
