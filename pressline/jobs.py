@@ -217,6 +217,11 @@ def city_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
     return rev.city_revenue_concentration(_prepared(t), _current(t), t.city_dim)
 
 
+def category_mix_by_tier(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rev.category_mix_by_tier(_prepared(t), _current(t), t.city_dim, t.ad_category_dim)
+
+
 def revenue_per_thousand_copies(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return rev.revenue_per_thousand_copies(_prepared(t), _current(t), t.city_dim)

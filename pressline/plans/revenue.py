@@ -9,7 +9,7 @@ by then.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressline.functions.labels import direction_label, joint_direction_label, yes_no
@@ -22,7 +22,7 @@ from pressline.operators.windows import rank_within
 MONEY = "decimal(28,2)"
 
 
-def _categories(categories: DataFrame, *cols: str) -> DataFrame:
+def _categories(categories: DataFrame, *cols: str | Column) -> DataFrame:
     # The category list is a handful of rows; it is broadcast once its size is checked.
     return broadcast_checked(categories.select("ad_category_id", *cols))
 
@@ -227,6 +227,47 @@ def city_revenue_concentration(
     )
 
 
+def category_mix_by_tier(
+    prepared: DataFrame, current: DataFrame, cities: DataFrame, categories: DataFrame, first: int = 2019, last: int = 2024
+) -> DataFrame:
+    """Each ad category's yearly share of rupee revenue within each city tier.
+
+    Shows whether smaller markets buy different advertising. Revenue is
+    summed per (edition, year, category) first, so the large fact table is
+    reduced before it meets the edition-to-city bridge; a line then counts
+    once per (edition, city) pair, as in ``yearly_city_revenue``, and takes
+    its city's tier. Lines without a rupee amount are left out. A category
+    missing from the category list keeps its rows with a NULL name. The
+    tier-year total is a window over the aggregated (tier, year, category)
+    rows, which the city tiers and categories bound.
+    """
+    per_edition = prepared.where(
+        F.col("year").between(first, last) & F.col("ad_revenue_in_inr").isNotNull()
+    ).groupBy("edition_id", "year", "ad_category").agg(
+        F.sum("ad_revenue_in_inr").alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+    bridge = edition_city_pairs(current, cities).select("edition_id", "city_id")
+    tiers = cities.select("city_id", "tier")
+    by_tier = (
+        per_edition.join(bridge, "edition_id")
+        .join(tiers, "city_id")
+        .groupBy("tier", "year", "ad_category")
+        .agg(F.sum("revenue").cast(MONEY).alias("revenue_inr"), F.sum("lines").alias("line_count"))
+        .withColumn("_total", F.sum("revenue_inr").over(Window.partitionBy("tier", "year")))
+    )
+    names = _categories(categories, F.col("standard_ad_category").alias("category_name"))
+    named = by_tier.join(names, by_tier["ad_category"] == names["ad_category_id"], "left")
+    return named.select(
+        "tier",
+        F.col("year").cast("int").alias("year"),
+        "ad_category",
+        "category_name",
+        "revenue_inr",
+        F.col("line_count").cast("long").alias("line_count"),
+        percent_of_total("revenue_inr", F.col("_total").cast(MONEY)).alias("share_pct"),
+    )
+
+
 def revenue_per_thousand_copies(
     prepared: DataFrame, current: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024
 ) -> DataFrame:

@@ -30,6 +30,7 @@ REPORTS = [
     "readiness_quarter_coverage",
     "city_revenue_concentration",
     "return_rate_spikes",
+    "category_mix_by_tier",
 ]
 
 

@@ -405,3 +405,49 @@ def test_return_rate_spikes_brute_force(spark):
                 expected[(e, months[i][:7])] = (round(x, 4), round(median, 4), len(rated))
     assert got == expected
     assert ("E1", "2021-04") in got and ("E3", "2021-04") in got and not any(k[0] == "E2" for k in got)
+
+
+def test_category_mix_by_tier_brute_force(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from pressline.plans.prepare import current_edition_sales, prepare_ad_revenue
+    from pressline.plans.revenue import category_mix_by_tier
+    from tests.rows import bookings, categories, rates, sales, table
+
+    city_list = table(spark, "city_dim", [
+        dict(city_id="C1", city="A", state="S", tier="Tier 1"),
+        dict(city_id="C2", city="B", state="S", tier="Tier 2"),
+        dict(city_id="C3", city="C", state="S", tier="Tier 2"),
+    ])
+    # E1 is sold in C1 and C2, so its lines count in both tiers; E2 only in C3; E9 in no known city.
+    sales_rows = [
+        dict(edition_id="E1", city_id="C1", month_date="2020-01-01", net_circulation=1),
+        dict(edition_id="E1", city_id="C2", month_date="2020-02-01", net_circulation=1),
+        dict(edition_id="E2", city_id="C3", month_date="2020-01-01", net_circulation=1),
+        dict(edition_id="E9", city_id="C9", month_date="2020-01-01", net_circulation=1),
+    ]
+    lines = [
+        dict(edition_id="E1", ad_category="K1", quarter="2020-Q1", ad_revenue="60"),
+        dict(edition_id="E1", ad_category="K2", quarter="2020-Q2", ad_revenue="1", currency="USD"),
+        dict(edition_id="E2", ad_category="K1", quarter="2020-Q3", ad_revenue="10"),
+        dict(edition_id="E2", ad_category="K9", quarter="2020-Q3", ad_revenue="20"),
+        dict(edition_id="E2", ad_category="K1", quarter="2020-Q4", ad_revenue="7", currency="GBP"),
+        dict(edition_id="E9", ad_category="K1", quarter="2020-Q1", ad_revenue="500"),
+    ]
+    cats = categories(spark, [("K1", "Retail", "G"), ("K2", "Auto", "G")])
+    cur = current_edition_sales(sales(spark, sales_rows))
+    prepared = prepare_ad_revenue(bookings(spark, lines), rates(spark))
+    got = {(r.tier, r.ad_category): (r.category_name, r.revenue_inr, r.line_count, r.share_pct)
+           for r in category_mix_by_tier(prepared, cur, city_list, cats).collect()}
+
+    def pct(part, total):
+        return (Decimal(part) * 100 / Decimal(total)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+    # Tier 1: E1 only (60 + 80). Tier 2: E1 through C2 (60 + 80) and E2 (10 + 20).
+    assert got == {
+        ("Tier 1", "K1"): ("Retail", Decimal("60.00"), 1, pct(60, 140)),
+        ("Tier 1", "K2"): ("Auto", Decimal("80.00"), 1, pct(80, 140)),
+        ("Tier 2", "K1"): ("Retail", Decimal("70.00"), 2, pct(70, 170)),
+        ("Tier 2", "K2"): ("Auto", Decimal("80.00"), 1, pct(80, 170)),
+        ("Tier 2", "K9"): (None, Decimal("20.00"), 1, pct(20, 170)),
+    }
