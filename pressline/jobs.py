@@ -389,6 +389,11 @@ def sales_restatement_log(spark: SparkSession, root: str) -> DataFrame:
     return qa.sales_restatement_log(_t(spark, root).edition_sales)
 
 
+def late_booking_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return qa.late_booking_lines(_prepared(t))
+
+
 def late_sales_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return qa.late_sales_arrivals(_t(spark, root).edition_sales)
 

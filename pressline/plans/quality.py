@@ -201,3 +201,34 @@ def late_sales_arrivals(sales: DataFrame) -> DataFrame:
         F.count(F.when(at_least_days_after("loaded_at", close, 60), F.lit(1))).alias("late_rows"),
         F.max(days_after("loaded_at", close)).alias("max_delay_days"),
     )
+
+
+def late_booking_lines(prepared: DataFrame, days: int = 90) -> DataFrame:
+    """Per edition and quarter with late lines: lines received ``days`` days or more after the quarter closed.
+
+    The revenue side of ``late_sales_arrivals``: a late line changes a
+    quarter's revenue after it was first reported. The default threshold is
+    the one ``bookings_quality_audit`` counts late lines with. Lines with an unreadable
+    quarter or no receipt time cannot be judged and take no part. Each row
+    gives the quarter's lines, its late lines and their rupee amount, and
+    the longest delay in whole days. One grouped aggregate with map-side
+    combining, so a hot edition costs one row per task in the shuffle.
+    """
+    close = quarter_close("year", "quarter_num")
+    rows = prepared.where(F.col("year").isNotNull() & F.col("received_at").isNotNull())
+    late = at_least_days_after("received_at", close, days)
+    g = rows.groupBy("edition_id", "year", "quarter_num").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count(F.when(late, F.lit(1))).alias("late_lines"),
+        F.sum(F.when(late, F.col("ad_revenue_in_inr"))).cast("decimal(28,2)").alias("late_revenue_inr"),
+        F.max(days_after("received_at", close)).alias("max_delay_days"),
+    )
+    return g.where(F.col("late_lines") > 0).select(
+        "edition_id",
+        F.col("year").cast("int").alias("year"),
+        F.col("quarter_num").cast("int").alias("quarter_num"),
+        "line_count",
+        "late_lines",
+        "late_revenue_inr",
+        "max_delay_days",
+    )

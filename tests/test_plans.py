@@ -31,6 +31,7 @@ REPORTS = [
     "city_revenue_concentration",
     "return_rate_spikes",
     "category_mix_by_tier",
+    "late_booking_lines",
 ]
 
 

@@ -451,3 +451,25 @@ def test_category_mix_by_tier_brute_force(spark):
         ("Tier 2", "K2"): ("Auto", Decimal("80.00"), 1, pct(80, 170)),
         ("Tier 2", "K9"): (None, Decimal("20.00"), 1, pct(20, 170)),
     }
+
+
+def test_late_booking_lines_threshold_and_exclusions(spark):
+    from pressline.plans.prepare import prepare_ad_revenue
+    from pressline.plans.quality import late_booking_lines
+    from tests.rows import bookings, rates
+
+    # 2020-Q1 closes on 2020-04-01; 90 days later is 2020-06-30 00:00 UTC.
+    lines = [
+        dict(edition_id="E1", ad_category="A", quarter="2020-Q1", ad_revenue="10", received_at=R.ts("2020-06-30T00:00:00")),
+        dict(edition_id="E1", ad_category="A", quarter="Q1-2020", ad_revenue="20", received_at=R.ts("2020-06-29T23:59:59")),
+        dict(edition_id="E1", ad_category="A", quarter="2020-Q1", ad_revenue="1", currency="USD", received_at=R.ts("2021-01-01T12:00:00")),
+        dict(edition_id="E1", ad_category="A", quarter="2020-Q1", ad_revenue="5", received_at=None),
+        # Received in time: its quarter has no late line and is left out.
+        dict(edition_id="E2", ad_category="A", quarter="2020-Q2", ad_revenue="5", received_at=R.ts("2020-07-02T00:00:00")),
+        dict(edition_id="E3", ad_category="A", quarter="late 2020", ad_revenue="5", received_at=R.ts("2023-01-01T00:00:00")),
+    ]
+    prepared = prepare_ad_revenue(bookings(spark, lines), rates(spark))
+    got = [r.asDict() for r in late_booking_lines(prepared).collect()]
+    # 2021-01-01 12:00 is 275.5 days after 2020-04-01.
+    assert got == [dict(edition_id="E1", year=2020, quarter_num=1, line_count=3, late_lines=2,
+                        late_revenue_inr=Decimal("90.00"), max_delay_days=275)]
