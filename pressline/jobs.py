@@ -130,6 +130,11 @@ def circulation_year_pivot(spark: SparkSession, root: str) -> DataFrame:
     return circ.circulation_year_pivot(_current(t), t.city_dim)
 
 
+def edition_city_switches(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return circ.edition_city_switches(_current(t))
+
+
 def return_rate_spikes(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return circ.return_rate_spikes(_current(t))

@@ -307,6 +307,35 @@ def return_rate_by_city_month(current: DataFrame, cities: DataFrame) -> DataFram
     )
 
 
+def edition_city_switches(current: DataFrame) -> DataFrame:
+    """Months in which an edition reports under a different city than in its previous reported month.
+
+    Tells zoned editions, which alternate between cities, from editions that
+    moved once, and checks the edition-to-city bridge the revenue reports
+    rely on. A change to or from a missing city counts: cities compare
+    null-safely. Current sales hold one row per (edition, month), so each
+    edition's window is bounded by the calendar, not by the data size.
+    """
+    rows = current.where(F.col("edition_id").isNotNull() & F.col("month_date").isNotNull())
+    by_edition = Window.partitionBy("edition_id").orderBy("month_date")
+    seq = rows.select(
+        "edition_id",
+        "month_date",
+        "city_id",
+        F.lag("month_date").over(by_edition).alias("_prev_month"),
+        F.lag("city_id").over(by_edition).alias("from_city_id"),
+    )
+    switched = seq.where(F.col("_prev_month").isNotNull() & ~F.col("city_id").eqNullSafe(F.col("from_city_id")))
+    return switched.select(
+        "edition_id",
+        F.date_format("month_date", "yyyy-MM").alias("month"),
+        F.date_format("_prev_month", "yyyy-MM").alias("previous_month"),
+        "from_city_id",
+        F.col("city_id").alias("to_city_id"),
+        F.months_between("month_date", "_prev_month").cast("long").alias("months_since_previous"),
+    )
+
+
 def return_rate_spikes(current: DataFrame, factor: float = 2.0, min_excess: float = 0.05) -> DataFrame:
     """Edition-months whose return rate is far above that edition's usual rate.
 

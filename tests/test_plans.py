@@ -32,6 +32,7 @@ REPORTS = [
     "return_rate_spikes",
     "category_mix_by_tier",
     "late_booking_lines",
+    "edition_city_switches",
 ]
 
 

@@ -473,3 +473,35 @@ def test_late_booking_lines_threshold_and_exclusions(spark):
     # 2021-01-01 12:00 is 275.5 days after 2020-04-01.
     assert got == [dict(edition_id="E1", year=2020, quarter_num=1, line_count=3, late_lines=2,
                         late_revenue_inr=Decimal("90.00"), max_delay_days=275)]
+
+
+def test_edition_city_switches_brute_force(spark):
+    from pressline.plans.circulation import edition_city_switches
+    from pressline.plans.prepare import current_edition_sales
+    from tests.rows import sales
+
+    cities_by_month = {
+        # Moves once, with a gap in reporting.
+        "E1": {"2020-01": "C1", "2020-02": "C1", "2020-05": "C2", "2020-06": "C2"},
+        # Zoned: alternates between two cities.
+        "E2": {"2020-01": "C1", "2020-02": "C3", "2020-03": "C1"},
+        # A month without a city is a change both ways.
+        "E3": {"2020-01": "C4", "2020-02": None, "2020-03": "C4"},
+        "E4": {"2020-01": "C5"},
+    }
+    rows = [dict(edition_id=e, city_id=c, month_date=f"{m}-01", net_circulation=1)
+            for e, months in cities_by_month.items() for m, c in months.items()]
+    # A restated month moves E4's only month to C6: still no switch, it has one month.
+    rows.append(dict(edition_id="E4", city_id="C6", month_date="2020-01-01", net_circulation=1,
+                     loaded_at=R.ts("2021-01-01T00:00:00")))
+    got = [tuple(r) for r in edition_city_switches(current_edition_sales(sales(spark, rows))).collect()]
+
+    expected = []
+    for e, months in cities_by_month.items():
+        ordered = sorted(months.items())
+        for (pm, pc), (m, c) in zip(ordered, ordered[1:]):
+            if pc != c:
+                gap = (int(m[:4]) - int(pm[:4])) * 12 + int(m[5:]) - int(pm[5:])
+                expected.append((e, m, pm, pc, c, gap))
+    assert len(got) == len(expected) and set(got) == set(expected)
+    assert ("E1", "2020-05", "2020-02", "C1", "C2", 3) in got
