@@ -289,6 +289,11 @@ def readiness_quarter_coverage(spark: SparkSession, root: str) -> DataFrame:
     return rdy.readiness_quarter_coverage(_readiness(t), t.city_dim)
 
 
+def tier_readiness_gap(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rdy.tier_readiness_gap(_readiness(t), _current(t), t.city_dim)
+
+
 def readiness_ranking(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return rdy.readiness_ranking(_readiness(t), t.city_dim)

@@ -227,3 +227,46 @@ def readiness_quarter_coverage(readiness: DataFrame, cities: DataFrame) -> DataF
         .alias("missing_quarters"),
         F.col("unparsed_rows").cast("long").alias("unparsed_rows"),
     )
+
+
+def tier_readiness_gap(
+    readiness: DataFrame, current: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024
+) -> DataFrame:
+    """Per city tier and year: composite readiness score beside print efficiency, ranked across tiers.
+
+    Shows where digital readiness outruns print. The score is the exact
+    equal-weight mean of the tier's average literacy, smartphone and
+    internet rates over its survey rows of the year; efficiency is net
+    circulation over copies printed (sold plus returned, rows with both
+    counts) of the tier's current sales, half-up to 4 decimals. Both are
+    ranked within the year, highest first, and ``rank_gap`` is the
+    readiness rank minus the efficiency rank. Only tier-years with both
+    measures appear; rows of cities outside the city list drop out.
+    """
+    tiers = cities.select("city_id", "tier")
+    surveyed = join_dimension(readiness.where(F.col("year").between(first, last)), tiers, "city_id")
+    scored = _scores(surveyed, ["tier", "year"]).select("tier", "year", "score", "score_key")
+    both_counts = F.col("copies_sold").isNotNull() & F.col("copies_returned").isNotNull()
+    sold = join_dimension(
+        current.where(F.col("month_date").between(F.lit(f"{first}-01-01").cast("date"), F.lit(f"{last}-12-31").cast("date"))),
+        tiers,
+        "city_id",
+    )
+    printed = sold.groupBy("tier", F.year("month_date").alias("year")).agg(
+        F.sum(F.when(both_counts, F.col("copies_sold") + F.col("copies_returned"))).alias("copies_printed"),
+        F.sum("net_circulation").alias("net_circulation"),
+    )
+    joined = scored.join(printed, ["tier", "year"], "inner").withColumn(
+        "efficiency_ratio", round_ratio("net_circulation", "copies_printed", 4, 10)
+    ).where(F.col("score_key").isNotNull() & F.col("efficiency_ratio").isNotNull())
+    ranked = joined.select(
+        "tier",
+        F.col("year").cast("int").alias("year"),
+        F.col("score").cast("decimal(8,3)").alias("readiness_score"),
+        "copies_printed",
+        "net_circulation",
+        "efficiency_ratio",
+        rank_within(["year"], "score_key").alias("readiness_rank"),
+        rank_within(["year"], "efficiency_ratio").alias("efficiency_rank"),
+    )
+    return ranked.withColumn("rank_gap", F.col("readiness_rank") - F.col("efficiency_rank"))

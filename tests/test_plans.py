@@ -33,6 +33,7 @@ REPORTS = [
     "category_mix_by_tier",
     "late_booking_lines",
     "edition_city_switches",
+    "tier_readiness_gap",
 ]
 
 

@@ -505,3 +505,59 @@ def test_edition_city_switches_brute_force(spark):
                 expected.append((e, m, pm, pc, c, gap))
     assert len(got) == len(expected) and set(got) == set(expected)
     assert ("E1", "2020-05", "2020-02", "C1", "C2", 3) in got
+
+
+def test_tier_readiness_gap_brute_force(spark):
+    from fractions import Fraction
+
+    from pressline.plans.prepare import current_edition_sales, load_city_readiness
+    from pressline.plans.readiness import tier_readiness_gap
+    from tests.rows import dec, sales, table
+
+    city_list = table(spark, "city_dim", [
+        dict(city_id="C1", city="A", state="S", tier="Tier 1"),
+        dict(city_id="C2", city="B", state="S", tier="Tier 2"),
+        dict(city_id="C3", city="C", state="S", tier="Tier 2"),
+    ])
+    survey = [
+        ("C1", "2020-Q1", "80.10", "60.00", "70.05"),
+        ("C1", "2020-Q2", "81.00", None, "71.00"),
+        ("C2", "2020-Q1", "50.00", "40.25", "30.00"),
+        ("C3", "2020-Q3", "55.55", "45.00", "35.10"),
+        # Not in the city list.
+        ("C9", "2020-Q1", "99.00", "99.00", "99.00"),
+    ]
+    readiness = table(spark, "city_readiness", [
+        dict(row_index=i, city_id=c, quarter=q, literacy_rate=dec(a), smartphone_penetration=dec(b),
+             internet_penetration=dec(n))
+        for i, (c, q, a, b, n) in enumerate(survey)
+    ])
+    sales_rows = [
+        dict(edition_id="E1", city_id="C1", month_date="2020-01-01", copies_sold=100, copies_returned=20, net_circulation=90),
+        dict(edition_id="E2", city_id="C2", month_date="2020-01-01", copies_sold=200, copies_returned=10, net_circulation=190),
+        # Missing returns: its net still counts, its printed copies do not.
+        dict(edition_id="E3", city_id="C3", month_date="2020-02-01", copies_sold=50, copies_returned=None, net_circulation=45),
+        dict(edition_id="E9", city_id="C9", month_date="2020-01-01", copies_sold=10, copies_returned=0, net_circulation=10),
+    ]
+    got = {r.tier: r for r in tier_readiness_gap(
+        load_city_readiness(readiness), current_edition_sales(sales(spark, sales_rows)), city_list).collect()}
+
+    def score(rows):
+        means = []
+        for k in range(3):
+            vals = [Fraction(r[k]) for r in rows if r[k] is not None]
+            means.append(sum(vals) / len(vals))
+        return sum(means) / 3
+
+    tier1 = score([s[2:] for s in survey[:2]])
+    tier2 = score([s[2:] for s in survey[2:4]])
+    assert set(got) == {"Tier 1", "Tier 2"}
+    assert abs(Fraction(got["Tier 1"].readiness_score) - tier1) <= Fraction(1, 2000)
+    assert abs(Fraction(got["Tier 2"].readiness_score) - tier2) <= Fraction(1, 2000)
+    assert (got["Tier 1"].copies_printed, got["Tier 1"].net_circulation) == (120, 90)
+    assert (got["Tier 2"].copies_printed, got["Tier 2"].net_circulation) == (210, 235)
+    assert got["Tier 1"].efficiency_ratio == Decimal("0.7500")
+    assert got["Tier 2"].efficiency_ratio == Decimal("1.1190")
+    assert (got["Tier 1"].readiness_rank, got["Tier 2"].readiness_rank) == (1, 2)
+    assert (got["Tier 1"].efficiency_rank, got["Tier 2"].efficiency_rank) == (2, 1)
+    assert (got["Tier 1"].rank_gap, got["Tier 2"].rank_gap) == (-1, 1)
