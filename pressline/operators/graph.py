@@ -1,10 +1,9 @@
-"""Connected components of a two-sided graph by iterative minimum-label propagation.
+"""Connected components by alternating large and small stars.
 
-Nodes on the ``right`` side start labelled by their own id. Each round gives
-every left node the smallest label among its right neighbours, then every
-right node the smallest label among its left neighbours. Rounds stop when no
-label changes; the number of rounds grows with the graph's diameter, not its
-size. Each round's labels are checkpointed to cut the lineage.
+Each round first links every node's larger neighbours to its smallest neighbour,
+then does the same with its smaller neighbours. Every component shrinks to a star
+around its smallest node, in a number of rounds that grows with the logarithm of
+the graph and not with its diameter. The rounds go on until nothing changes.
 """
 
 from __future__ import annotations
@@ -14,46 +13,72 @@ from pyspark.sql import functions as F
 
 from pressline.runtime import checkpoint_root
 
+# A node's links are joined to its smallest neighbour in so many parts, so that
+# a node with very many links does not land in one task.
+SALTS = 16
 
-def connected_components(
-    edges: DataFrame, left: str, right: str, max_rounds: int = 1000
-) -> tuple[DataFrame, DataFrame]:
-    """Return ``(right_labels, left_labels)``: ``(id, label)`` per node.
 
-    ``label`` is the smallest right-side id of the node's component.
-    ``edges`` holds one row per edge ``(left, right)``; repeats are removed.
+def _with_smallest(links: DataFrame, node: str, other: str) -> DataFrame:
+    """Add ``low``, the smallest ``other`` of each ``node``."""
+    low = links.groupBy(node).agg(F.min(other).alias("low"))
+    salted = low.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return links.withColumn("salt", F.pmod(F.hash(other), F.lit(SALTS))).join(salted, [node, "salt"]).drop("salt")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """``links`` run from ``v`` to a smaller ``u``; so do the results."""
+    both = links.select("v", "u").unionByName(links.select(F.col("u").alias("v"), F.col("v").alias("u")))
+    found = _with_smallest(both, "v", "u").where("u > v")
+    return found.select(F.col("u").alias("v"), F.least("low", "v").alias("u")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    found = _with_smallest(links, "v", "u")
+    return (
+        found.select(F.col("u").alias("v"), F.col("low").alias("u"))
+        .unionByName(found.select("v", F.col("low").alias("u")))
+        .where("v != u")
+        .distinct()
+    )
+
+
+def components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``(id, component)`` of every node that is not the smallest of its component.
+
+    ``component`` is the smallest node reachable from ``id``. Nodes without a link
+    to another node, and the smallest nodes themselves, are absent: their
+    component is their own id. Null ends, repeats and self-links are ignored.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("v"), F.least(a, b).alias("u"))
+    links = links.distinct().checkpoint()
+    state = None
+    while True:
+        links_state = links.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
+        if links_state == state:
+            return links.select(F.col("v").alias("id"), F.col("u").alias("component"))
+        state = links_state
+        links = _small_star(_large_star(links)).checkpoint()
+
+
+def connected_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
+    """Components of a two-sided graph: ``(right_labels, left_labels)``, each ``(id, label)``.
+
+    ``label`` is the smallest right-side id of the node's component. ``edges``
+    holds one row per edge ``(left, right)``; repeats are removed. A left node
+    links all its right nodes to the smallest of them.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
     e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
-    labels = e.select(F.col("r").alias("id")).distinct().withColumn("label", F.col("id")).checkpoint()
-    left_labels = None
-    for _ in range(max_rounds):
-        left_labels = (
-            e.join(labels.withColumnRenamed("id", "r"), "r")
-            .groupBy("l")
-            .agg(F.min("label").alias("label"))
-            .withColumnRenamed("l", "id")
-        )
-        new = (
-            e.join(left_labels.withColumnRenamed("id", "l"), "l")
-            .groupBy("r")
-            .agg(F.min("label").alias("label"))
-            .withColumnRenamed("r", "id")
-            .checkpoint()
-        )
-        changed = (
-            new.alias("n").join(labels.alias("o"), "id").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("label propagation did not converge")
-    left_labels = (
-        e.join(labels.withColumnRenamed("id", "r"), "r")
-        .groupBy("l")
-        .agg(F.min("label").alias("label"))
-        .withColumnRenamed("l", "id")
+    smallest = e.groupBy("l").agg(F.min("r").alias("low"))
+    found = components(e.join(smallest, "l"), "r", "low")
+    right_labels = (
+        e.select(F.col("r").alias("id"))
+        .distinct()
+        .join(found, "id", "left")
+        .select("id", F.coalesce("component", "id").alias("label"))
+    )
+    left_labels = smallest.join(right_labels, smallest["low"] == right_labels["id"]).select(
+        F.col("l").alias("id"), "label"
     )
-    return labels, left_labels
+    return right_labels, left_labels
