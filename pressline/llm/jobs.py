@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressline.llm import line_spread, packing, quality_rules, source_mix
+from pressline.llm import line_spread, near_duplicates, packing, quality_rules, source_mix
 from pressline.runtime import checkpoint_root
 
 
@@ -33,3 +33,8 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"))
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
