@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressline.llm import line_spread, near_duplicates, packing, quality_rules, source_mix
+from pressline.llm import line_spread, near_duplicates, packing, quality_model, quality_rules, source_mix, vector_links
 from pressline.runtime import checkpoint_root
 
 
@@ -38,3 +38,15 @@ def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near-duplicate texts that every document belongs to."""
     return near_duplicates.near_duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learned quality score of every document."""
+    return quality_model.quality_scores(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    )
+
+
+def link_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near duplicates every vector has, and the group it belongs to."""
+    return vector_links.linked_vectors(_table(spark, tables_dir, "embeddings"))
