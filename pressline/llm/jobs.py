@@ -4,8 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressline.llm import line_spread, near_duplicates, packing, quality_model, quality_rules, source_mix, vector_links
-from pressline.runtime import checkpoint_root
+from pressline.llm import (
+    license_scan,
+    line_spread,
+    near_duplicates,
+    packing,
+    page_archives,
+    quality_model,
+    quality_rules,
+    source_mix,
+    vector_links,
+)
+from pressline.runtime import checkpoint_root, new_work_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +60,15 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many near duplicates every vector has, and the group it belongs to."""
     return vector_links.linked_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices that stand in every document."""
+    return license_scan.license_findings(_table(spark, tables_dir, "documents"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to archives and list every record read back from them."""
+    pages = _table(spark, tables_dir, "pages")
+    records = page_archives.archived_pages(pages, new_work_dir(spark, "archives"))
+    return records.drop("url", "payload")
