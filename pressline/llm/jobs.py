@@ -13,6 +13,7 @@ from pressline.llm import (
     quality_model,
     quality_rules,
     source_mix,
+    token_files,
     vector_links,
 )
 from pressline.runtime import checkpoint_root, new_work_dir
@@ -72,3 +73,11 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages")
     records = page_archives.archived_pages(pages, new_work_dir(spark, "archives"))
     return records.drop("url", "payload")
+
+
+def store_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids and list what the files hold."""
+    documents = _table(spark, tables_dir, "documents")
+    folder = new_work_dir(spark, "tokens")
+    token_files.write_tokens(documents, folder)
+    return token_files.token_digests(token_files.read_tokens(spark, folder))

@@ -9,15 +9,21 @@ space touches other white space are encoded whole.
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-MAX_KNOWN_WORDS = 300_000
+MAX_KNOWN_WORDS = 800_000
+JOINED_WORDS = 2_000
+#: How the vocabulary writes a space.
+SPACE_SIGN = "Ġ"
 
-_TOUCHING_SPACES = re.compile(r" \s|\s ")
+_NEW = b"new"
+
+
+def _borders_on_space(word: str) -> bool:
+    return not word or word[0].isspace() or word[-1].isspace()
 
 
 def default_tokenizer() -> str:
@@ -33,26 +39,46 @@ class Encoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._opens_word[[i for token, i in vocabulary.items() if token.startswith(SPACE_SIGN)]] = True
         self._words: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [np.array(x.ids, dtype="<u4") for x in found]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words with a space before each.
+
+        Many at a time make one text, whose ids fall apart again at those spaces:
+        no other id begins with one. A word that is empty or borders on white space
+        has no ids of its own, which is marked by None.
+        """
+        self._words.update((w, None) for w in words if _borders_on_space(w))
+        words = [w for w in words if not _borders_on_space(w)]
+        for at in range(0, len(words), JOINED_WORDS):
+            group = words[at : at + JOINED_WORDS]
+            ids = self._encode([" " + " ".join(group)])[0]
+            ends = (np.append(np.flatnonzero(self._opens_word[ids]), len(ids)) * 4).tolist()
+            data = ids.tobytes()
+            self._words.update(zip(group, [data[a:b] for a, b in zip(ends, ends[1:])], strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text counts as empty."""
         if len(self._words) > MAX_KNOWN_WORDS:
             self._words.clear()
-        known = self._words
-        split = [None if x and _TOUCHING_SPACES.search(x) else (x or "").split(" ") for x in texts]
-        new = {w for words in split if words for w in words[1:]} - known.keys()
-        new = list(new)
-        known.update(zip(new, self._encode([" " + w for w in new])))
-        whole = self._encode([t if s is None else s[0] for t, s in zip(texts, split)])
-        return [
-            first if words is None else first + b"".join([known[w] for w in words[1:]])
-            for first, words in zip(whole, split)
-        ]
+        find = self._words.get
+        split = [(t or "").split(" ") for t in texts]
+        found = [[find(w, _NEW) for w in words[1:]] for words in split]
+        new = [[i for i, x in enumerate(ids, 1) if x is _NEW] for ids in found]
+        self._learn(list({words[i] for words, places in zip(split, new) for i in places}))
+        for words, ids, places in zip(split, found, new):
+            for i in places:
+                ids[i - 1] = find(words[i])
+        whole = [None in ids or words[0][-1:].isspace() for words, ids in zip(split, found)]
+        first = self._encode([t if w else words[0] for t, w, words in zip(texts, whole, split)])
+        return [a.tobytes() + (b"" if w else b"".join(ids)) for a, w, ids in zip(first, whole, found)]
 
 
 @lru_cache(maxsize=1)
