@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressline.llm.line_spread import without_boilerplate
+from pressline.llm.near_duplicates import one_of_each
 from pressline.llm.packing import pack_documents
 from pressline.llm.quality_rules import keep_good_documents
 from pressline.llm.source_mix import mixed_documents
@@ -30,6 +31,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return cleaned.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
 
 
+def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return one_of_each(docs)
+
+
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or thin documents until every source has its share."""
     checkpoint_root(spark)
@@ -44,6 +50,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", quality_rules),
     ("line dedup", line_dedup),
+    ("near dedup", near_dedup),
     ("source mix", mix_to_weights),
     ("packing", pack),
 ]
