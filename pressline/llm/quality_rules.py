@@ -83,17 +83,17 @@ def measure(documents: DataFrame, *carried: Column) -> DataFrame:
         "n_lines",
     )
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
-    return counted.select(
-        *carried_names,
-        *_COUNTS,
-        F.greatest(
-            share("n_symbols", "word_chars"),
-            share("n_loud", "word_chars"),
-            share("n_dup_lines", "n_lines"),
-            share("n_repeat_words", "n_words"),
-        ).alias("worst_share"),
-        ((F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).alias("base_failed"),
+    worst = F.greatest(
+        share("n_symbols", "word_chars"),
+        share("n_loud", "word_chars"),
+        share("n_dup_lines", "n_lines"),
+        share("n_repeat_words", "n_words"),
     )
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    row = F.struct(*_COUNTS, worst.alias("worst_share"), failed.alias("base_failed"))
+    # Filters on a generated row stay above it. Pushed into the steps above, they
+    # would split the text anew for every word.
+    return counted.select(*carried_names, F.inline(F.array(row)))
 
 
 def stratum_of(lang: Column, languages: Sequence[str] = LANGUAGES) -> Column:
