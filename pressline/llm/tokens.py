@@ -19,12 +19,6 @@ JOINED_WORDS = 2_000
 #: How the vocabulary writes a space.
 SPACE_SIGN = "Ġ"
 
-_NEW = b"new"
-
-
-def _borders_on_space(word: str) -> bool:
-    return not word or word[0].isspace() or word[-1].isspace()
-
 
 def default_tokenizer() -> str:
     """Path of the tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -53,10 +47,10 @@ class Encoder:
 
         Many at a time make one text, whose ids fall apart again at those spaces:
         no other id begins with one. A word that is empty or borders on white space
-        has no ids of its own, which is marked by None.
+        has no ids of its own, which is marked by no bytes.
         """
-        self._words.update((w, None) for w in words if _borders_on_space(w))
-        words = [w for w in words if not _borders_on_space(w)]
+        self._words.update(dict.fromkeys(words, b""))
+        words = [w for w in words if w and w.strip() == w]
         for at in range(0, len(words), JOINED_WORDS):
             group = words[at : at + JOINED_WORDS]
             ids = self._encode([" " + " ".join(group)])[0]
@@ -70,15 +64,18 @@ class Encoder:
             self._words.clear()
         find = self._words.get
         split = [(t or "").split(" ") for t in texts]
-        found = [[find(w, _NEW) for w in words[1:]] for words in split]
-        new = [[i for i, x in enumerate(ids, 1) if x is _NEW] for ids in found]
+        found = [list(map(find, words)) for words in split]
+        new = [[i for i, x in enumerate(ids) if x is None] for ids in found]
         self._learn(list({words[i] for words, places in zip(split, new) for i in places}))
         for words, ids, places in zip(split, found, new):
             for i in places:
-                ids[i - 1] = find(words[i])
-        whole = [None in ids or words[0][-1:].isspace() for words, ids in zip(split, found)]
-        first = self._encode([t if w else words[0] for t, w, words in zip(texts, whole, split)])
-        return [a.tobytes() + (b"" if w else b"".join(ids)) for a, w, ids in zip(first, whole, found)]
+                ids[i] = find(words[i])
+        # No space stands before the first word, so it is encoded apart, or the whole text with it.
+        whole = [b"" in ids for ids in found]
+        first = self._encode([(t or "") if w else words[0] for t, w, words in zip(texts, whole, split)])
+        for ids, start in zip(found, first):
+            ids[0] = start.tobytes()
+        return [ids[0] if w else b"".join(ids) for ids, w in zip(found, whole)]
 
 
 @lru_cache(maxsize=1)
