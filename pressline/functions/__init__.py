@@ -16,13 +16,9 @@ from pressline.functions.labels import (
     yes_no,
 )
 from pressline.functions.numeric import (
-    cast_integer,
     exact_rational_key,
     percent_of_total,
     round_ratio,
-    round_to,
-    safe_ratio,
-    to_decimal,
 )
 from pressline.functions.timeutil import (
     days_after,
@@ -34,7 +30,6 @@ from pressline.functions.timeutil import (
 from pressline.functions.text import concat_label, trend_items
 
 __all__ = [
-    "cast_integer",
     "clean_name",
     "concat_label",
     "days_after",
@@ -49,11 +44,8 @@ __all__ = [
     "percent_of_total",
     "quarter_close",
     "round_ratio",
-    "round_to",
-    "safe_ratio",
     "strip_ws",
     "tier_number",
-    "to_decimal",
     "trend_items",
     "year_range",
     "yes_no",

@@ -18,20 +18,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_decimal(c: str | Column, precision: int, scale: int) -> Column:
-    return _col(c).cast(f"decimal({precision},{scale})")
-
-
-def cast_integer(c: str | Column) -> Column:
-    """Signed 64-bit integer, NULL where the value does not convert."""
-    return _col(c).try_cast("long")
-
-
-def round_to(c: str | Column, digits: int) -> Column:
-    """Half-up rounding of an exact (decimal or integral) value."""
-    return F.round(_col(c), digits)
-
-
 def _integral(c: Column, input_scale: int) -> Column:
     scaled = c * F.lit(10**input_scale) if input_scale else c
     return scaled.cast("decimal(38,0)")
@@ -74,11 +60,6 @@ def round_ratio(
     return (key.cast("decimal(20,0)") * unit).cast(f"decimal({precision},{scale})")
 
 
-def safe_ratio(num: str | Column, den: str | Column, digits: int, precision: int = 10) -> Column:
-    """Ratio of two counts, NULL when the denominator is 0 or NULL."""
-    return round_ratio(num, den, digits, precision)
-
-
 def percent_of_total(
     part: str | Column, total: str | Column, digits: int = 2, input_scale: int = 2
 ) -> Column:

@@ -20,7 +20,7 @@ from pressline.plans import prepare as prep
 from pressline.plans import quality as qa
 from pressline.plans import readiness as rdy
 from pressline.plans import revenue as rev
-from pressline.runtime import new_work_dir
+from pressline.runtime import new_work_dir, state_dir
 from pressline.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -55,7 +55,7 @@ def prepare_ad_revenue(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("year").isNull(), 1)).alias("unparsed_quarter"),
         F.count(F.when(F.col("ad_revenue_in_inr").isNull(), 1)).alias("no_rupee_amount"),
     ).first()
-    log.info("prepared revenue: %d unparsed quarters, %d rows without a rupee amount", counts[0], counts[1])
+    log.warning("prepared revenue: %d unparsed quarters, %d rows without a rupee amount", counts[0], counts[1])
     return written
 
 
@@ -82,7 +82,7 @@ def current_edition_sales(spark: SparkSession, root: str) -> DataFrame:
     from pressline.streaming.store import CurrentSalesTable
 
     t = _t(spark, root)
-    table = CurrentSalesTable(spark, new_work_dir(spark, "current_sales"))
+    table = CurrentSalesTable(spark, state_dir(spark, "current_sales"))
     table.merge(t.edition_sales)
     return table.read()
 
@@ -422,7 +422,7 @@ def stream_current_edition_sales(spark: SparkSession, root: str) -> DataFrame:
     from pressline.streaming.jobs import current_sales_stream
     from pressline.streaming.store import CurrentSalesTable
 
-    work = new_work_dir(spark, "stream_current_sales")
+    work = state_dir(spark, "stream_current_sales")
     q = current_sales_stream(spark, _table_source(root, "edition_sales"), f"{work}/table", f"{work}/checkpoint")
     q.awaitTermination()
     return CurrentSalesTable(spark, f"{work}/table").read()
@@ -433,7 +433,7 @@ def stream_booking_quarantine(spark: SparkSession, root: str) -> DataFrame:
     from pressline.streaming.jobs import booking_quarantine_stream
 
     t = _t(spark, root)
-    work = new_work_dir(spark, "stream_bookings")
+    work = state_dir(spark, "stream_bookings")
     q = booking_quarantine_stream(
         spark,
         _table_source(root, "ad_bookings"),
@@ -452,7 +452,7 @@ def stream_quarterly_revenue_totals(spark: SparkSession, root: str) -> DataFrame
     from pressline.streaming.jobs import quarterly_revenue_stream
 
     t = _t(spark, root)
-    work = new_work_dir(spark, "stream_quarterly_revenue")
+    work = state_dir(spark, "stream_quarterly_revenue")
     q = quarterly_revenue_stream(
         spark, _table_source(root, "ad_bookings"), t.currency_rates, f"{work}/totals", f"{work}/checkpoint"
     )
@@ -465,7 +465,7 @@ def stream_monthly_city_circulation_on_time(spark: SparkSession, root: str) -> D
     from pressline.streaming.jobs import monthly_city_circulation_from, on_time_circulation_stream
     from pressline.streaming.store import CurrentSalesTable
 
-    work = new_work_dir(spark, "stream_on_time")
+    work = state_dir(spark, "stream_on_time")
     q = on_time_circulation_stream(
         spark, _table_source(root, "edition_sales"), f"{work}/table", f"{work}/late", f"{work}/checkpoint"
     )

@@ -1,68 +1,27 @@
 """Table operators the reports are composed of, independent of any one report."""
 
-from pressline.operators.joins import (
-    assign_through_bridge,
-    edition_city_pairs,
-    join_dimension,
-    join_group_total,
-    join_periods,
-    join_summaries,
-)
+from pressline.operators.joins import edition_city_pairs, join_dimension, join_periods
 from pressline.operators.versions import latest_version
-from pressline.operators.aggregates import (
-    complete_groups,
-    composite_score,
-    count_periods,
-    declines_every_period,
-    pivot_periods,
-    sum_by,
-    trend_string,
-    varies_within_group,
-    yearly_sum,
-)
-from pressline.operators.windows import (
-    decline_step,
-    previous_value,
-    rank_groups,
-    rank_overall,
-    rank_within,
-)
-from pressline.operators.topk import leaders_per_group, sort_rows, top_k, top_k_with_ties
+from pressline.operators.aggregates import composite_score, pivot_periods
+from pressline.operators.windows import rank_by_ranges, rank_overall, rank_within
+from pressline.operators.topk import top_k
 from pressline.operators.sequences import previous_in_sequence
 from pressline.operators.quantiles import group_quantiles
-from pressline.operators.graph import connected_components
-from pressline.operators.projections import filter_flags, project_columns, project_literals
+from pressline.operators.graph import components, connected_components
 
 __all__ = [
-    "assign_through_bridge",
-    "complete_groups",
+    "components",
     "composite_score",
     "connected_components",
-    "count_periods",
-    "decline_step",
-    "declines_every_period",
     "edition_city_pairs",
-    "filter_flags",
     "group_quantiles",
     "join_dimension",
-    "join_group_total",
     "join_periods",
-    "join_summaries",
     "latest_version",
-    "leaders_per_group",
     "pivot_periods",
     "previous_in_sequence",
-    "previous_value",
-    "project_columns",
-    "project_literals",
-    "rank_groups",
+    "rank_by_ranges",
     "rank_overall",
     "rank_within",
-    "sort_rows",
-    "sum_by",
     "top_k",
-    "top_k_with_ties",
-    "trend_string",
-    "varies_within_group",
-    "yearly_sum",
 ]

@@ -11,17 +11,6 @@ from pressline.functions.numeric import exact_rational_key, round_ratio
 from pressline.functions.text import trend_items
 
 
-def sum_by(df: DataFrame, keys: Sequence[str], **values: Column | str) -> DataFrame:
-    """Sum columns or row expressions per group; NULLs are ignored, all-NULL gives NULL."""
-    aggs = [F.sum(v).alias(name) for name, v in values.items()]
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def yearly_sum(df: DataFrame, keys: Sequence[str], date: str, value: str, out: str | None = None) -> DataFrame:
-    """Roll dated rows up to ``(keys, year)`` sums of ``value``."""
-    return df.groupBy(*keys, F.year(date).alias("year")).agg(F.sum(value).alias(out or value))
-
-
 def composite_score(
     df: DataFrame,
     keys: Sequence[str],
@@ -64,26 +53,6 @@ def composite_score(
                     score.alias("score"), key.alias("score_key"))
 
 
-def varies_within_group(value: str) -> Column:
-    """Aggregate condition: the group's minimum is below its maximum."""
-    return F.min(value) < F.max(value)
-
-
-def count_periods(period: str) -> Column:
-    """Exact number of distinct periods in a group."""
-    return F.count_distinct(F.col(period))
-
-
-def complete_groups(df: DataFrame, keys: Sequence[str], period: str, n: int) -> DataFrame:
-    """Keys whose rows cover exactly ``n`` distinct periods."""
-    return df.groupBy(*keys).agg(count_periods(period).alias("periods")).where(F.col("periods") == n)
-
-
-def declines_every_period(period: str, step: str, n: int) -> Column:
-    """Aggregate condition: ``n`` periods present and ``n - 1`` falling steps."""
-    return (F.count_distinct(F.col(period)) == n) & (F.sum(step) == n - 1)
-
-
 def pivot_periods(
     df: DataFrame,
     keys: Sequence[str],
@@ -100,8 +69,3 @@ def pivot_periods(
         F.max(F.when(F.col(period) == v, F.col(measure))).alias(name.format(v)) for v in values
     ]
     return df.groupBy(*keys).agg(*aggs)
-
-
-def trend_string(df: DataFrame, keys: Sequence[str], period: str, value: str, out: str, sep: str = " -> ") -> DataFrame:
-    """One ordered ``period:value`` string per group of aggregated rows."""
-    return df.groupBy(*keys).agg(trend_items(period, value, sep).alias(out))

@@ -54,11 +54,6 @@ def join_dimension(
     return fact.join(right, fact[fact_key] == right[dim_key], how)
 
 
-def join_group_total(df: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Attach each group's total of ``value`` to its rows (for aggregated inputs)."""
-    return df.withColumn(name, F.sum(value).over(Window.partitionBy(*keys)))
-
-
 def join_periods(
     df: DataFrame,
     key: Sequence[str] | str,
@@ -79,11 +74,6 @@ def join_periods(
     return left.join(right, keys, "inner")
 
 
-def join_summaries(left: DataFrame, right: DataFrame, keys: Sequence[str] | str) -> DataFrame:
-    """Align two aggregated facts on one key or a composite key."""
-    return left.join(right, list(keys) if not isinstance(keys, str) else keys, "inner")
-
-
 def edition_city_pairs(current_sales: DataFrame, cities: DataFrame | None = None) -> DataFrame:
     """Edition-to-city bridge: ``(edition_id, city_id, sales_rows)``.
 
@@ -95,24 +85,3 @@ def edition_city_pairs(current_sales: DataFrame, cities: DataFrame | None = None
     if cities is not None:
         pairs = pairs.join(cities.select("city_id"), "city_id", "left_semi")
     return pairs
-
-
-def assign_through_bridge(
-    fact: DataFrame,
-    bridge: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    dedupe: bool,
-    out: str = "value",
-) -> DataFrame:
-    """Move an edition-level measure to cities through the bridge.
-
-    ``fact`` must already be aggregated per ``edition_id`` and ``keys``. With
-    ``dedupe`` each fact row counts once per (edition, city) pair. Without it,
-    it counts once per current-sales row of the pair, which equals a literal
-    many-to-many join of the raw rows, but the rows are never multiplied out:
-    the measure is scaled by the pair's row count instead.
-    """
-    weight = F.lit(1) if dedupe else F.col("sales_rows")
-    joined = fact.join(bridge, "edition_id", "inner")
-    return joined.select("city_id", *keys, (F.col(value) * weight).alias(out))

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from pressline.operators.windows import rank_overall, rank_within
 
 
-def sort_rows(df: DataFrame, *order: Column | str) -> DataFrame:
-    return df.orderBy(*order)
-
-
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """At most ``k`` rows by ``order``; include tie-breakers in ``order``.
 
@@ -21,13 +17,3 @@ def top_k(df: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     small merge, never a full sort.
     """
     return df.orderBy(*order).limit(k)
-
-
-def leaders_per_group(df: DataFrame, keys: Sequence[str], metric: str, rank_name: str = "_rank") -> DataFrame:
-    """Every rank-1 row of each group, ties included."""
-    return df.withColumn(rank_name, rank_within(keys, metric)).where(F.col(rank_name) == 1)
-
-
-def top_k_with_ties(df: DataFrame, metric: str, k: int, rank_name: str, descending: bool = True) -> DataFrame:
-    """Every row ranked ``k`` or better, possibly more than ``k`` rows."""
-    return df.withColumn(rank_name, rank_overall(metric, descending)).where(F.col(rank_name) <= k)

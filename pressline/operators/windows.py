@@ -1,4 +1,4 @@
-"""Window operators: previous values, decline steps and ranks.
+"""Ranks within groups, over a whole table, and spread over value ranges.
 
 Windows are applied to aggregated rows (one per entity and period), so a
 partition holds one entity's periods, never a raw fact table.
@@ -12,17 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def previous_value(keys: Sequence[str], order: Sequence[Column | str], value: str) -> Column:
-    """The previous row's value in ``order`` within ``keys``; NULL on the first row."""
-    return F.lag(F.col(value)).over(Window.partitionBy(*keys).orderBy(*order))
-
-
-def decline_step(keys: Sequence[str], order: Sequence[Column | str], value: str) -> Column:
-    """1 when strictly below the previous row's value, otherwise 0 (first row included)."""
-    prev = previous_value(keys, order, value)
-    return F.when(F.col(value) < prev, F.lit(1)).otherwise(F.lit(0))
-
-
 def _order(metric: str, descending: bool) -> Column:
     c = F.col(metric)
     return c.desc_nulls_last() if descending else c.asc_nulls_last()
@@ -38,14 +27,22 @@ def rank_overall(metric: str, descending: bool = True) -> Column:
     return F.rank().over(Window.orderBy(_order(metric, descending)))
 
 
-def rank_groups(
-    df: DataFrame,
-    keys: Sequence[str],
-    aggregate: Column,
-    name: str,
-    rank_name: str,
-    descending: bool = True,
-) -> DataFrame:
-    """Aggregate per group, then rank the groups by that aggregate."""
-    g = df.groupBy(*keys).agg(aggregate.alias(name))
-    return g.withColumn(rank_name, rank_overall(name, descending))
+def rank_by_ranges(df: DataFrame, keys: Sequence[str], metric: str, bucket: Column, name: str) -> DataFrame:
+    """Add the descending rank of ``metric`` within ``keys``, without one task per group.
+
+    ``bucket`` must never fall as ``metric`` rises. Rows are ranked within their
+    bucket, and the number of rows in higher buckets is added. NULL metrics rank last.
+    """
+    rows = df.withColumn("_bucket", F.when(F.col(metric).isNotNull(), bucket.cast("double")))
+    sizes = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    higher = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    above = sizes.select(
+        *[F.col(k).alias(f"_{k}") for k in keys],
+        F.col("_bucket").alias("_of"),
+        F.coalesce(F.sum("_size").over(higher), F.lit(0)).alias("_above"),
+    )
+    match = F.col("_bucket").eqNullSafe(F.col("_of"))
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    rank = (rank_within([*keys, "_bucket"], metric) + F.col("_above")).cast("int")
+    return rows.join(above, match).withColumn(name, rank).select(*df.columns, name)

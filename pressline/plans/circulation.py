@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressline.functions.labels import strip_ws, yes_no
@@ -21,7 +21,7 @@ from pressline.operators.joins import join_dimension
 from pressline.operators.quantiles import group_quantiles
 from pressline.operators.sequences import previous_in_sequence
 from pressline.operators.topk import top_k
-from pressline.operators.windows import rank_overall, rank_within
+from pressline.operators.windows import rank_by_ranges, rank_overall, rank_within
 
 
 def _parse_date(value: str | dt.date) -> dt.date:
@@ -34,6 +34,22 @@ def known_city_sales(current: DataFrame, cities: DataFrame, first: int | None =
     return join_dimension(rows, cities.select("city_id", "city"), "city_id")
 
 
+def city_net_by_period(current: DataFrame, cities: DataFrame, period: str | Column, name: str) -> DataFrame:
+    """Net circulation per known city and period: ``(city_id, city, <name>, net)``.
+
+    Sales are summed per city id first, so that a city with very many rows never
+    passes through the join.
+    """
+    period = F.col(period) if isinstance(period, str) else period
+    summed = current.groupBy("city_id", period.alias(name)).agg(F.sum("net_circulation").alias("net"))
+    return join_dimension(summed, cities.select("city_id", "city"), "city_id").select("city_id", "city", name, "net")
+
+
+def yearly_city_net(current: DataFrame, cities: DataFrame, first: int, last: int) -> DataFrame:
+    rows = current.where(year_range("month_date", first, last))
+    return city_net_by_period(rows, cities, F.year("month_date"), "year")
+
+
 def _printed(sold: str = "copies_sold", returned: str = "copies_returned"):
     both = F.col(sold).isNotNull() & F.col(returned).isNotNull()
     return F.sum(F.when(both, F.col(sold) + F.col(returned)))
@@ -89,7 +105,8 @@ def print_efficiency_by_year(current: DataFrame, cities: DataFrame, first: int =
     ).agg(_printed().alias("copies_printed"), F.sum("net_circulation").alias("net_circulation"))
     joined = join_dimension(agg, cities.select("city_id", "city"), "city_id")
     ratio = round_ratio("net_circulation", "copies_printed", 4, 10)
-    out = joined.withColumn("efficiency_ratio", ratio)
+    rated = joined.withColumn("efficiency_ratio", ratio)
+    out = rank_by_ranges(rated, ["year"], "efficiency_ratio", F.floor(F.col("efficiency_ratio") * 100), "efficiency_rank")
     return out.select(
         "city_id",
         "city",
@@ -97,7 +114,7 @@ def print_efficiency_by_year(current: DataFrame, cities: DataFrame, first: int =
         "copies_printed",
         "net_circulation",
         "efficiency_ratio",
-        rank_within(["year"], "efficiency_ratio").alias("efficiency_rank"),
+        "efficiency_rank",
     )
 
 
@@ -128,19 +145,22 @@ def print_efficiency_leaderboard(current: DataFrame, cities: DataFrame, year: in
 
 def yearly_city_circulation(current: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024) -> DataFrame:
     """Yearly print totals, distinct months and distinct editions per known city."""
-    rows = known_city_sales(current, cities, first, last)
-    return rows.groupBy("city_id", "city", F.year("month_date").alias("year")).agg(
+    rows = current.where(year_range("month_date", first, last))
+    summed = rows.groupBy("city_id", F.year("month_date").alias("year")).agg(
         F.sum("net_circulation").alias("net_circulation"),
         F.sum("copies_sold").alias("copies_sold"),
         F.sum("copies_returned").alias("copies_returned"),
         F.count_distinct("month_date").alias("months"),
         F.count_distinct("edition_id").alias("editions"),
     )
+    named = join_dimension(summed, cities.select("city_id", "city"), "city_id")
+    return named.select(
+        "city_id", "city", "year", "net_circulation", "copies_sold", "copies_returned", "months", "editions"
+    )
 
 
 def _yearly_net(current: DataFrame, cities: DataFrame, first: int, last: int, keys: list[str]) -> DataFrame:
-    rows = known_city_sales(current, cities, first, last)
-    return rows.groupBy(*keys, F.year("month_date").alias("year")).agg(F.sum("net_circulation").alias("net"))
+    return yearly_city_net(current, cities, first, last).groupBy(*keys, "year").agg(F.sum("net").alias("net"))
 
 
 def strict_print_decline(current: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024) -> DataFrame:
@@ -186,11 +206,13 @@ def circulation_year_pivot(current: DataFrame, cities: DataFrame, first: int = 2
 
 def city_year_coverage(current: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024) -> DataFrame:
     """Distinct years and months with sales per known city, and whether every year is present."""
-    rows = known_city_sales(current, cities, first, last)
-    g = rows.groupBy("city_id", "city").agg(
+    rows = current.where(year_range("month_date", first, last))
+    counted = rows.groupBy("city_id").agg(
         F.count_distinct(F.year("month_date")).alias("years_present"),
         F.count_distinct("month_date").alias("months_present"),
     )
+    named = join_dimension(counted, cities.select("city_id", "city"), "city_id")
+    g = named.select("city_id", "city", "years_present", "months_present")
     return g.withColumn("complete", yes_no(F.col("years_present") == last - first + 1))
 
 
@@ -290,14 +312,13 @@ def edition_month_over_month(current: DataFrame) -> DataFrame:
 
 def return_rate_by_city_month(current: DataFrame, cities: DataFrame) -> DataFrame:
     """Share of dispatched copies returned, per known city and month."""
-    rows = known_city_sales(current, cities)
     both = F.col("copies_sold").isNotNull() & F.col("copies_returned").isNotNull()
-    g = rows.groupBy("city_id", "month_date").agg(
+    g = current.groupBy("city_id", "month_date").agg(
         F.sum(F.when(both, F.col("copies_sold"))).alias("copies_sold"),
         F.sum(F.when(both, F.col("copies_returned"))).alias("copies_returned"),
         F.count(F.when(~both, F.lit(1))).alias("rows_skipped"),
     )
-    return g.select(
+    return join_dimension(g, cities.select("city_id"), "city_id").select(
         "city_id",
         "month_date",
         "copies_sold",
@@ -394,10 +415,8 @@ def longest_monthly_decline_run(
     e_first = dt.date.fromisoformat(f"{end}-01")
     e = dt.date(e_first.year + (e_first.month == 12), e_first.month % 12 + 1, 1) - dt.timedelta(days=1)
     before = dt.date(s.year - (s.month == 1), (s.month - 2) % 12 + 1, 1)
-    rows = known_city_sales(
-        current.where(F.col("month_date").between(F.lit(before), F.lit(e))), cities
-    )
-    monthly = rows.groupBy("city_id", "month_date").agg(F.sum("net_circulation").alias("net"))
+    rows = current.where(F.col("month_date").between(F.lit(before), F.lit(e)))
+    monthly = city_net_by_period(rows, cities, "month_date", "month_date")
     w = Window.partitionBy("city_id").orderBy("month_date")
     idx = _month_index("month_date")
     m = monthly.select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pressline.functions.numeric import round_ratio
 from pressline.operators.aggregates import composite_score
 from pressline.operators.joins import join_dimension, join_periods
-from pressline.operators.windows import rank_overall, rank_within
+from pressline.operators.windows import rank_by_ranges, rank_within
 
 METRICS = ["literacy_rate", "smartphone_penetration", "internet_penetration"]
 
@@ -41,7 +41,7 @@ def readiness_ranking(readiness: DataFrame, cities: DataFrame, year: int = 2021,
     All city ids are ranked before the city join, so unknown ids leave gaps.
     """
     scored = _scores(readiness.where(F.col("year") == year), ["city_id"])
-    ranked = scored.withColumn("rank", rank_overall("score_key"))
+    ranked = rank_by_ranges(scored, [], "score_key", F.floor("score"), "rank")
     named = join_dimension(ranked, cities.select("city_id", "city"), "city_id")
     best = named.orderBy("rank", "city", "city_id").limit(k)
     return best.select(
@@ -58,12 +58,13 @@ def readiness_score_by_year(readiness: DataFrame, first: int = 2019, last: int =
         round_ratio(f"_s{i}", f"_c{i}", 4, 9, input_scale=2).alias(name)
         for i, name in enumerate(["avg_literacy", "avg_smartphone", "avg_internet"])
     ]
-    return scored.select(
+    ranked = rank_by_ranges(scored, ["year"], "score_key", F.floor("score"), "readiness_rank")
+    return ranked.select(
         "city_id",
         F.col("year").cast("int").alias("year"),
         *avgs,
         F.col("score").cast("decimal(8,3)").alias("readiness_score"),
-        rank_within(["year"], "score_key").alias("readiness_rank"),
+        "readiness_rank",
     )
 
 
@@ -104,13 +105,15 @@ def readiness_vs_efficiency(
     both = eff.join(scored, "city_id", "inner").where(
         F.col("score_key").isNotNull() & F.col("efficiency_ratio").isNotNull()
     )
-    ranked = both.select(
+    by_score = rank_by_ranges(both, [], "score_key", F.floor("score"), "readiness_rank")
+    by_both = rank_by_ranges(by_score, [], "efficiency_ratio", F.floor(F.col("efficiency_ratio") * 100), "efficiency_rank")
+    ranked = by_both.select(
         "city_id",
         "city",
         F.col("score").cast("decimal(8,3)").alias("readiness_score"),
         "efficiency_ratio",
-        rank_overall("score_key").alias("readiness_rank"),
-        rank_overall("efficiency_ratio").alias("efficiency_rank"),
+        "readiness_rank",
+        "efficiency_rank",
     )
     return ranked.withColumn("rank_gap", F.col("readiness_rank") - F.col("efficiency_rank"))
 
@@ -143,8 +146,8 @@ def readiness_engagement_outlier(
     high-readiness when its composite score is within the top ``top_share``
     of that year's scored cities (the first-ranked city always is). Each such
     city is paired with the platform that reached the fewest users that year.
-    ``is_outlier`` holds when that platform reached less than ``low_ratio``
-    times the mean users per platform, i.e. strong readiness met weak uptake.
+    Only outliers are returned: years in which that platform reached less than
+    ``low_ratio`` times the mean users per platform, so strong readiness met weak uptake.
     """
     scored = _scores(readiness.where(F.col("year").isNotNull()), ["city_id", "year"])
     named = join_dimension(scored, cities.select("city_id", "city"), "city_id").where(
@@ -185,7 +188,7 @@ def readiness_engagement_outlier(
     )
     paired = high.join(network, "year", "inner")
     low = F.col("lowest_platform_users") < F.col("mean_platform_users") * F.lit(low_ratio)
-    return paired.withColumn("is_outlier", low).orderBy("year", "readiness_rank", "city_id")
+    return paired.where(low).withColumn("is_outlier", F.lit(True)).orderBy("year", "readiness_rank", "city_id")
 
 
 def readiness_quarter_coverage(readiness: DataFrame, cities: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pressline.functions.labels import direction_label, joint_direction_label, yes_no
 from pressline.functions.numeric import percent_of_total, round_ratio
 from pressline.functions.text import trend_items
+from pressline.functions.timeutil import year_range
 from pressline.operators.aggregates import pivot_periods
-from pressline.operators.joins import assign_through_bridge, broadcast_checked, edition_city_pairs, join_dimension
+from pressline.operators.joins import broadcast_checked, edition_city_pairs, join_dimension
 from pressline.operators.windows import rank_within
 
 MONEY = "decimal(28,2)"
@@ -209,7 +210,9 @@ def city_revenue_concentration(
         "year",
         "revenue_inr",
         F.row_number().over(order).alias("_pos"),
-        (F.col("revenue_inr").cast("double") / F.sum(F.col("revenue_inr").cast("double")).over(by_year)).alias("_share"),
+        F.try_divide(
+            F.col("revenue_inr").cast("double"), F.sum(F.col("revenue_inr").cast("double")).over(by_year)
+        ).alias("_share"),
     )
     per_year = ranked.groupBy("year").agg(
         F.count(F.lit(1)).alias("city_count"),
@@ -283,13 +286,9 @@ def revenue_per_thousand_copies(
     of the revenue and counted in ``unconverted_lines``. The yield is
     rounded half-up to paise and is NULL when the net total is not positive.
     """
-    from pressline.plans.circulation import known_city_sales
+    from pressline.plans.circulation import yearly_city_net
 
-    net = (
-        known_city_sales(current, cities, first, last)
-        .groupBy("city_id", "city", F.year("month_date").alias("year"))
-        .agg(F.sum("net_circulation").alias("net_circulation"))
-    )
+    net = yearly_city_net(current, cities, first, last).withColumnRenamed("net", "net_circulation")
     rev = city_year_revenue(prepared, current, cities, (first, last), dedupe=True)
     joined = net.join(rev, ["city_id", "year"], "left")
     revenue = F.when(F.col("line_count").isNull(), F.lit(0).cast(MONEY)).otherwise(F.col("revenue_inr"))
@@ -338,12 +337,10 @@ def multi_year_variation_screen(
     Both series are keyed by the stored city name, so cities sharing a name
     merge. A rising series passes too: the test is minimum below maximum.
     """
-    from pressline.plans.circulation import known_city_sales
+    from pressline.plans.circulation import yearly_city_net
 
     names = cities.select("city_id", "city")
-    circ = known_city_sales(current, cities, first, last).groupBy(
-        "city", F.year("month_date").alias("year")
-    ).agg(F.sum("net_circulation").alias("circ"))
+    circ = yearly_city_net(current, cities, first, last).groupBy("city", "year").agg(F.sum("net").alias("circ"))
     rev = join_dimension(
         city_year_revenue(prepared, current, cities, (first, last), dedupe=True), names, "city_id"
     ).groupBy("city", "year").agg(F.sum("revenue_inr").alias("rev"))
@@ -377,14 +374,13 @@ def endpoint_comparison(
     Per name and year the largest city-id sum is used. Only names with both
     circulation and revenue sums appear.
     """
-    from pressline.plans.circulation import known_city_sales
+    from pressline.plans.circulation import city_net_by_period
 
     names = cities.select("city_id", "city")
     ends = [first, last]
-    circ_rows = known_city_sales(current, cities).where(F.year("month_date").isin(ends))
-    circ_ids = circ_rows.groupBy("city_id", "city", F.year("month_date").alias("year")).agg(
-        F.sum("net_circulation").alias("value")
-    )
+    # Two date ranges, unlike a test of the year, reach the scan.
+    end_years = current.where(year_range("month_date", first, first) | year_range("month_date", last, last))
+    circ_ids = city_net_by_period(end_years, cities, F.year("month_date"), "year").withColumnRenamed("net", "value")
     circ = pivot_periods(circ_ids, ["city"], "year", ends, "value", "circulation_{}")
     rev_ids = join_dimension(
         city_year_revenue(prepared, current, cities, ends, dedupe_bridge), names, "city_id"
@@ -446,7 +442,7 @@ def city_year_direction(
     facts = emit(circ, True).unionByName(emit(rev, False))
     ids = facts.select("city_id").distinct()
     grid = ids.select(
-        "city_id", F.explode(F.sequence(F.lit(first + 1), F.lit(last))).alias("year")
+        "city_id", F.explode(F.array(*[F.lit(y) for y in range(first + 1, last + 1)]).cast("array<int>")).alias("year")
     ).select(
         "city_id",
         "year",

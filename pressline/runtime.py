@@ -7,13 +7,13 @@ setting gets a fresh private folder, so tests and laptops work unchanged.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.pressline.outputDir"
+STATE_DIR_CONF = "spark.pressline.stateDir"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -43,19 +43,19 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def state_dir(spark: SparkSession, job: str) -> str:
+    """Where a job keeps what its next run goes on from: its folder under ``spark.pressline.stateDir``.
+
+    Without that setting every run starts anew in a fresh folder.
+    """
+    configured = spark.conf.get(STATE_DIR_CONF, None)
+    return f"{configured.rstrip('/')}/{job}" if configured else new_work_dir(spark, job)
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder for published report output: ``spark.pressline.outputDir`` if set,
     else a fresh folder under the checkpoint root."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured
-    return new_work_dir(spark, "reports")
-
-
-def local_path(uri: str) -> str | None:
-    """Plain file-system path of a ``file:`` URI or bare path, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):].replace("///", "/", 1) if uri.startswith("file:///") else uri[5:]
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
+    return state_dir(spark, "reports")

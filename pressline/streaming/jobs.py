@@ -62,13 +62,13 @@ def current_sales_stream(
 ) -> StreamingQuery:
     """Keep a current sales table up to date from a stream of loaded sales rows.
 
-    Each micro-batch is merged as snapshot ``batch_id + 1``. Late rows are
+    Each micro-batch is merged as an addition of its own. Late rows are
     never dropped: the merge compares load times, not arrival order.
     """
     table = CurrentSalesTable(spark, table_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, version=batch_id + 1)
+        table.merge(batch, version=batch_id, writer="stream")
 
     stream = read_stream(spark, source, "edition_sales", max_files_per_trigger)
     return _start(stream.writeStream.foreachBatch(upsert), checkpoint, available_now, processing_time)
@@ -195,7 +195,7 @@ def on_time_circulation_stream(
         flagged.where(~F.col("_on_time")).drop("_on_time").write.mode("overwrite").parquet(
             f"{late_path}/batch_id={batch_id}"
         )
-        table.merge(flagged.where(F.col("_on_time")).drop("_on_time"), version=batch_id + 1)
+        table.merge(flagged.where(F.col("_on_time")).drop("_on_time"), version=batch_id, writer="stream")
 
     stream = read_stream(spark, source, "edition_sales", max_files_per_trigger)
     return _start(stream.writeStream.foreachBatch(route), checkpoint, available_now, processing_time)

@@ -42,11 +42,23 @@ def test_merging_batches_in_any_split_equals_one_merge(spark):
     assert as_bag(table.read().collect()) == expected
     # Merging a batch again, or replaying a merge version, changes nothing.
     table.merge(parts[0])
-    latest = table.committed_version()
-    table.merge(parts[1], version=latest)
+    table.merge(parts[0], version=3)
+    table.compact()
+    table.merge(parts[0], version=3)
+    assert len(table.parts()) == 1
     assert as_bag(table.read().collect()) == expected
 
 
 def test_empty_table_reads_empty(spark):
     table = CurrentSalesTable(spark, os.path.join(tempfile.mkdtemp(prefix="pressline-empty-"), "t"))
     assert table.read().count() == 0
+
+
+def test_a_stream_and_direct_merges_keep_each_others_rows(spark):
+    # Invented editions: two stream batches with a direct merge between them.
+    table = CurrentSalesTable(spark, os.path.join(tempfile.mkdtemp(prefix="pressline-writers-"), "t"))
+    row = lambda e: R.sales(spark, [dict(edition_id=e, city_id="C1", month_date="2020-01-01", net_circulation=1, loaded_at=R.ts("2020-02-01T00:00:00"))])
+    table.merge(row("E1"), version=0, writer="stream")
+    table.merge(row("E2"))
+    table.merge(row("E3"), version=1, writer="stream")
+    assert sorted(r.edition_id for r in table.read().collect()) == ["E1", "E2", "E3"]

@@ -74,8 +74,9 @@ def test_matches_brute_force(spark, sample):
         )
         for r in readiness_engagement_outlier(readiness, pilot, t.city_dim, 0.1, 0.5).collect()
     }
-    want = _brute_force(readiness.collect(), pilot.collect(), names, 0.1, 0.5)
-    assert got == want
+    every = _brute_force(readiness.collect(), pilot.collect(), names, 0.1, 0.5)
+    # Only outliers are reported.
+    assert got == {k: v for k, v in every.items() if v[-1]}
     assert got
 
 
