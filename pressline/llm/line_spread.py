@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressline.llm.text import SPACE_CHARS, word_count
+from pressline.operators.joins import broadcast_checked
 
 MIN_SITES = 8
 MIN_WORDS = 5
 SKETCH_BITS = 10
+BROADCAST_LINES = 1_000_000
 #: Three standard errors of a sketch with 2 ** SKETCH_BITS registers.
 SKETCH_ERROR = 3 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
@@ -54,7 +56,9 @@ def without_boilerplate(documents: DataFrame, site: str = "source", min_sites: i
     and is left to document deduplication. Null and empty texts stay as they are.
     """
     lines = document_lines(documents, site).checkpoint()
-    found = lines.join(widespread_lines(lines, min_sites), "line")
+    # Checked before it is broadcast; a line that stands in very many documents then stays where it is.
+    widespread = broadcast_checked(widespread_lines(lines, min_sites).checkpoint(), BROADCAST_LINES)
+    found = lines.join(widespread, "line")
     by_document = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
     joined = documents.select(F.struct("*").alias("_document"), F.col("doc_id").alias("_id")).join(
         by_document, "_id", "left"
