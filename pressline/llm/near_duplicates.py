@@ -11,14 +11,16 @@ links join, directly or through others.
    parts and also propose the member nearest to what most members have in common.
    The proposals are checked on the texts themselves. That settles large groups
    of copies in a time that grows with their size, not with its square.
-3. Texts that share a bucket but are not in one class yet are compared in full,
-   and every similar pair is checked. Thus no link between classes is lost.
+3. Texts that share a bucket but are not in one class yet are compared again. First
+   each proposes its most similar partner outside its class. Then every similar pair
+   that is left between classes is checked, so that no link between them is lost.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -36,9 +38,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
-COORDINATES = BANDS * ROWS
-#: A pair with similarity 0.8 agrees in fewer coordinates once in 5,000 times.
-LIKELY = 0.67
+#: The bands take half of the coordinates; all of them serve to estimate a similarity.
+COORDINATES = 2 * BANDS * ROWS
+#: A pair with similarity 0.8 agrees in a smaller share of coordinates less than once in 1,000 times.
+LIKELY = 0.71
 #: Texts that one comparison holds at most.
 PART = 1024
 BROADCAST_IDS = 1_000_000
@@ -79,7 +82,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         samples = signatures(owner, found, part.num_rows, COORDINATES)
         keys = np.zeros((part.num_rows, BANDS), dtype=np.uint64)
         for i in range(ROWS):
-            keys = mix(keys + samples[:, i::ROWS] + _STEP)
+            keys = mix(keys + samples[:, i : BANDS * ROWS : ROWS] + _STEP)
         counts = np.bincount(owner, minlength=part.num_rows) > 0
         sketches = samples.astype(np.uint8)
         yield pa.RecordBatch.from_pydict(
@@ -148,8 +151,11 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely pairs between classes: the strays of a part against its members."""
+def _compare(batches: Iterator[pa.RecordBatch], best_only: bool) -> Iterator[pa.RecordBatch]:
+    """Likely pairs between classes: the strays of a part against its members.
+
+    With ``best_only`` each stray names just its most similar member.
+    """
     for table, starts in whole_groups(batches, ["key", "band", "s", "m"]):
         ids, sketch, label = table["doc_id"].to_numpy(), _sketches(table), table["label"].to_numpy()
         stray = table["stray"].to_numpy()
@@ -157,8 +163,13 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip(starts[:-1], starts[1:]):
             left, right = a + np.flatnonzero(stray[a:b]), a + np.flatnonzero(~stray[a:b])
             if len(left) and len(right):
-                alike = _agreement(sketch[left], sketch[right]) >= LIKELY
-                i, j = np.nonzero(alike & (label[left][:, None] != label[right][None]))
+                alike = _agreement(sketch[left], sketch[right])
+                alike[label[left][:, None] == label[right][None]] = 0
+                if best_only:
+                    i = np.flatnonzero(alike.max(1) >= LIKELY)
+                    j = alike[i].argmax(1)
+                else:
+                    i, j = np.nonzero(alike >= LIKELY)
                 pairs.append(np.stack([ids[left[i]], ids[right[j]]]))
         found = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
         yield pa.RecordBatch.from_pydict({"a": found.min(0), "b": found.max(0)})
@@ -194,6 +205,31 @@ def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys)
 
 
+def _pairs_between_classes(members: DataFrame, links: DataFrame, best_only: bool) -> DataFrame:
+    """Likely pairs ``(a, b)`` that share a bucket but that ``links`` do not join."""
+    labels = components(links, "a", "b").select(F.col("id").alias("doc_id"), "component")
+    labelled = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
+    main = (
+        labelled.groupBy("band", "key", "label")
+        .agg(F.count("*").alias("size"))
+        .groupBy("band", "key")
+        .agg(F.max(F.struct("size", "label")).alias("main"), F.sum("size").alias("total"))
+        .where("main.size < total")
+        .select("band", "key", F.col("main.label").alias("main"), "total", (F.col("total") - F.col("main.size")).alias("strays"))
+    )
+    mixed = labelled.drop("n", "component").join(main, ["band", "key"])
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), _parts(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), _parts(count) - 1))
+    columns = ("band", "key", "doc_id", "sketch", "label", "stray", "s", "m")
+    strays = mixed.where("label != main").withColumn("stray", F.lit(True)).withColumn("s", own("strays"))
+    others = mixed.withColumn("stray", F.lit(False)).withColumn("m", own("total"))
+    compared = strays.withColumn("m", each("total")).select(*columns).unionByName(
+        others.withColumn("s", each("strays")).select(*columns)
+    )
+    dealt = _dealt(compared, "key", "band", "s", "m")
+    return dealt.mapInArrow(partial(_compare, best_only=best_only), "a long, b long").distinct()
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """``(doc_id, class_id, kept)`` for every document.
 
@@ -227,29 +263,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     pairs = nearest.unionByName(stars).where("doc_id != other").select(*ordered).distinct().checkpoint()
     links = _links(pairs, candidate_texts)
 
-    labels = components(links, "a", "b").select(F.col("id").alias("doc_id"), "component")
-    labelled = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
-    main = (
-        labelled.groupBy("band", "key", "label")
-        .agg(F.count("*").alias("size"))
-        .groupBy("band", "key")
-        .agg(F.max(F.struct("size", "label")).alias("main"), F.sum("size").alias("total"))
-        .where("main.size < total")
-        .select("band", "key", F.col("main.label").alias("main"), "total", (F.col("total") - F.col("main.size")).alias("strays"))
-    )
-    mixed = labelled.drop("n", "component").join(main, ["band", "key"])
-    own = lambda count: F.pmod(F.xxhash64("doc_id"), _parts(count)).cast("int")
-    each = lambda count: F.explode(F.sequence(F.lit(0), _parts(count) - 1))
-    columns = ("band", "key", "doc_id", "sketch", "label", "stray", "s", "m")
-    strays = mixed.where("label != main").withColumn("stray", F.lit(True)).withColumn("s", own("strays"))
-    others = mixed.withColumn("stray", F.lit(False)).withColumn("m", own("total"))
-    compared = strays.withColumn("m", each("total")).select(*columns).unionByName(
-        others.withColumn("s", each("strays")).select(*columns)
-    )
-    between = _dealt(compared, "key", "band", "s", "m").mapInArrow(_compare, "a long, b long").distinct()
-    more = _links(between.join(pairs, ["a", "b"], "left_anti").checkpoint(), candidate_texts)
+    for best_only in (True, False):
+        between = _pairs_between_classes(members, links, best_only).join(pairs, ["a", "b"], "left_anti").checkpoint()
+        pairs = pairs.unionByName(between)
+        links = links.unionByName(_links(between, candidate_texts))
 
-    classes = components(links.unionByName(more), "a", "b").withColumnRenamed("id", "first_id")
+    classes = components(links, "a", "b").withColumnRenamed("id", "first_id")
     firsts = unique.select("digest", F.col("doc_id").alias("first_id")).join(classes, "first_id", "left")
     named = firsts.select("digest", F.coalesce("component", "first_id").alias("class_id"))
     return signed.select("doc_id", "digest").join(named, "digest").select(
