@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-MAX_KNOWN_WORDS = 800_000
+MAX_KNOWN_WORDS = 1_500_000
 JOINED_WORDS = 2_000
 #: How the vocabulary writes a space.
 SPACE_SIGN = "Ġ"
