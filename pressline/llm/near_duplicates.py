@@ -42,11 +42,14 @@ ROWS = 5
 COORDINATES = 2 * BANDS * ROWS
 #: A pair with similarity 0.8 agrees in a smaller share of coordinates less than once in 1,000 times.
 LIKELY = 0.71
+#: Bits that count, modulo 2, how many shingles hash to them. Two texts differ in at least as many shingles as bits.
+PARITY_BITS = 1024
 #: Texts that one comparison holds at most.
 PART = 1024
 BROADCAST_IDS = 1_000_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_SKETCH = np.dtype([("samples", "u1", COORDINATES), ("parity", "<u8", PARITY_BITS // 64), ("size", "<i8")])
 
 
 def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
@@ -83,8 +86,13 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = np.zeros((part.num_rows, BANDS), dtype=np.uint64)
         for i in range(ROWS):
             keys = mix(keys + samples[:, i : BANDS * ROWS : ROWS] + _STEP)
-        counts = np.bincount(owner, minlength=part.num_rows) > 0
-        sketches = samples.astype(np.uint8)
+        counts = np.bincount(owner, minlength=part.num_rows)
+        bits = owner * PARITY_BITS + (found % np.uint64(PARITY_BITS)).astype(np.int64)
+        parity = np.bincount(bits, minlength=part.num_rows * PARITY_BITS).astype(np.uint8) & 1
+        sketches = np.empty(part.num_rows, dtype=_SKETCH)
+        sketches["samples"] = samples.astype(np.uint8)
+        sketches["parity"] = np.packbits(parity).view("<u8").reshape(part.num_rows, -1)
+        sketches["size"] = counts
         yield pa.RecordBatch.from_pydict(
             {
                 "doc_id": part["doc_id"],
@@ -96,14 +104,26 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sketches(table: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, COORDINATES)
+    return np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=_SKETCH)
+
+
+def _may_link(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """False only where the similarity of two sketched texts is surely below ``SIMILARITY``."""
+    differ = np.bitwise_count(a["parity"] ^ b["parity"]).sum(-1, dtype=np.int64)
+    return differ * (1 + SIMILARITY) <= (a["size"] + b["size"]) * (1 - SIMILARITY) + 1e-6
+
+
+def _alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Share of equal coordinates of each row of ``a`` with the same row of ``b``."""
+    return (a["samples"] == b["samples"]).mean(1, dtype=np.float32)
 
 
 def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Share of equal coordinates of every row of ``a`` with every row of ``b``."""
-    out = np.empty((len(a), len(b)), dtype=np.float32)
+    """Share of equal coordinates of every row of ``a`` with every row of ``b``; 0 for pairs that cannot link."""
+    out = np.zeros((len(a), len(b)), dtype=np.float32)
     for at in range(0, len(a), 64):
-        out[at : at + 64] = (a[at : at + 64, None] == b[None]).mean(2, dtype=np.float32)
+        i, j = np.nonzero(_may_link(a[at : at + 64, None], b[None]))
+        out[at + i, j] = _alike(a[at + i], b[j])
     return out
 
 
@@ -122,7 +142,7 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(i):
                 break
             j = i + step
-            alike = (sketch[i] == sketch[j]).mean(1, dtype=np.float32)
+            alike = _alike(sketch[i], sketch[j]) * _may_link(sketch[i], sketch[j])
             for x, y in ((i, j), (j, i)):
                 better = alike > best[x]
                 best[x[better]], other[x[better]] = alike[better], y[better]
@@ -134,8 +154,9 @@ def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.fill_diagonal(alike, 0)
             best[rows], other[rows] = alike.max(1), starts[g] + alike.argmax(1)
             if table["parts"][int(starts[g])].as_py() > 1:
-                common = np.array([np.bincount(c, minlength=256).argmax() for c in own.T], dtype=np.uint8)
-                near = (own == common).mean(1)
+                samples = own["samples"]
+                common = np.array([np.bincount(c, minlength=256).argmax() for c in samples.T], dtype=np.uint8)
+                near = (samples == common).mean(1)
                 typical.append((starts[g] + int(near.argmax()), float(near.max())))
         found = np.flatnonzero(best >= LIKELY)
         rows = np.concatenate([found, np.array([t[0] for t in typical], dtype=np.int64)])
