@@ -19,10 +19,16 @@ SALTS = 16
 
 
 def _with_smallest(links: DataFrame, node: str, other: str) -> DataFrame:
-    """Add ``low``, the smallest ``other`` of each ``node``."""
+    """Add ``low``, the smallest ``other`` of each ``node``.
+
+    The repeated rows compress so well that Spark would take them for small and
+    gather them in the driver for a broadcast; the hint keeps them in the tasks.
+    """
     low = links.groupBy(node).agg(F.min(other).alias("low"))
     salted = low.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return links.withColumn("salt", F.pmod(F.hash(other), F.lit(SALTS))).join(salted, [node, "salt"]).drop("salt")
+    return links.withColumn("salt", F.pmod(F.hash(other), F.lit(SALTS))).join(
+        salted.hint("merge"), [node, "salt"]
+    ).drop("salt")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
