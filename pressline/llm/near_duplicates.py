@@ -226,9 +226,9 @@ def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys)
 
 
-def _pairs_between_classes(members: DataFrame, links: DataFrame, best_only: bool) -> DataFrame:
-    """Likely pairs ``(a, b)`` that share a bucket but that ``links`` do not join."""
-    labels = components(links, "a", "b").select(F.col("id").alias("doc_id"), "component")
+def _pairs_between_classes(members: DataFrame, classes: DataFrame, best_only: bool) -> DataFrame:
+    """Likely pairs ``(a, b)`` that share a bucket but not a class."""
+    labels = classes.select(F.col("id").alias("doc_id"), "component")
     labelled = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
     main = (
         labelled.groupBy("band", "key", "label")
@@ -282,15 +282,18 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     stars = members.where(F.col("n") > PART).join(centres, ["band", "key"]).select("doc_id", "other")
     ordered = (F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
     pairs = nearest.unionByName(stars).where("doc_id != other").select(*ordered).distinct().checkpoint()
-    links = _links(pairs, candidate_texts)
+    classes = components(_links(pairs, candidate_texts), "a", "b")
 
     for best_only in (True, False):
-        between = _pairs_between_classes(members, links, best_only).join(pairs, ["a", "b"], "left_anti").checkpoint()
+        between = _pairs_between_classes(members, classes, best_only).join(pairs, ["a", "b"], "left_anti").checkpoint()
         pairs = pairs.unionByName(between)
-        links = links.unionByName(_links(between, candidate_texts))
+        found = _links(between, candidate_texts)
+        if not found.isEmpty():
+            classes = components(classes.toDF("a", "b").unionByName(found), "a", "b")
 
-    classes = components(links, "a", "b").withColumnRenamed("id", "first_id")
-    firsts = unique.select("digest", F.col("doc_id").alias("first_id")).join(classes, "first_id", "left")
+    firsts = unique.select("digest", F.col("doc_id").alias("first_id")).join(
+        classes.withColumnRenamed("id", "first_id"), "first_id", "left"
+    )
     named = firsts.select("digest", F.coalesce("component", "first_id").alias("class_id"))
     return signed.select("doc_id", "digest").join(named, "digest").select(
         "doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept")
