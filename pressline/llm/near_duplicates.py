@@ -226,7 +226,9 @@ def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys)
 
 
-def _pairs_between_classes(members: DataFrame, classes: DataFrame, best_only: bool) -> DataFrame:
+def _pairs_between_classes(
+    members: DataFrame, sketches: DataFrame, classes: DataFrame, best_only: bool
+) -> DataFrame:
     """Likely pairs ``(a, b)`` that share a bucket but not a class."""
     labels = classes.select(F.col("id").alias("doc_id"), "component")
     labelled = members.join(labels, "doc_id", "left").withColumn("label", F.coalesce("component", "doc_id"))
@@ -241,13 +243,13 @@ def _pairs_between_classes(members: DataFrame, classes: DataFrame, best_only: bo
     mixed = labelled.drop("n", "component").join(main, ["band", "key"])
     own = lambda count: F.pmod(F.xxhash64("doc_id"), _parts(count)).cast("int")
     each = lambda count: F.explode(F.sequence(F.lit(0), _parts(count) - 1))
-    columns = ("band", "key", "doc_id", "sketch", "label", "stray", "s", "m")
+    columns = ("band", "key", "doc_id", "label", "stray", "s", "m")
     strays = mixed.where("label != main").withColumn("stray", F.lit(True)).withColumn("s", own("strays"))
     others = mixed.withColumn("stray", F.lit(False)).withColumn("m", own("total"))
     compared = strays.withColumn("m", each("total")).select(*columns).unionByName(
         others.withColumn("s", each("strays")).select(*columns)
     )
-    dealt = _dealt(compared, "key", "band", "s", "m")
+    dealt = _dealt(compared.join(sketches, "doc_id"), "key", "band", "s", "m")
     return dealt.mapInArrow(partial(_compare, best_only=best_only), "a long, b long").distinct()
 
 
@@ -266,14 +268,15 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     bands = unique.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = bands.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    members = (
-        bands.join(shared, ["band", "key"]).join(unique.select("doc_id", "sketch"), "doc_id").checkpoint()
-    )
+    # A text is in many buckets, so its sketch joins them only where they are compared.
+    members = bands.join(shared, ["band", "key"]).checkpoint()
+    sketches = unique.select("doc_id", "sketch")
     candidates = members.select("doc_id").distinct()
     candidate_texts = texts.join(broadcast_checked(candidates, BROADCAST_IDS), "doc_id", "left_semi").checkpoint()
 
     part = F.pmod(F.xxhash64("doc_id"), _parts("n")).cast("int")
-    dealt = _dealt(members.withColumns({"part": part, "parts": _parts("n")}), "key", "band", "part")
+    parted = members.withColumns({"part": part, "parts": _parts("n")})
+    dealt = _dealt(parted.join(sketches, "doc_id"), "key", "band", "part")
     proposed = dealt.mapInArrow(_propose, "band int, key long, doc_id long, other long, alike double").checkpoint()
     nearest = (
         proposed.where("other is not null").groupBy("doc_id").agg(F.max_by("other", F.struct("alike", "other")).alias("other"))
@@ -285,7 +288,8 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     classes = components(_links(pairs, candidate_texts), "a", "b")
 
     for best_only in (True, False):
-        between = _pairs_between_classes(members, classes, best_only).join(pairs, ["a", "b"], "left_anti").checkpoint()
+        between = _pairs_between_classes(members, sketches, classes, best_only)
+        between = between.join(pairs, ["a", "b"], "left_anti").checkpoint()
         pairs = pairs.unionByName(between)
         found = _links(between, candidate_texts)
         if not found.isEmpty():
