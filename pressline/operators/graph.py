@@ -3,7 +3,7 @@
 Each round first links every node's larger neighbours to its smallest neighbour,
 then does the same with its smaller neighbours. Every component shrinks to a star
 around its smallest node, in a number of rounds that grows with the logarithm of
-the graph and not with its diameter. The rounds go on until nothing changes.
+the graph and not with its diameter. The rounds go on until only such stars are left.
 """
 
 from __future__ import annotations
@@ -48,6 +48,15 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node has one link, to the smallest node of its component, or only links from larger nodes."""
+    ends = links.select(F.col("v").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("u").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    roles = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return roles.where("up + down > 1 and up > 0").count() == 0
+
+
 def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """``(id, component)`` of every node that is not the smallest of its component.
 
@@ -58,13 +67,9 @@ def components(edges: DataFrame, a: str, b: str) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     links = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("v"), F.least(a, b).alias("u"))
     links = links.distinct().checkpoint()
-    state = None
-    while True:
-        links_state = links.agg(F.count("*"), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
-        if links_state == state:
-            return links.select(F.col("v").alias("id"), F.col("u").alias("component"))
-        state = links_state
+    while not _all_stars(links):
         links = _small_star(_large_star(links)).checkpoint()
+    return links.select(F.col("v").alias("id"), F.col("u").alias("component"))
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
