@@ -19,33 +19,25 @@ SALTS = 16
 
 
 def _with_smallest(links: DataFrame, node: str, other: str) -> DataFrame:
-    """Add ``low``, the smallest ``other`` of each ``node``.
+    """Add ``low``, the smallest node that the one in column ``node`` links to, or null if it links to none.
 
     The repeated rows compress so well that Spark would take them for small and
     gather them in the driver for a broadcast; the hint keeps them in the tasks.
     """
-    low = links.groupBy(node).agg(F.min(other).alias("low"))
+    low = links.groupBy(F.col("v").alias("node")).agg(F.min("u").alias("low"))
     salted = low.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return links.withColumn("salt", F.pmod(F.hash(other), F.lit(SALTS))).join(
-        salted.hint("merge"), [node, "salt"]
-    ).drop("salt")
+    keyed = links.withColumns({"node": F.col(node), "salt": F.pmod(F.hash(other), F.lit(SALTS))})
+    return keyed.join(salted.hint("merge"), ["node", "salt"], "left").select("v", "u", "low")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """``links`` run from ``v`` to a smaller ``u``; so do the results."""
-    both = links.select("v", "u").unionByName(links.select(F.col("u").alias("v"), F.col("v").alias("u")))
-    found = _with_smallest(both, "v", "u").where("u > v")
-    return found.select(F.col("u").alias("v"), F.least("low", "v").alias("u")).distinct()
+    """``links`` run from ``v`` to a smaller ``u``; so do the results, which may repeat."""
+    return _with_smallest(links, "u", "v").select("v", F.coalesce("low", "u").alias("u"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    found = _with_smallest(links, "v", "u")
-    return (
-        found.select(F.col("u").alias("v"), F.col("low").alias("u"))
-        .unionByName(found.select("v", F.col("low").alias("u")))
-        .where("v != u")
-        .distinct()
-    )
+    to_low = [F.struct(F.col(end).alias("v"), F.col("low").alias("u")) for end in ("v", "u")]
+    return _with_smallest(links, "v", "u").select(F.inline(F.array(*to_low))).where("v != u").distinct()
 
 
 def _all_stars(links: DataFrame) -> bool:
