@@ -263,15 +263,18 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", "text")
     signed = texts.mapInArrow(_sign, "doc_id long, digest binary, sketch binary, bands array<long>").checkpoint()
-    first = F.min(F.struct("doc_id", "sketch", "bands")).alias("first")
+    first = F.min(F.struct("doc_id", "bands")).alias("first")
     unique = signed.groupBy("digest").agg(first).select("digest", "first.*").checkpoint()
 
     bands = unique.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = bands.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    # A text is in many buckets, so its sketch joins them only where they are compared.
     members = bands.join(shared, ["band", "key"]).checkpoint()
-    sketches = unique.select("doc_id", "sketch")
     candidates = members.select("doc_id").distinct()
+    # Most texts share no bucket, so only the sketches of those that do are moved. A text is
+    # in many buckets, so its sketch joins them only where they are compared.
+    compared = unique.select("doc_id", "digest").join(candidates, "doc_id", "left_semi").checkpoint()
+    sketches = signed.join(broadcast_checked(compared), ["doc_id", "digest"], "left_semi")
+    sketches = sketches.dropDuplicates(["doc_id", "digest"]).select("doc_id", "sketch").checkpoint()
     candidate_texts = texts.join(broadcast_checked(candidates, BROADCAST_IDS), "doc_id", "left_semi").checkpoint()
 
     part = F.pmod(F.xxhash64("doc_id"), _parts("n")).cast("int")
