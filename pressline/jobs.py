@@ -195,6 +195,11 @@ def category_share_by_year(spark: SparkSession, root: str) -> DataFrame:
     return rev.category_share_by_year(_prepared(t), t.ad_category_dim)
 
 
+def category_quarter_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return rev.category_quarter_seasonality(_prepared(t), t.ad_category_dim)
+
+
 def revenue_by_category_group_year(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return rev.revenue_by_category_group_year(_prepared(t), t.ad_category_dim)

@@ -61,6 +61,35 @@ def category_share_by_year(prepared: DataFrame, categories: DataFrame) -> DataFr
     )
 
 
+def category_quarter_seasonality(
+    prepared: DataFrame, categories: DataFrame, first: int = 2019, last: int = 2024
+) -> DataFrame:
+    """Each known category's average share of its yearly revenue per calendar quarter.
+
+    Every year with revenue weighs the same, and a quarter without amounts counts
+    as 0. ``spread`` is the gap between a category's strongest and weakest quarter:
+    large for seasonal categories, near 0 for steady ones.
+    """
+    quarters = range(1, 5)
+    sums = prepared.where(F.col("year").between(first, last)).groupBy("ad_category", "year").agg(
+        *[F.sum(F.when(F.col("quarter_num") == q, F.col("ad_revenue_in_inr"))).alias(f"_q{q}") for q in quarters]
+    )
+    named = join_dimension(
+        sums, _categories(categories, "standard_ad_category"), "ad_category", "ad_category_id"
+    ).groupBy(F.col("standard_ad_category").alias("category_name"), "year")
+    years = named.agg(*[F.coalesce(F.sum(f"_q{q}"), F.lit(0)).alias(f"_q{q}") for q in quarters])
+    used = years.withColumn("_total", sum(F.col(f"_q{q}") for q in quarters)).where("_total > 0")
+    share = lambda q: F.col(f"_q{q}").cast("double") * 100 / F.col("_total").cast("double")
+    averages = used.groupBy("category_name").agg(
+        *[F.avg(share(q)).alias(f"_q{q}") for q in quarters], F.count("*").alias("years_used")
+    )
+    shares = [f"_q{q}" for q in quarters]
+    rows = F.array(*[F.struct(F.lit(q).alias("quarter_num"), F.col(f"_q{q}").alias("avg_share")) for q in quarters])
+    return averages.select(
+        "category_name", "years_used", (F.greatest(*shares) - F.least(*shares)).alias("spread"), F.inline(rows)
+    ).select("category_name", "quarter_num", "avg_share", F.col("years_used").cast("int").alias("years_used"), "spread")
+
+
 def category_concentration(prepared: DataFrame, categories: DataFrame, threshold: float = 50) -> DataFrame:
     """Each year's leading category (all tied leaders), its share, and whether it exceeds ``threshold``."""
     shares = category_share_by_year(prepared, categories).where(F.col("category_rank") == 1)
