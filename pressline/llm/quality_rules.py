@@ -1,18 +1,20 @@
 """Rule-based quality filter whose cutoffs carry a statistical guarantee.
 
 Every document gets a few shares between 0 and 1: how much of it is symbols,
-shouting, repeated lines or repeated phrases. A document breaks the rules when
-any share reaches the cutoff of its stratum (its language).
-
-The cutoffs come from labelled documents. For each stratum and each candidate
-cutoff, the exact binomial tail gives the probability of seeing so few rejected
-good documents if the true rate of false rejection were above ``max_false_rejection``.
-The strictest cutoff for which that probability stays below ``error / strata``
-wins. The division corrects for testing several strata at once. Within a stratum
-the cutoffs are tested from the loosest to the strictest and the tail probability
-only grows along the way, so that sequence needs no further correction. A stratum
-with too few labels to prove anything gets no cutoff, and rejects nothing beyond
-the base rules.
+shouting, repeated lines or repeated phrases. Each share has its own cutoff in
+each stratum (language), and a document breaks the rules when any share reaches
+its cutoff.
+
+The cutoffs come from labelled documents. ``PATH`` is a fixed sequence of steps,
+each of which tightens the cutoff of one share and keeps the others. For each
+stratum and each step, the exact binomial tail gives the probability of seeing so
+few good documents rejected by all cutoffs together if the true rate of false
+rejection were above ``max_false_rejection``. The last step for which that
+probability stays below ``error / strata`` wins. The division corrects for testing
+several strata at once. Within a stratum every step rejects what the one before it
+rejects, so the tail probability only grows along the path, and that sequence
+needs no further correction. A stratum with too few labels to prove anything gets
+no cutoffs, and rejects nothing beyond the base rules.
 
 Everything here is built from Spark column expressions.
 """
@@ -29,6 +31,17 @@ from pressline.llm.text import SPACES, words
 
 LANGUAGES = ("en", "fr", "de", "es")
 CUTOFFS = tuple(c / 20 for c in range(20, 0, -1))
+#: Prose of any language has a smaller share of capitals.
+LOUD = 0.2
+#: (share, cutoff) of every step. Shares that good texts hardly have come first, because
+#: the path ends at the first step that rejects too many of them. Repetition is common in
+#: good texts, so it comes after symbols and shouting.
+PATH = (
+    *(("symbols", c) for c in CUTOFFS),
+    *(("loud", c) for c in CUTOFFS if c >= LOUD),
+    *((share, c) for c in CUTOFFS for share in ("dup_lines", "repeat_words")),
+    *(("loud", c) for c in CUTOFFS if c < LOUD),
+)
 MIN_WORDS = 50
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -41,13 +54,20 @@ def _repeated_words(w: Column) -> Column:
     return F.when(F.size(w) >= 3, F.sort_array(windows))
 
 
+def _first_step(name: str, share: Column) -> Column:
+    """The first step of ``PATH`` whose cutoff for the share ``name`` is reached, or null."""
+    steps = [(i, c) for i, (n, c) in enumerate(PATH) if n == name]
+    missed = F.filter(F.array(*[F.lit(c) for _, c in steps]), lambda c: c > share)
+    return F.get(F.array(*[F.lit(i) for i, _ in steps]), F.size(missed))
+
+
 def measure(documents: DataFrame, *carried: Column) -> DataFrame:
     """Counts and shares of every whole text, beside the ``carried`` columns.
 
     A null text counts as empty. ``n_dup_lines`` counts lines that hold a word
     and equal an earlier line; ``n_repeat_words`` counts words inside three-word
     windows that occur at least twice in the text, the first occurrence included.
-    ``worst_share`` is the largest of the shares the cutoffs apply to.
+    ``first_step`` is the first step of ``PATH`` that rejects the text, or null.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     carried_names = [f"_carried{i}" for i in range(len(carried))]
@@ -83,14 +103,14 @@ def measure(documents: DataFrame, *carried: Column) -> DataFrame:
         "n_lines",
     )
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)), F.lit(0.0))
-    worst = F.greatest(
-        share("n_symbols", "word_chars"),
-        share("n_loud", "word_chars"),
-        share("n_dup_lines", "n_lines"),
-        share("n_repeat_words", "n_words"),
+    first_step = F.least(
+        _first_step("symbols", share("n_symbols", "word_chars")),
+        _first_step("loud", share("n_loud", "word_chars")),
+        _first_step("dup_lines", share("n_dup_lines", "n_lines")),
+        _first_step("repeat_words", share("n_repeat_words", "n_words")),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    row = F.struct(*_COUNTS, worst.alias("worst_share"), failed.alias("base_failed"))
+    row = F.struct(*_COUNTS, first_step.alias("first_step"), failed.alias("base_failed"))
     # Filters on a generated row stay above it. Pushed into the steps above, they
     # would split the text anew for every word.
     return counted.select(*carried_names, F.inline(F.array(row)))
@@ -128,23 +148,29 @@ def fit_cutoffs(
     error: float = 0.1,
     strata: int = len(LANGUAGES) + 1,
 ) -> DataFrame:
-    """``(stratum, cutoff)`` from rows of ``(stratum, worst_share, good)``.
+    """``(stratum, last_step)`` from rows of ``(stratum, first_step, good)``.
 
-    Only good documents decide, because only they can be rejected wrongly.
-    Strata whose labels prove no cutoff are absent.
+    The cutoffs of a stratum are those of ``PATH`` up to its last step. Only good
+    documents decide, because only they can be rejected wrongly. Strata whose
+    labels prove no step are absent.
     """
-    rejected = [F.struct(F.lit(c).alias("cutoff"), F.count_if(F.col("worst_share") >= c).alias("k")) for c in CUTOFFS]
-    counts = measured.where("good").groupBy("stratum").agg(F.count("*").alias("n"), F.array(*rejected).alias("tests"))
-    tests = counts.select("stratum", "n", F.inline("tests"))
+    sizes = measured.where("good").groupBy("stratum", "first_step").agg(F.count("*").alias("size"))
+    counts = sizes.groupBy("stratum").agg(
+        F.sum("size").alias("n"), F.collect_list(F.struct("first_step", "size")).alias("sizes")
+    )
+    tests = counts.select("stratum", "n", "sizes", F.explode(F.sequence(F.lit(0), F.lit(len(PATH) - 1))).alias("step"))
+    rejected = F.filter("sizes", lambda x: x["first_step"] <= F.col("step"))
+    k = F.aggregate(rejected, F.lit(0).cast("long"), lambda total, x: total + x["size"])
+    tests = tests.select("stratum", "n", "step", k.alias("k"))
     proven = binomial_tail(F.col("k"), F.col("n"), max_false_rejection) <= error / strata
-    return tests.where(proven).groupBy("stratum").agg(F.min("cutoff").alias("cutoff"))
+    return tests.where(proven).groupBy("stratum").agg(F.max("step").alias("last_step"))
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``kept``. ``cutoffs`` has at most one row per stratum, a fixed number, so it is broadcast."""
-    over = F.coalesce(F.col("worst_share") >= F.col("cutoff"), F.lit(False))
+    over = F.coalesce(F.col("first_step") <= F.col("last_step"), F.lit(False))
     joined = measured.join(F.broadcast(cutoffs), "stratum", "left")
-    return joined.withColumn("kept", ~F.col("base_failed") & ~over).drop("cutoff")
+    return joined.withColumn("kept", ~F.col("base_failed") & ~over).drop("last_step")
 
 
 def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:

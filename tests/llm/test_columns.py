@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pressline.llm.license_scan import BASE_PHRASES, license_findings
 from pressline.llm.line_spread import without_boilerplate
-from pressline.llm.quality_rules import binomial_tail, fit_cutoffs, keep_good_documents, quality_verdicts
+from pressline.llm.quality_rules import PATH, binomial_tail, fit_cutoffs, keep_good_documents, quality_verdicts
 from pressline.llm.source_mix import mix_plan, mixed_documents, source_targets
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_words string"
@@ -62,10 +62,23 @@ def test_good_documents_keep_their_columns(spark):
 
 
 def test_cutoffs_are_proven(spark):
-    # 300 good rows with a share of 0, and one with 0.5: a cutoff of 0.5 rejects one of 301.
-    rows = [("en", 0.0, True)] * 300 + [("en", 0.5, True)] + [("fr", 0.0, True)] * 20
-    found = fit_cutoffs(spark.createDataFrame(rows, "stratum string, worst_share double, good boolean"), 0.02, 0.1, 5)
-    assert [tuple(r) for r in found.collect()] == [("en", 0.05 if _tail(1, 301, 0.02) <= 0.02 else 0.55)]
+    # Of 301 good rows in en one is rejected from step 9 on, of 301 in de seven are.
+    rows = [("en", None, True)] * 300 + [("en", 9, True)] + [("fr", None, True)] * 20
+    rows += [("de", None, True)] * 294 + [("de", 9, True)] * 7
+    found = fit_cutoffs(spark.createDataFrame(rows, "stratum string, first_step int, good boolean"), 0.02, 0.1, 5)
+    assert _tail(0, 301, 0.02) <= _tail(1, 301, 0.02) <= 0.02 < _tail(7, 301, 0.02)
+    assert {tuple(r) for r in found.collect()} == {("en", len(PATH) - 1), ("de", 8)}
+
+
+def test_each_share_has_its_own_cutoff(spark):
+    # Made-up texts: the good ones repeat a third of their lines, the last one holds some symbols.
+    lines = lambda i: [" ".join(f"w{i}x{j}y{k}" for k in range(10)) for j in range(8)]
+    good = ["\n".join(lines(i) + ["so it goes"] * 5) for i in range(250)]
+    texts = [*good, "\n".join(lines(250)) + "#" * 60]
+    docs = documents(spark, texts).withColumn("lang", F.lit("en"))
+    verdicts = {r.doc_id: r for r in quality_verdicts(docs, labels(spark, [(i, 1, 0) for i in range(250)])).collect()}
+    assert 0.05 < verdicts[250].n_symbols / verdicts[250].word_chars < 0.2
+    assert [i for i, r in verdicts.items() if not r.kept] == [250]
 
 
 def _tail(k, n, p):
