@@ -3,7 +3,7 @@
 A text is cut into lower-case words. Only texts that hold a keyword are scanned,
 and only from words that some rule begins with. Each licence name yields several
 signatures, from a full notice ("licensed under the terms of the ...") to the name
-followed by "license". Where detections overlap, one that lies inside another of the
+alone, if it holds "license" or can mean nothing else. Where detections overlap, one that lies inside another of the
 same or a higher rank is suppressed, so "GNU General Public License, version 3"
 reports its version only. A few basic phrases are always reported.
 
@@ -22,7 +22,10 @@ BREAKS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 #: Every signature holds one of these words.
-KEYWORDS = ("license", "licence", "licensed", "released", "distributed", "spdx", "cc", "reserved", "copyright")
+KEYWORDS = (
+    *("license", "licence", "licensed", "released", "distributed", "spdx", "cc", "reserved", "copyright"),
+    *("cc0", "creative", "unlicense", "bsd", "gpl", "agpl", "lgpl", "gfdl", "mpl", "epl", "eupl", "cddl", "cecill", "odbl"),
+)
 #: Words from the start of a detection that a signature may look at.
 REACH = 24
 
@@ -31,7 +34,14 @@ FORMS = (
     (0, 1.0, ("licensed", "released", "distributed"),
      r"\w+ under( the)?( terms( and conditions)? of( the)?)?( an?)? {name}( licen[sc]e)?"),
     (0, 1.0, ("spdx",), r"spdx license identifier {name}"),
-    (1, 0.9, (), r"{name} licen[sc]e"),
+    (1, 0.9, (), r"{name}( licen[sc]e)?"),
+)
+NAME_RANK = 1
+#: What a name without a notice must hold. A version is enough only behind names that are
+#: no common words or software: "PHP 3.0" and "open government 2" are no licences.
+NAMED = (
+    r"licen[sc]e|^cc0|^cc by|^creative commons (attribution|zero|cc0)"
+    r"|^(bsd|gnu gpl|a?gpl|lgpl|gfdl|mpl|epl|eupl|cddl|cecill|odbl)\b.* v?[0-9]"
 )
 #: Notices without a licence name.
 NOTICES = (
@@ -93,7 +103,9 @@ def license_findings(documents: DataFrame) -> DataFrame:
     # The rules are a fixed list, so they are broadcast.
     tried = texts.select("row", F.inline("windows")).join(F.broadcast(rules), "word")
     match = F.regexp_substr("words", F.col("pattern"))
-    found = tried.select("row", "start", "label", "rank", "score", match.alias("match")).where("match is not null")
+    found = tried.select("row", "start", "label", "rank", "score", match.alias("match"))
+    named = (F.col("rank") != NAME_RANK) | F.col("match").rlike(NAMED)
+    found = found.where(F.col("match").isNotNull() & named)
     found = found.withColumn("end", F.col("start") + F.size(F.split("match", " ")))
     earlier = (
         Window.partitionBy("row")

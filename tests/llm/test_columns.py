@@ -162,3 +162,53 @@ def test_license_places(spark):
 )
 def test_specific_signature_wins(spark, text, label):
     assert license_findings(documents(spark, [text])).first().labels == label
+
+
+HEADERS = {
+    "subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
+    "Eclipse Public License - v 2.0": "epl-2.0",
+    "CC BY-SA 4.0": "cc-by-sa",
+    "CC BY 4.0": "cc-by-4.0",
+    "CC0 1.0 Universal": "cc0-1.0",
+    "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc",
+    "GNU General Public License, version 3": "gpl-3.0",
+    "under the terms of the GNU General Public License as published by the Free Software Foundation; "
+    "either version 2 of the License, or any later version": "gpl-2.0",
+    "the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1": "lgpl-2.1",
+    "the GNU Affero General Public License as published by the Free Software Foundation": "agpl-3.0",
+    "GNU Free Documentation License, Version 1.3": "gfdl-1.3",
+    "Apache License, Version 2.0": "apache-2.0",
+    "Apache Software License, Version 1.1": "apache-1.1",
+    "The Artistic License 2.0": "artistic-2.0",
+    "BSD 3-Clause License": "bsd-3-clause",
+    "Boost Software License - Version 1.0": "boost-1.0",
+    "Common Development and Distribution License (CDDL) Version 1.0": "cddl-1.0",
+    "Common Public License Version 1.0": "cpl-1.0",
+    "Educational Community License, Version 2.0": "ecl-2.0",
+    "European Union Public Licence v. 1.2": "eupl-1.2",
+    "ISC License": "isc",
+    "LaTeX Project Public License, version 1.3c": "lppl-1.3c",
+    "The MIT License (MIT)": "mit",
+    "Microsoft Public License": "ms-pl",
+    "Mulan Permissive Software License, Version 2": "mulan-2.0",
+    "Open Database License v1.0": "odbl-1.0",
+    "SIL Open Font License, Version 1.1": "ofl-1.1",
+    "Open Government Licence v3.0": "ogl-3.0",
+    "Open Software License version 3.0": "osl-3.0",
+    "The PHP License, version 3.01": "php-3.01",
+    "Python Software Foundation License Version 2": "psf-2.0",
+    "Server Side Public License, version 1": "sspl-1.0",
+    "Business Source License 1.1": "bsl-1.1",
+    "The Unlicense": "unlicense",
+    "Universal Permissive License v 1.0": "upl-1.0",
+    "zlib License": "zlib",
+    "Zope Public License (ZPL) Version 2.1": "zpl-2.1",
+    "PHP 3.0, Apache 2.0 servers, open government 2 and MIT": "",
+}
+
+
+def test_standard_headers(spark):
+    found = {r.doc_id: set(r.labels.split(",")) for r in license_findings(documents(spark, list(HEADERS))).collect()}
+    # The basic phrases are reported beside the names that hold them.
+    wrong = {t: found[i] for i, (t, x) in enumerate(HEADERS.items()) if found[i] - {"gpl", "cc-by"} != {x}}
+    assert wrong == {}
