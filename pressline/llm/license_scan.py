@@ -24,6 +24,7 @@ BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights r
 #: Every signature holds one of these words.
 KEYWORDS = (
     *("license", "licence", "licensed", "released", "distributed", "spdx", "cc", "reserved", "copyright"),
+    *("reproduced", "copied", "copying", "general"),
     *("cc0", "creative", "unlicense", "bsd", "gpl", "agpl", "lgpl", "gfdl", "mpl", "epl", "eupl", "cddl", "cecill", "odbl"),
 )
 #: Words from the start of a detection that a signature may look at.

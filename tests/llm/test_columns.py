@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from pressline.llm.license_scan import BASE_PHRASES, license_findings
+from pressline.llm.license_scan import BASE_PHRASES, KEYWORDS, NAME_RANK, NAMED, license_findings, signatures
 from pressline.llm.line_spread import without_boilerplate
 from pressline.llm.quality_rules import PATH, binomial_tail, fit_cutoffs, keep_good_documents, quality_verdicts
 from pressline.llm.source_mix import mix_plan, mixed_documents, source_targets
@@ -164,6 +164,39 @@ def test_specific_signature_wins(spark, text, label):
     assert license_findings(documents(spark, [text])).first().labels == label
 
 
+def shortest(pattern):
+    """The shortest texts that the pattern of a rule matches, one for each choice, with words apart."""
+    group = re.search(r"\(([^()]*)\)([?+]?)", pattern)
+    if not group:
+        plain = re.sub(r"(\[[^]]*\]|[^ ])\?", "", pattern).replace(" ?", " ").replace("[0-9]{3}", "000").replace(r"\w+", "word")
+        return {re.sub(r"\[(.)[^]]*\]", r"\1", plain)}
+    choices = [""] if group[2] == "?" else group[1].split("|")
+    return set().union(*[shortest(pattern[: group.start()] + c + pattern[group.end() :]) for c in choices])
+
+
+def test_every_rule_passes_the_keywords():
+    tried = 0
+    for first, pattern, _, rank, _ in signatures():
+        for text in shortest(re.sub(r"^\\w\+", first, pattern)):
+            assert re.search(f"^(?:{pattern})$", text), (pattern, text)
+            if rank != NAME_RANK or re.search(NAMED, text):
+                tried += 1
+                assert set(text.split()) & set(KEYWORDS), text
+    assert tried > 300
+
+
+@pytest.mark.parametrize(
+    "text,label",
+    [
+        ("No part of this book may be reproduced", "no-redistribution"),
+        ("no part of this may be copied", "no-redistribution"),
+        ("see the accompanying copying file", "see-license"),
+    ],
+)
+def test_notices_without_a_name(spark, text, label):
+    assert license_findings(documents(spark, [text])).first().labels == label
+
+
 HEADERS = {
     "subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
     "Eclipse Public License - v 2.0": "epl-2.0",
