@@ -15,7 +15,9 @@ from pressline.llm.text import SPACE_CHARS, word_count
 from pressline.operators.joins import broadcast_checked
 
 MIN_SITES = 8
+#: Shorter lines repeat by chance, so they must stand on more sites.
 MIN_WORDS = 5
+SHORT_FACTOR = 2
 SKETCH_BITS = 10
 BROADCAST_LINES = 1_000_000
 #: Three standard errors of a sketch with 2 ** SKETCH_BITS registers.
@@ -27,13 +29,16 @@ def _line_key(line: Column) -> Column:
 
 
 def document_lines(documents: DataFrame, site: str = "source") -> DataFrame:
-    """``(doc_id, site, line)`` for lines of at least ``MIN_WORDS`` words, with the line as a hash.
+    """``(doc_id, site, line, short)`` for lines that hold a word, with the line as a hash.
 
-    Shorter lines repeat by chance. A null site is a site of its own.
+    ``short`` lines have fewer than ``MIN_WORDS`` words. A null site is a site of its own.
     """
     lines = documents.select("doc_id", F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("text"))
-    long_enough = lines.where(word_count(F.col("text")) >= MIN_WORDS)
-    return long_enough.select("doc_id", F.xxhash64("site").alias("site"), _line_key(F.col("text")).alias("line"))
+    filled = lines.where(F.length(F.btrim("text", F.lit(SPACE_CHARS))) > 0)
+    short = word_count(F.col("text")) < MIN_WORDS
+    return filled.select(
+        "doc_id", F.xxhash64("site").alias("site"), _line_key(F.col("text")).alias("line"), short.alias("short")
+    )
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -53,24 +58,35 @@ def without_boilerplate(documents: DataFrame, site: str = "source", min_sites: i
 
     A document that consists mostly of widespread lines is a copy, or nothing but
     boilerplate. Taking its lines out would leave a torn rest, so it stays whole
-    and is left to document deduplication. Null and empty texts stay as they are.
+    and is left to document deduplication. If only the short lines take it that far,
+    they stay and the others go. Null and empty texts stay as they are.
     """
     lines = document_lines(documents, site).checkpoint()
     # Checked before it is broadcast; a line that stands in very many documents then stays where it is.
-    widespread = broadcast_checked(widespread_lines(lines, min_sites).checkpoint(), BROADCAST_LINES)
+    spread = widespread_lines(lines.where("not short"), min_sites).unionByName(
+        widespread_lines(lines.where("short"), SHORT_FACTOR * min_sites)
+    )
+    widespread = broadcast_checked(spread.checkpoint(), BROADCAST_LINES)
     found = lines.join(widespread, "line")
-    by_document = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
+    by_document = found.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_set("line").alias("_lines"), F.collect_set(F.when(~F.col("short"), F.col("line"))).alias("_long")
+    )
     joined = documents.select(F.struct("*").alias("_document"), F.col("doc_id").alias("_id")).join(
         by_document, "_id", "left"
     )
     text = F.col("_document.text")
-    rest = F.array_join(F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("_lines", _line_key(x))), "\n")
-    cleaned = joined.withColumn("_rest", F.when(F.col("_lines").isNotNull(), rest))
-    keeps = F.length("_rest") * 2 >= F.length(text)
+
+    def rest(lines: str) -> Column:
+        left = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(lines, _line_key(x)))
+        return F.when(F.col(lines).isNotNull(), F.array_join(left, "\n"))
+
+    cleaned = joined.withColumns({"_rest": rest("_lines"), "_long_rest": rest("_long")})
+    keeps = lambda name: F.length(name) * 2 >= F.length(text)
+    cleaned_text = F.when(keeps("_rest"), F.col("_rest")).when(keeps("_long_rest"), F.col("_long_rest")).otherwise(text)
     names = documents.columns
     return cleaned.select(
         *[
-            (F.when(keeps, F.col("_rest")).otherwise(text) if n == "text" else F.col("_document")[n]).alias(n)
+            (cleaned_text if n == "text" else F.col("_document")[n]).alias(n)
             for n in names
         ]
     )

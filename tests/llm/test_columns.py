@@ -138,6 +138,18 @@ def test_only_widespread_lines_go(spark):
     assert found[60] == "this line is on few sites only" and len(found) == len(rows)
 
 
+def test_short_lines_need_more_sites(spark):
+    own = "own line number {} stays here for good"
+    rows = [(i, f"{own.format(i)}\nAll rights reserved.", "en", f"site{i}", "x") for i in range(16)]
+    rows += [(20 + i, f"{own.format(20 + i)}\nRead more", "en", f"site{i}", "x") for i in range(15)]
+    # Without both widespread lines less than half of these texts is left.
+    banner = "please accept all our cookies"
+    rows += [(40 + i, f"{own.format(i)[:32]}\n{banner}\nAll rights reserved.", "en", f"site{i}", "x") for i in range(8)]
+    found = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert found[3] == own.format(3) and found[23] == f"{own.format(23)}\nRead more"
+    assert found[43] == f"{own.format(3)[:32]}\nAll rights reserved."
+
+
 def test_license_places(spark):
     for r in license_findings(documents(spark)).collect():
         text = re.sub("[A-Z]", lambda m: m[0].lower(), TEXTS[r.doc_id] or "")
