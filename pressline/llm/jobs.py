@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pressline.llm import (
+    byte_pairs,
     license_scan,
     line_spread,
     near_duplicates,
@@ -81,3 +83,14 @@ def store_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_work_dir(spark, "tokens")
     token_files.write_tokens(documents, folder)
     return token_files.token_digests(token_files.read_tokens(spark, folder))
+
+
+def encode_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair token ids and of the bytes they decode to."""
+    tokens = _table(spark, tables_dir, "documents").select("doc_id", byte_pairs.token_ids(F.col("text")).alias("ids"))
+    return tokens.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded(F.col("ids")), 256).alias("decoded_sha256"),
+    )
