@@ -161,7 +161,8 @@ def token_ids(text: Column, ranks: str | None = None) -> Column:
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 
-    return encode(text)
+    # Spark repeats a deterministic function for each further function that reads its result.
+    return encode.asNondeterministic()(text)
 
 
 def decoded(ids: Column, ranks: str | None = None) -> Column:
