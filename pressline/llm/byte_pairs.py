@@ -29,7 +29,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: What the vocabulary's authors split texts by: contractions, words, numbers, signs, white space.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A worker remembers the ids of so many short words, and so many pairs of tokens.
-MAX_KNOWN = 1_000_000
+MAX_KNOWN = 300_000
 SHORT_WORD = 40
 
 
@@ -69,9 +69,10 @@ class BytePairs:
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._sizes = {rank: len(token) for token, rank in ranks.items()}
         self._find = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self._find.add_word(token.decode("latin-1"), rank)
-        self._find.make_automaton()
+        # A node's branches are tried in the order they were added, so frequent pairs come before single bytes.
+        for token in sorted(ranks, key=lambda t: (len(t) == 1, ranks[t])):
+            self._find.add_word(token.decode("latin-1"), ranks[token])
+        self._longest_token = max(map(len, ranks))
         self._split = regex.compile(WORD).findall
         self._shorter: dict[int, int | None] = {}
         self._fits: dict[tuple[int | None, int], bool] = {}
@@ -110,17 +111,22 @@ class BytePairs:
             self._shorter[token] = next((x for x in starts if x is not None), None)
         return self._shorter[token]
 
+    def _longest_at(self, text: str, at: int) -> int:
+        """The longest token that stands at a place of a word, whose bytes are given as Latin-1 characters."""
+        ahead = text[at : at + self._longest_token]
+        n = self._find.longest_prefix(ahead)
+        while (token := self._find.get(ahead[:n], None)) is None:
+            n -= 1
+        return token
+
     def encode_word(self, word: bytes) -> list[int]:
         """The ids of one word."""
         if (whole := self._ranks.get(word)) is not None:
             return [whole]
-        sizes = self._sizes
-        longest = array("i", bytes(4 * len(word) + 4))
-        for end, token in self._find.iter(word.decode("latin-1")):
-            longest[end + 1 - sizes[token]] = token  # longer ones end later
+        sizes, text = self._sizes, word.decode("latin-1")
         dead = bytearray(len(word) + 1)
         ids: list[int] = []
-        at, token = 0, longest[0]
+        at, token = 0, self._longest_at(text, 0)
         while at < len(word):
             left = ids[-1] if ids else None
             while token is not None and (dead[at + sizes[token]] or not self._fit(left, token)):
@@ -133,7 +139,8 @@ class BytePairs:
             else:
                 ids.append(token)
                 at += sizes[token]
-                token = longest[at]
+                if at < len(word):
+                    token = self._longest_at(text, at)
         return ids
 
     def encode(self, text: str) -> np.ndarray:
