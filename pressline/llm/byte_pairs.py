@@ -179,6 +179,6 @@ def decoded(ids: Column, ranks: str | None = None) -> Column:
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
         decode_row = byte_pairs(path).decode
-        return pa.array([decode_row(r.values.to_pylist()) if r.is_valid else None for r in rows], pa.binary())
+        return pa.array([decode_row(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows], pa.binary())
 
     return decode(ids)
