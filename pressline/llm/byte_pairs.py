@@ -29,7 +29,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: What the vocabulary's authors split texts by: contractions, words, numbers, signs, white space.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A worker remembers the ids of so many short words, and so many pairs of tokens.
-MAX_KNOWN = 300_000
+MAX_KNOWN = 700_000
 SHORT_WORD = 40
 
 
@@ -44,19 +44,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class KnownWords(dict):
-    """Ids of the words met so far, as bytes of 32-bit integers; long words are not kept."""
+class Remembered(dict):
+    """Results of a function by argument. It starts anew when it holds ``MAX_KNOWN`` of them."""
 
-    def __init__(self, encode: Callable[[bytes], list[int]]):
-        self._encode = encode
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key):
+        if len(self) >= MAX_KNOWN:
+            self.clear()
+        result = self[key] = self._compute(key)
+        return result
+
+
+class KnownWords(Remembered):
+    """The same for words, of which long ones are not kept."""
 
     def __missing__(self, word: str) -> bytes:
-        ids = array("i", self._encode(word.encode())).tobytes()
-        if len(word) <= SHORT_WORD:
-            if len(self) >= MAX_KNOWN:
-                self.clear()
-            self[word] = ids
-        return ids
+        return super().__missing__(word) if len(word) <= SHORT_WORD else self._compute(word)
 
 
 class BytePairs:
@@ -74,9 +79,9 @@ class BytePairs:
             self._find.add_word(token.decode("latin-1"), ranks[token])
         self._longest_token = max(map(len, ranks))
         self._split = regex.compile(WORD).findall
-        self._shorter: dict[int, int | None] = {}
-        self._fits: dict[tuple[int | None, int], bool] = {}
-        self._words = KnownWords(self.encode_word)
+        self._shorter = Remembered(self._next_shorter)
+        self._fits = Remembered(self._fit)
+        self._words = KnownWords(lambda word: array("i", self.encode_word(word.encode())).tobytes())
 
     def merge(self, data: bytes) -> list[int]:
         """Ids by definition: join the neighbours of lowest rank, leftmost first, while any can be joined."""
@@ -93,23 +98,16 @@ class BytePairs:
                 joined[i - 1] = rank(parts[i - 1] + parts[i], never)
         return [self._ranks[p] for p in parts]
 
-    def _fit(self, left: int | None, right: int) -> bool:
-        """Whether ``right`` can follow ``left``, or start a word where ``left`` is None."""
-        pair = (left, right)
-        if (known := self._fits.get(pair)) is None:
-            if len(self._fits) > MAX_KNOWN:
-                self._fits.clear()
-            tokens = [x for x in pair if x is not None]
-            known = self._fits[pair] = self.merge(b"".join(self._tokens[x] for x in tokens)) == tokens
-        return known
+    def _fit(self, pair: tuple[int | None, int]) -> bool:
+        """Whether the second token can follow the first, or start a word where the first is None."""
+        tokens = [x for x in pair if x is not None]
+        return self.merge(b"".join(self._tokens[x] for x in tokens)) == tokens
 
     def _next_shorter(self, token: int) -> int | None:
         """The longest other token that ``token`` starts with."""
-        if token not in self._shorter:
-            data = self._tokens[token]
-            starts = (self._ranks.get(data[:n]) for n in range(len(data) - 1, 0, -1))
-            self._shorter[token] = next((x for x in starts if x is not None), None)
-        return self._shorter[token]
+        data = self._tokens[token]
+        starts = (self._ranks.get(data[:n]) for n in range(len(data) - 1, 0, -1))
+        return next((x for x in starts if x is not None), None)
 
     def _longest_at(self, text: str, at: int) -> int:
         """The longest token that stands at a place of a word, whose bytes are given as Latin-1 characters."""
@@ -123,22 +121,23 @@ class BytePairs:
         """The ids of one word."""
         if (whole := self._ranks.get(word)) is not None:
             return [whole]
-        sizes, text = self._sizes, word.decode("latin-1")
+        sizes, fits, text = self._sizes, self._fits, word.decode("latin-1")
         dead = bytearray(len(word) + 1)
         ids: list[int] = []
-        at, token = 0, self._longest_at(text, 0)
+        at, left, token = 0, None, self._longest_at(text, 0)
         while at < len(word):
-            left = ids[-1] if ids else None
-            while token is not None and (dead[at + sizes[token]] or not self._fit(left, token)):
-                token = self._next_shorter(token)
+            while token is not None and (dead[at + sizes[token]] or not fits[left, token]):
+                token = self._shorter[token]
             if token is None:
                 # The tokens up to here are the only ones that merging gives for them, so no way leads on from here.
                 dead[at] = 1
                 token = ids.pop()
                 at -= sizes[token]
+                left = ids[-1] if ids else None
             else:
                 ids.append(token)
                 at += sizes[token]
+                left = token
                 if at < len(word):
                     token = self._longest_at(text, at)
         return ids

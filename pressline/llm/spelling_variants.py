@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 from pressline.runtime import checkpoint_root
 
 #: Letters are grouped by their code points modulo this number, which spreads the frequent ones well.
-GROUPS = 12
-TOP_GROUPS = 3
+GROUPS = 20
+TOP_GROUPS = 4
 BRANCH_WORDS = 50_000
 #: Higher counts and lengths share the last branch, which bounds the number of branches.
-TOP_COUNT, TOP_LENGTH = 7, 63
+TOP_COUNT, TOP_LENGTH = 5, 63
 BRANCHES = (TOP_LENGTH + 1) * (TOP_COUNT + 1) ** TOP_GROUPS
 #: A task sums the counts of so many words before it passes them on.
 HELD_WORDS = 300_000
@@ -128,10 +128,12 @@ def is_near(a: str, b: str) -> bool:
     """Whether inserting, deleting or replacing exactly one letter turns ``a`` into ``b``."""
     if len(a) > len(b):
         a, b = b, a
-    if len(b) - len(a) > 1 or a == b:
+    more, half = len(b) - len(a), len(a) // 2
+    # One letter leaves the first half or the rest as it is.
+    if more > 1 or a[:half] != b[:half] and a[half:] != b[half + more :] or a == b:
         return False
     i = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a[i + (len(a) == len(b)) :] == b[i + 1 :]
+    return a[i + 1 - more :] == b[i + 1 :]
 
 
 def near_words(asking: Iterable[tuple[str, int, bool]], held: Iterable[tuple[str, int]]) -> dict[str, tuple[int, int, str]]:
@@ -175,7 +177,7 @@ def nearest_words(words: DataFrame, branch_words: int = BRANCH_WORDS) -> DataFra
     def search(key: tuple, table: pa.Table) -> pa.Table:
         held = table.filter(table["held"])
         asking = table.filter(pc.invert(table["held"]))
-        sides = [zip(*(side[c].to_pylist() for c in names)) for side, names in ((asking, ["word", "n", "at_home"]), (held, ["word", "n"]))]
+        sides = [zip(*(side[c].to_numpy().tolist() for c in names)) for side, names in ((asking, ["word", "n", "at_home"]), (held, ["word", "n"]))]
         found = near_words(*sides)
         n_near, near_n, near = zip(*found.values()) if found else ((), (), ())
         columns = {
