@@ -30,10 +30,10 @@ from pressline.runtime import checkpoint_root
 
 #: Letters are grouped by their code points modulo this number, which spreads the frequent ones well.
 GROUPS = 20
-TOP_GROUPS = 4
+TOP_GROUPS = 3
 BRANCH_WORDS = 50_000
 #: Higher counts and lengths share the last branch, which bounds the number of branches.
-TOP_COUNT, TOP_LENGTH = 5, 63
+TOP_COUNT, TOP_LENGTH = 7, 63
 BRANCHES = (TOP_LENGTH + 1) * (TOP_COUNT + 1) ** TOP_GROUPS
 #: A task sums the counts of so many words before it passes them on.
 HELD_WORDS = 300_000
