@@ -1,27 +1,30 @@
 """Runnable jobs: one function per report, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` holds one parquet dataset per table (``<name>.parquet``). Each
-job reads what it needs with declared schemas, builds the report with its
-default parameters and returns the DataFrame without running it, except for
-jobs whose purpose is to write a table (they write it and return the table
-read back).
+job reads what it needs with declared schemas, builds the report and returns the
+DataFrame without running it, except for jobs whose purpose is to write a table
+(they write it and return the table read back). Keyword arguments go on to the
+report, such as ``year=2022`` or ``k=10``; without them it uses its defaults.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressline.plans import archive, backtest, changes, feedback, keys, mart
 from pressline.plans import circulation as circ
 from pressline.plans import pilot as pil
 from pressline.plans import prepare as prep
 from pressline.plans import quality as qa
 from pressline.plans import readiness as rdy
 from pressline.plans import revenue as rev
-from pressline.runtime import new_work_dir, state_dir
+from pressline.runtime import new_work_dir, output_root, state_dir
 from pressline.sources.tables import Tables
+from pressline.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -90,191 +93,191 @@ def current_edition_sales(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- circulation
 
 
-def top_monthly_drops(spark: SparkSession, root: str) -> DataFrame:
+def top_monthly_drops(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.top_monthly_drops(_current(t), t.city_dim)
+    return circ.top_monthly_drops(_current(t), t.city_dim, **parameters)
 
 
-def print_efficiency_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+def print_efficiency_leaderboard(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.print_efficiency_leaderboard(_current(t), t.city_dim)
+    return circ.print_efficiency_leaderboard(_current(t), t.city_dim, **parameters)
 
 
-def print_efficiency_by_year(spark: SparkSession, root: str) -> DataFrame:
+def print_efficiency_by_year(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.print_efficiency_by_year(_current(t), t.city_dim)
+    return circ.print_efficiency_by_year(_current(t), t.city_dim, **parameters)
 
 
-def strict_print_decline(spark: SparkSession, root: str) -> DataFrame:
+def strict_print_decline(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.strict_print_decline(_current(t), t.city_dim)
+    return circ.strict_print_decline(_current(t), t.city_dim, **parameters)
 
 
-def yearly_decline_steps(spark: SparkSession, root: str) -> DataFrame:
+def yearly_decline_steps(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.yearly_decline_steps(_current(t), t.city_dim)
+    return circ.yearly_decline_steps(_current(t), t.city_dim, **parameters)
 
 
-def circulation_trend(spark: SparkSession, root: str) -> DataFrame:
+def circulation_trend(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.circulation_trend(_current(t), t.city_dim)
+    return circ.circulation_trend(_current(t), t.city_dim, **parameters)
 
 
-def yearly_city_circulation(spark: SparkSession, root: str) -> DataFrame:
+def yearly_city_circulation(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.yearly_city_circulation(_current(t), t.city_dim)
+    return circ.yearly_city_circulation(_current(t), t.city_dim, **parameters)
 
 
-def circulation_year_pivot(spark: SparkSession, root: str) -> DataFrame:
+def circulation_year_pivot(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.circulation_year_pivot(_current(t), t.city_dim)
+    return circ.circulation_year_pivot(_current(t), t.city_dim, **parameters)
 
 
-def edition_city_switches(spark: SparkSession, root: str) -> DataFrame:
+def edition_city_switches(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.edition_city_switches(_current(t))
+    return circ.edition_city_switches(_current(t), **parameters)
 
 
-def return_rate_spikes(spark: SparkSession, root: str) -> DataFrame:
+def return_rate_spikes(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.return_rate_spikes(_current(t))
+    return circ.return_rate_spikes(_current(t), **parameters)
 
 
-def edition_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+def edition_lifecycle(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.edition_lifecycle(_current(t))
+    return circ.edition_lifecycle(_current(t), **parameters)
 
 
-def city_year_coverage(spark: SparkSession, root: str) -> DataFrame:
+def city_year_coverage(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.city_year_coverage(_current(t), t.city_dim)
+    return circ.city_year_coverage(_current(t), t.city_dim, **parameters)
 
 
-def circulation_by_tier_year(spark: SparkSession, root: str) -> DataFrame:
+def circulation_by_tier_year(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.circulation_by_tier_year(_current(t), t.city_dim)
+    return circ.circulation_by_tier_year(_current(t), t.city_dim, **parameters)
 
 
-def circulation_by_state_year(spark: SparkSession, root: str) -> DataFrame:
+def circulation_by_state_year(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.circulation_by_state_year(_current(t), t.city_dim)
+    return circ.circulation_by_state_year(_current(t), t.city_dim, **parameters)
 
 
-def monthly_city_circulation(spark: SparkSession, root: str) -> DataFrame:
-    return circ.monthly_city_circulation(_current(_t(spark, root)))
+def monthly_city_circulation(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return circ.monthly_city_circulation(_current(_t(spark, root)), **parameters)
 
 
-def edition_month_over_month(spark: SparkSession, root: str) -> DataFrame:
-    return circ.edition_month_over_month(_current(_t(spark, root)))
+def edition_month_over_month(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return circ.edition_month_over_month(_current(_t(spark, root)), **parameters)
 
 
-def return_rate_by_city_month(spark: SparkSession, root: str) -> DataFrame:
+def return_rate_by_city_month(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.return_rate_by_city_month(_current(t), t.city_dim)
+    return circ.return_rate_by_city_month(_current(t), t.city_dim, **parameters)
 
 
-def longest_monthly_decline_run(spark: SparkSession, root: str) -> DataFrame:
+def longest_monthly_decline_run(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return circ.longest_monthly_decline_run(_current(t), t.city_dim)
+    return circ.longest_monthly_decline_run(_current(t), t.city_dim, **parameters)
 
 
-def edition_city_bridge(spark: SparkSession, root: str) -> DataFrame:
-    return circ.edition_city_bridge(_current(_t(spark, root)))
+def edition_city_bridge(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return circ.edition_city_bridge(_current(_t(spark, root)), **parameters)
 
 
 # ---------------------------------------------------------------- revenue
 
 
-def category_concentration(spark: SparkSession, root: str) -> DataFrame:
+def category_concentration(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.category_concentration(_prepared(t), t.ad_category_dim)
+    return rev.category_concentration(_prepared(t), t.ad_category_dim, **parameters)
 
 
-def category_share_by_year(spark: SparkSession, root: str) -> DataFrame:
+def category_share_by_year(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.category_share_by_year(_prepared(t), t.ad_category_dim)
+    return rev.category_share_by_year(_prepared(t), t.ad_category_dim, **parameters)
 
 
-def category_quarter_seasonality(spark: SparkSession, root: str) -> DataFrame:
+def category_quarter_seasonality(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.category_quarter_seasonality(_prepared(t), t.ad_category_dim)
+    return rev.category_quarter_seasonality(_prepared(t), t.ad_category_dim, **parameters)
 
 
-def revenue_by_category_group_year(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_category_group_year(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.revenue_by_category_group_year(_prepared(t), t.ad_category_dim)
+    return rev.revenue_by_category_group_year(_prepared(t), t.ad_category_dim, **parameters)
 
 
-def edition_quarter_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return rev.edition_quarter_revenue(_prepared(_t(spark, root)))
+def edition_quarter_revenue(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return rev.edition_quarter_revenue(_prepared(_t(spark, root)), **parameters)
 
 
-def category_quarter_change(spark: SparkSession, root: str) -> DataFrame:
+def category_quarter_change(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.category_quarter_change(_prepared(t), t.ad_category_dim)
+    return rev.category_quarter_change(_prepared(t), t.ad_category_dim, **parameters)
 
 
-def top_editions_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return rev.top_editions_by_year(_prepared(_t(spark, root)))
+def top_editions_by_year(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return rev.top_editions_by_year(_prepared(_t(spark, root)), **parameters)
 
 
-def revenue_by_currency_year(spark: SparkSession, root: str) -> DataFrame:
-    return rev.revenue_by_currency_year(_prepared(_t(spark, root)))
+def revenue_by_currency_year(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return rev.revenue_by_currency_year(_prepared(_t(spark, root)), **parameters)
 
 
-def city_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+def city_revenue_concentration(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.city_revenue_concentration(_prepared(t), _current(t), t.city_dim)
+    return rev.city_revenue_concentration(_prepared(t), _current(t), t.city_dim, **parameters)
 
 
-def category_mix_by_tier(spark: SparkSession, root: str) -> DataFrame:
+def category_mix_by_tier(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.category_mix_by_tier(_prepared(t), _current(t), t.city_dim, t.ad_category_dim)
+    return rev.category_mix_by_tier(_prepared(t), _current(t), t.city_dim, t.ad_category_dim, **parameters)
 
 
-def revenue_per_thousand_copies(spark: SparkSession, root: str) -> DataFrame:
+def revenue_per_thousand_copies(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.revenue_per_thousand_copies(_prepared(t), _current(t), t.city_dim)
+    return rev.revenue_per_thousand_copies(_prepared(t), _current(t), t.city_dim, **parameters)
 
 
-def yearly_city_revenue(spark: SparkSession, root: str) -> DataFrame:
+def yearly_city_revenue(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.yearly_city_revenue(_prepared(t), _current(t), t.city_dim)
+    return rev.yearly_city_revenue(_prepared(t), _current(t), t.city_dim, **parameters)
 
 
-def revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+def revenue_trend(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.revenue_trend(_prepared(t), _current(t), t.city_dim)
+    return rev.revenue_trend(_prepared(t), _current(t), t.city_dim, **parameters)
 
 
-def revenue_trend_deduped(spark: SparkSession, root: str) -> DataFrame:
+def revenue_trend_deduped(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.revenue_trend(_prepared(t), _current(t), t.city_dim, dedupe_bridge=True)
+    return rev.revenue_trend(_prepared(t), _current(t), t.city_dim, dedupe_bridge=True, **parameters)
 
 
-def revenue_year_pivot(spark: SparkSession, root: str) -> DataFrame:
+def revenue_year_pivot(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.revenue_year_pivot(_prepared(t), _current(t), t.city_dim)
+    return rev.revenue_year_pivot(_prepared(t), _current(t), t.city_dim, **parameters)
 
 
-def multi_year_variation_screen(spark: SparkSession, root: str) -> DataFrame:
+def multi_year_variation_screen(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.multi_year_variation_screen(_current(t), _prepared(t), t.city_dim)
+    return rev.multi_year_variation_screen(_current(t), _prepared(t), t.city_dim, **parameters)
 
 
-def endpoint_comparison(spark: SparkSession, root: str) -> DataFrame:
+def endpoint_comparison(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.endpoint_comparison(_current(t), _prepared(t), t.city_dim)
+    return rev.endpoint_comparison(_current(t), _prepared(t), t.city_dim, **parameters)
 
 
-def endpoint_comparison_deduped(spark: SparkSession, root: str) -> DataFrame:
+def endpoint_comparison_deduped(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.endpoint_comparison(_current(t), _prepared(t), t.city_dim, dedupe_bridge=True)
+    return rev.endpoint_comparison(_current(t), _prepared(t), t.city_dim, dedupe_bridge=True, **parameters)
 
 
-def city_year_direction(spark: SparkSession, root: str) -> DataFrame:
+def city_year_direction(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rev.city_year_direction(_current(t), _prepared(t), t.city_dim)
+    return rev.city_year_direction(_current(t), _prepared(t), t.city_dim, **parameters)
 
 
 # ---------------------------------------------------------------- readiness
@@ -284,46 +287,46 @@ def _readiness(t: Tables) -> DataFrame:
     return prep.load_city_readiness(t.city_readiness)
 
 
-def internet_growth(spark: SparkSession, root: str) -> DataFrame:
+def internet_growth(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rdy.internet_growth(_readiness(t), t.city_dim)
+    return rdy.internet_growth(_readiness(t), t.city_dim, **parameters)
 
 
-def readiness_quarter_coverage(spark: SparkSession, root: str) -> DataFrame:
+def readiness_quarter_coverage(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rdy.readiness_quarter_coverage(_readiness(t), t.city_dim)
+    return rdy.readiness_quarter_coverage(_readiness(t), t.city_dim, **parameters)
 
 
-def tier_readiness_gap(spark: SparkSession, root: str) -> DataFrame:
+def tier_readiness_gap(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rdy.tier_readiness_gap(_readiness(t), _current(t), t.city_dim)
+    return rdy.tier_readiness_gap(_readiness(t), _current(t), t.city_dim, **parameters)
 
 
-def readiness_ranking(spark: SparkSession, root: str) -> DataFrame:
+def readiness_ranking(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rdy.readiness_ranking(_readiness(t), t.city_dim)
+    return rdy.readiness_ranking(_readiness(t), t.city_dim, **parameters)
 
 
-def readiness_score_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return rdy.readiness_score_by_year(_readiness(_t(spark, root)))
+def readiness_score_by_year(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return rdy.readiness_score_by_year(_readiness(_t(spark, root)), **parameters)
 
 
-def quarterly_internet_change(spark: SparkSession, root: str) -> DataFrame:
-    return rdy.quarterly_internet_change(_readiness(_t(spark, root)))
+def quarterly_internet_change(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return rdy.quarterly_internet_change(_readiness(_t(spark, root)), **parameters)
 
 
-def readiness_vs_efficiency(spark: SparkSession, root: str) -> DataFrame:
+def readiness_vs_efficiency(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rdy.readiness_vs_efficiency(_readiness(t), _current(t), t.city_dim)
+    return rdy.readiness_vs_efficiency(_readiness(t), _current(t), t.city_dim, **parameters)
 
 
-def readiness_engagement_outlier(spark: SparkSession, root: str) -> DataFrame:
+def readiness_engagement_outlier(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rdy.readiness_engagement_outlier(_readiness(t), _pilot(t), t.city_dim)
+    return rdy.readiness_engagement_outlier(_readiness(t), _pilot(t), t.city_dim, **parameters)
 
 
-def readiness_out_of_range(spark: SparkSession, root: str) -> DataFrame:
-    return rdy.readiness_out_of_range(_t(spark, root).city_readiness)
+def readiness_out_of_range(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return rdy.readiness_out_of_range(_t(spark, root).city_readiness, **parameters)
 
 
 # ---------------------------------------------------------------- pilot
@@ -333,29 +336,29 @@ def _pilot(t: Tables) -> DataFrame:
     return prep.load_digital_pilot(t.digital_pilot)
 
 
-def platform_engagement(spark: SparkSession, root: str) -> DataFrame:
-    return pil.platform_engagement(_t(spark, root).digital_pilot)
+def platform_engagement(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return pil.platform_engagement(_t(spark, root).digital_pilot, **parameters)
 
 
-def platform_engagement_calendar(spark: SparkSession, root: str) -> DataFrame:
-    return pil.platform_engagement_calendar(_pilot(_t(spark, root)))
+def platform_engagement_calendar(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return pil.platform_engagement_calendar(_pilot(_t(spark, root)), **parameters)
 
 
-def platform_engagement_all_years(spark: SparkSession, root: str) -> DataFrame:
-    return pil.platform_engagement_all_years(_pilot(_t(spark, root)))
+def platform_engagement_all_years(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return pil.platform_engagement_all_years(_pilot(_t(spark, root)), **parameters)
 
 
-def platform_monthly_engagement(spark: SparkSession, root: str) -> DataFrame:
-    return pil.platform_monthly_engagement(_pilot(_t(spark, root)))
+def platform_monthly_engagement(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return pil.platform_monthly_engagement(_pilot(_t(spark, root)), **parameters)
 
 
-def platform_cost_per_user(spark: SparkSession, root: str) -> DataFrame:
-    return pil.platform_cost_per_user(_pilot(_t(spark, root)))
+def platform_cost_per_user(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return pil.platform_cost_per_user(_pilot(_t(spark, root)), **parameters)
 
 
-def category_pilot_engagement(spark: SparkSession, root: str) -> DataFrame:
+def category_pilot_engagement(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return pil.category_pilot_engagement(_pilot(t), t.ad_category_dim)
+    return pil.category_pilot_engagement(_pilot(t), t.ad_category_dim, **parameters)
 
 
 # ---------------------------------------------------------------- quality
@@ -546,6 +549,86 @@ def city_decline_classifier(spark: SparkSession, root: str) -> DataFrame:
 def publish_report_pack(spark: SparkSession, root: str) -> DataFrame:
     """Publish every headline report under ``spark.pressline.outputDir`` (or a fresh work folder)."""
     from pressline.plans.pack import publish_report_pack as publish
-    from pressline.runtime import output_root
 
     return publish(spark, root, output_root(spark))
+
+
+# ---------------------------------------------------------------- changes and markets
+
+
+def circulation_as_published(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    t = _t(spark, root)
+    return changes.circulation_as_published(t.edition_sales, t.city_dim, **parameters)
+
+
+def circulation_change_breakdown(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    t = _t(spark, root)
+    return changes.circulation_change_breakdown(_current(t), t.city_dim, **parameters)
+
+
+def edition_survival_curve(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return changes.edition_survival_curve(_current(_t(spark, root)), **parameters)
+
+
+def edition_zones_and_moves(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return changes.edition_zones_and_moves(_current(t), t.edition_dim, t.city_dim)
+
+
+def home_market_revenue_cube(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    t = _t(spark, root)
+    return rev.home_market_revenue_cube(_prepared(t), t.ad_category_dim, t.edition_dim, t.city_dim, **parameters)
+
+
+def category_revenue_backtest(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    t = _t(spark, root)
+    return backtest.category_revenue_backtest(_prepared(t), t.ad_category_dim, **parameters)
+
+
+def pilot_feedback_themes(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    return feedback.pilot_feedback_themes(_pilot(_t(spark, root)), **parameters)
+
+
+def digital_relaunch_phases(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    t = _t(spark, root)
+    return mart.digital_relaunch_phases(_current(t), _prepared(t), _readiness(t), t.city_dim, **parameters)
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def publish_city_year_mart(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    """Write the city-year table in place of the one from the last run, and return it."""
+    t = _t(spark, root)
+    table = VersionedTable(spark, state_dir(spark, "city_year_mart"))
+    return table.replace(mart.city_year_mart(_current(t), _prepared(t), _readiness(t), t.pilot_city_reach, t.city_dim, **parameters))
+
+
+def yearly_report_backfill(
+    spark: SparkSession, root: str, first: int = 2019, last: int = 2024, k: int = 10, from_q: int = 1, to_q: int = 4
+) -> DataFrame:
+    """Store the single-year reports of every year in the archive and return their figures."""
+    t = _t(spark, root)
+    folder = state_dir(spark, "yearly_reports")
+    current = _write_and_reload(spark, _current(t), "current_sales")
+    readiness, pilot = _readiness(t), _pilot(t)
+    return archive.store_years(
+        lambda name: VersionedTable(spark, f"{folder}/{name}"),
+        lambda year: archive.yearly_reports(current, t.city_dim, readiness, pilot, year, k, from_q, to_q),
+        first,
+        last,
+    )
+
+
+def repair_reference_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Write copies of the fact tables with repaired city and category ids, and list every value that was no key."""
+    t = _t(spark, root)
+    folder = new_work_dir(spark, "repaired")
+    found = []
+    for table, column, dimension, key in keys.REFERENCES:
+        facts = getattr(t, table)
+        keys.key_repairs(facts, column, getattr(t, dimension), key).write.parquet(f"{folder}/repairs/{table}")
+        repairs = spark.read.parquet(f"{folder}/repairs/{table}")
+        keys.repaired(facts, column, repairs).write.parquet(f"{folder}/{table}.parquet")
+        found.append(repairs.select(F.lit(f"{table}.{column}").alias("source"), "raw_value", "repaired_value", "row_count"))
+    return reduce(DataFrame.unionByName, found)

@@ -46,3 +46,23 @@ def rank_by_ranges(df: DataFrame, keys: Sequence[str], metric: str, bucket: Colu
         match = match & F.col(k).eqNullSafe(F.col(f"_{k}"))
     rank = (rank_within([*keys, "_bucket"], metric) + F.col("_above")).cast("int")
     return rows.join(above, match).withColumn(name, rank).select(*df.columns, name)
+
+
+def number_by_ranges(df: DataFrame, order: Sequence[Column], bucket: Column, name: str, total: str) -> DataFrame:
+    """Number all rows from 1 in ``order`` and add their ``total``, without one task for the whole table.
+
+    ``bucket`` must never rise along ``order``, and have few values. Rows are numbered within
+    their bucket, after all rows of higher buckets.
+    """
+    rows = df.withColumn("_bucket", bucket.cast("double"))
+    sizes = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    whole = Window.partitionBy(F.lit(0))
+    higher = whole.orderBy(F.col("_bucket").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(
+        F.col("_bucket").alias("_of"),
+        F.coalesce(F.sum("_size").over(higher), F.lit(0)).alias("_above"),
+        F.sum("_size").over(whole).alias(total),
+    )
+    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    numbered = rows.join(starts, F.col("_bucket").eqNullSafe(F.col("_of"))).withColumn(name, within + F.col("_above"))
+    return numbered.select(*df.columns, name, total)

@@ -31,7 +31,7 @@ def internet_growth(readiness: DataFrame, cities: DataFrame, year: int = 2021, f
     )
 
 
-def _scores(readiness: DataFrame, keys: list[str]) -> DataFrame:
+def readiness_scores(readiness: DataFrame, keys: list[str]) -> DataFrame:
     return composite_score(readiness, keys, METRICS, scale=3)
 
 
@@ -40,7 +40,7 @@ def readiness_ranking(readiness: DataFrame, cities: DataFrame, year: int = 2021,
 
     All city ids are ranked before the city join, so unknown ids leave gaps.
     """
-    scored = _scores(readiness.where(F.col("year") == year), ["city_id"])
+    scored = readiness_scores(readiness.where(F.col("year") == year), ["city_id"])
     ranked = rank_by_ranges(scored, [], "score_key", F.floor("score"), "rank")
     named = join_dimension(ranked, cities.select("city_id", "city"), "city_id")
     best = named.orderBy("rank", "city", "city_id").limit(k)
@@ -53,7 +53,7 @@ def readiness_ranking(readiness: DataFrame, cities: DataFrame, year: int = 2021,
 
 def readiness_score_by_year(readiness: DataFrame, first: int = 2019, last: int = 2024) -> DataFrame:
     """Averages, composite score and within-year rank for every city id and year."""
-    scored = _scores(readiness.where(F.col("year").between(first, last)), ["city_id", "year"])
+    scored = readiness_scores(readiness.where(F.col("year").between(first, last)), ["city_id", "year"])
     avgs = [
         round_ratio(f"_s{i}", f"_c{i}", 4, 9, input_scale=2).alias(name)
         for i, name in enumerate(["avg_literacy", "avg_smartphone", "avg_internet"])
@@ -100,7 +100,7 @@ def readiness_vs_efficiency(
     """Known cities' readiness score beside print efficiency for one year, with both ranks and the gap."""
     from pressline.plans.circulation import print_efficiency_by_year
 
-    scored = _scores(readiness.where(F.col("year") == year), ["city_id"]).select("city_id", "score", "score_key")
+    scored = readiness_scores(readiness.where(F.col("year") == year), ["city_id"]).select("city_id", "score", "score_key")
     eff = print_efficiency_by_year(current, cities, year, year).select("city_id", "city", "efficiency_ratio")
     both = eff.join(scored, "city_id", "inner").where(
         F.col("score_key").isNotNull() & F.col("efficiency_ratio").isNotNull()
@@ -149,7 +149,7 @@ def readiness_engagement_outlier(
     Only outliers are returned: years in which that platform reached less than
     ``low_ratio`` times the mean users per platform, so strong readiness met weak uptake.
     """
-    scored = _scores(readiness.where(F.col("year").isNotNull()), ["city_id", "year"])
+    scored = readiness_scores(readiness.where(F.col("year").isNotNull()), ["city_id", "year"])
     named = join_dimension(scored, cities.select("city_id", "city"), "city_id").where(
         F.col("score_key").isNotNull()
     )
@@ -248,7 +248,7 @@ def tier_readiness_gap(
     """
     tiers = cities.select("city_id", "tier")
     surveyed = join_dimension(readiness.where(F.col("year").between(first, last)), tiers, "city_id")
-    scored = _scores(surveyed, ["tier", "year"]).select("tier", "year", "score", "score_key")
+    scored = readiness_scores(surveyed, ["tier", "year"]).select("tier", "year", "score", "score_key")
     both_counts = F.col("copies_sold").isNotNull() & F.col("copies_returned").isNotNull()
     sold = join_dimension(
         current.where(F.col("month_date").between(F.lit(f"{first}-01-01").cast("date"), F.lit(f"{last}-12-31").cast("date"))),

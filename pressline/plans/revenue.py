@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressline.functions.labels import direction_label, joint_direction_label, yes_no
+from pressline.functions.labels import direction_label, joint_direction_label, strip_ws, yes_no
 from pressline.functions.numeric import percent_of_total, round_ratio
 from pressline.functions.text import trend_items
 from pressline.functions.timeutil import year_range
@@ -21,6 +21,8 @@ from pressline.operators.joins import broadcast_checked, edition_city_pairs, joi
 from pressline.operators.windows import rank_within
 
 MONEY = "decimal(28,2)"
+#: Stands for the state or category group of lines that have none.
+UNKNOWN = "UNKNOWN"
 
 
 def _categories(categories: DataFrame, *cols: str | Column) -> DataFrame:
@@ -500,3 +502,25 @@ def city_year_direction(
         rdir.alias("revenue_direction"),
         joint_direction_label(cdir, rdir).alias("overall_trend"),
     )
+
+
+def home_market_revenue_cube(
+    prepared: DataFrame, categories: DataFrame, editions: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024
+) -> DataFrame:
+    """Rupee revenue by year, edition's home state and category group, with all subtotals.
+
+    A column that is summed over is NULL. Lines whose edition, city or category is not
+    known count under ``UNKNOWN``, so every subtotal equals the sum of its parts. Lines are summed per
+    edition and category before any join.
+    """
+    summed = prepared.where(F.col("year").between(first, last)).groupBy("edition_id", "ad_category", "year").agg(
+        F.sum("ad_revenue_in_inr").alias("revenue"), F.count(F.lit(1)).alias("lines")
+    )
+    states = cities.select(F.col("city_id").alias("home_city_id"), F.upper(strip_ws("state")).alias("state_key"))
+    homes = editions.select("edition_id", "home_city_id").join(states, "home_city_id").select("edition_id", "state_key")
+    groups = categories.select(F.col("ad_category_id").alias("ad_category"), "category_group")
+    named = summed.join(homes, "edition_id", "left").join(groups, "ad_category", "left")
+    known = named.fillna(UNKNOWN, ["state_key", "category_group"]).withColumn("year", F.col("year").cast("int"))
+    return known.cube("year", "state_key", "category_group").agg(
+        F.sum("revenue").cast(MONEY).alias("revenue_inr"), F.sum("lines").alias("line_count")
+    )

@@ -73,6 +73,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("avg_bounce_rate", _PCT),
         ("cumulative_feedback_from_customers", _S),
     ),
+    "edition_dim": _schema(("edition_id", _S), ("edition_name", _S), ("home_city_id", _S)),
+    "pilot_city_reach": _schema(
+        ("platform", _S),
+        ("city_id", _S),
+        ("month_date", _D),
+        ("users_reached", _L),
+        ("downloads_or_accesses", _L),
+    ),
 }
 
 

@@ -34,13 +34,14 @@ class VersionedTable:
         latest = commits.groupBy("part").agg(F.max(F.struct("version", "data")).alias("latest"))
         return {r.part: (r.latest.version, r.latest.data) for r in latest.collect()}
 
-    def replace(self, rows: DataFrame, part: str = "all") -> None:
-        """Make ``rows`` the table's only rows of this part."""
+    def replace(self, rows: DataFrame, part: str = "all") -> DataFrame:
+        """Make ``rows`` the table's only rows of this part, and return them as stored."""
         data = uuid.uuid4().hex
         rows.write.parquet(f"{self.folder}/data/{data}")
         version = self.parts().get(part, (0, ""))[0] + 1
         commit = self.spark.createDataFrame([(part, version, data)], "part string, version long, data string")
         commit.coalesce(1).write.mode("append").parquet(f"{self.folder}/commits")
+        return self.spark.read.parquet(f"{self.folder}/data/{data}")
 
     def read(self, parts: list[str] | None = None) -> DataFrame:
         """The rows of all parts, or of those named."""

@@ -18,6 +18,8 @@ TABLES = [
     "edition_sales",
     "city_readiness",
     "digital_pilot",
+    "edition_dim",
+    "pilot_city_reach",
 ]
 
 
