@@ -29,67 +29,63 @@ def _line_key(line: Column) -> Column:
 
 
 def document_lines(documents: DataFrame, site: str = "source") -> DataFrame:
-    """``(doc_id, site, line, short)`` for lines that hold a word, with the line as a hash.
+    """``(doc_id, site, text, line, short)`` for lines that hold a word, with the whole text and the line as hashes.
 
     ``short`` lines have fewer than ``MIN_WORDS`` words. A null site is a site of its own.
     """
-    lines = documents.select("doc_id", F.col(site).alias("site"), F.explode(F.split("text", "\n")).alias("text"))
-    filled = lines.where(F.length(F.btrim("text", F.lit(SPACE_CHARS))) > 0)
-    short = word_count(F.col("text")) < MIN_WORDS
-    return filled.select(
-        "doc_id", F.xxhash64("site").alias("site"), _line_key(F.col("text")).alias("line"), short.alias("short")
+    lines = documents.select(
+        "doc_id", F.xxhash64(site).alias("site"), F.xxhash64("text").alias("text"), F.explode(F.split("text", "\n")).alias("words")
     )
+    filled = lines.where(F.length(F.btrim("words", F.lit(SPACE_CHARS))) > 0)
+    short = word_count(F.col("words")) < MIN_WORDS
+    return filled.select("doc_id", "site", "text", _line_key(F.col("words")).alias("line"), short.alias("short"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """The hashes of lines seen on at least ``min_sites`` sites."""
-    sketches = lines.groupBy("line").agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
-    margin = max(1.0, SKETCH_ERROR * min_sites)
-    spread = sketches.select("line", F.hll_sketch_estimate("sketch").alias("sites"))
-    likely = spread.where(F.col("sites") >= min_sites - margin).checkpoint()
-    sure = likely.where(F.col("sites") > min_sites + margin).select("line")
-    near = likely.where(F.col("sites") <= min_sites + margin).select("line")
-    counted = lines.join(near, "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("sites"))
-    return sure.unionByName(counted.where(F.col("sites") >= min_sites).select("line"))
+    """``(line, first_id)`` of lines on enough sites, with the smallest ``doc_id`` that has the line.
+
+    A text that stands on many sites as it is counts for one of them only: its lines
+    are no boilerplate just because the whole was copied.
+    """
+    once = lines.groupBy("line", "text").agg(
+        F.min("site").alias("site"), F.min("short").alias("short"), F.min("doc_id").alias("doc_id")
+    ).checkpoint()
+    spread = once.groupBy("line").agg(
+        F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"),
+        F.when(F.min("short"), SHORT_FACTOR * min_sites).otherwise(min_sites).alias("wanted"),
+        F.min("doc_id").alias("first_id"),
+    )
+    estimate, margin = F.hll_sketch_estimate("sketch"), F.greatest(F.lit(1.0), SKETCH_ERROR * F.col("wanted"))
+    over = spread.select("line", "wanted", "first_id", (estimate - F.col("wanted")).alias("over"), margin.alias("margin"))
+    likely = over.where("over >= -margin").checkpoint()
+    near = broadcast_checked(likely.where("over <= margin").select("line", "wanted", "first_id"), BROADCAST_LINES)
+    # Lines near the threshold have few sites, however many documents they stand in.
+    pairs = once.select("line", "site").join(near, "line").distinct()
+    counted = pairs.groupBy("line", "wanted", "first_id").count().where("count >= wanted")
+    return likely.where("over > margin").select("line", "first_id").unionByName(counted.select("line", "first_id"))
 
 
 def without_boilerplate(documents: DataFrame, site: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """The documents without their widespread lines; every document and column stays.
 
-    A document that consists mostly of widespread lines is a copy, or nothing but
-    boilerplate. Taking its lines out would leave a torn rest, so it stays whole
-    and is left to document deduplication. If only the short lines take it that far,
-    they stay and the others go. Null and empty texts stay as they are.
+    The document with the smallest ``doc_id`` that has such a line keeps it, so the words
+    of no line are lost, even where slightly changed copies of one text stand on many
+    sites. Null and empty texts stay as they are, and a text of nothing but widespread lines
+    becomes empty. Rows that repeat a ``doc_id`` are treated alike; those without one keep a
+    line only if no document with an id has it.
     """
     lines = document_lines(documents, site).checkpoint()
     # Checked before it is broadcast; a line that stands in very many documents then stays where it is.
-    spread = widespread_lines(lines.where("not short"), min_sites).unionByName(
-        widespread_lines(lines.where("short"), SHORT_FACTOR * min_sites)
-    )
-    widespread = broadcast_checked(spread.checkpoint(), BROADCAST_LINES)
-    found = lines.join(widespread, "line")
-    by_document = found.groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_set("line").alias("_lines"), F.collect_set(F.when(~F.col("short"), F.col("line"))).alias("_long")
-    )
-    joined = documents.select(F.struct("*").alias("_document"), F.col("doc_id").alias("_id")).join(
-        by_document, "_id", "left"
+    widespread = broadcast_checked(widespread_lines(lines, min_sites).checkpoint(), BROADCAST_LINES)
+    surplus = lines.join(widespread, "line").where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+    by_document = surplus.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line").alias("_lines"))
+    joined = documents.select(F.struct("*").alias("_document")).join(
+        by_document, F.col("_document.doc_id").eqNullSafe(F.col("_id")), "left"
     )
     text = F.col("_document.text")
-
-    def rest(lines: str) -> Column:
-        left = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(lines, _line_key(x)))
-        return F.when(F.col(lines).isNotNull(), F.array_join(left, "\n"))
-
-    cleaned = joined.withColumns({"_rest": rest("_lines"), "_long_rest": rest("_long")})
-    keeps = lambda name: F.length(name) * 2 >= F.length(text)
-    cleaned_text = F.when(keeps("_rest"), F.col("_rest")).when(keeps("_long_rest"), F.col("_long_rest")).otherwise(text)
-    names = documents.columns
-    return cleaned.select(
-        *[
-            (cleaned_text if n == "text" else F.col("_document")[n]).alias(n)
-            for n in names
-        ]
-    )
+    left = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains("_lines", _line_key(x)))
+    cleaned = F.when(F.col("_lines").isNotNull(), F.array_join(left, "\n")).otherwise(text)
+    return joined.select(*[(cleaned if n == "text" else F.col("_document")[n]).alias(n) for n in documents.columns])
 
 
 def cleaned_documents(documents: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Quality rules, source mix, line spread and licence scan against plain Python. All texts are made up."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -134,7 +135,7 @@ def test_only_widespread_lines_go(spark):
     rows += [(60 + i, "this line is on few sites only", "en", f"site{i % 7}", "x") for i in range(30)]
     found = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, DOCUMENTS)).collect()}
     assert found[3] == "own line number 3 stays here\nmore of text 3 here too"
-    assert found[50] == banner and found[51] is None and found[52] == ""
+    assert found[50] == "" and found[51] is None and found[52] == ""
     assert found[60] == "this line is on few sites only" and len(found) == len(rows)
 
 
@@ -142,12 +143,52 @@ def test_short_lines_need_more_sites(spark):
     own = "own line number {} stays here for good"
     rows = [(i, f"{own.format(i)}\nAll rights reserved.", "en", f"site{i}", "x") for i in range(16)]
     rows += [(20 + i, f"{own.format(20 + i)}\nRead more", "en", f"site{i}", "x") for i in range(15)]
-    # Without both widespread lines less than half of these texts is left.
+    # Widespread lines make up more than half of these texts.
     banner = "please accept all our cookies"
     rows += [(40 + i, f"{own.format(i)[:32]}\n{banner}\nAll rights reserved.", "en", f"site{i}", "x") for i in range(8)]
     found = {r.doc_id: r.text for r in without_boilerplate(spark.createDataFrame(rows, DOCUMENTS)).collect()}
     assert found[3] == own.format(3) and found[23] == f"{own.format(23)}\nRead more"
-    assert found[43] == f"{own.format(3)[:32]}\nAll rights reserved."
+    assert found[43] == own.format(3)[:32]
+    # The first document with a line keeps it.
+    assert found[0] == f"{own.format(0)}\nAll rights reserved." and banner in found[40]
+
+
+def without_boilerplate_by_definition(rows):
+    sites, first = {}, {}
+    for text in {r[1] for r in rows if r[1]}:
+        owner = min((r[3] is not None, r[3]) for r in rows if r[1] == text)
+        for line in {x.strip() for x in text.split("\n")} - {""}:
+            sites.setdefault(line, {}).setdefault(text, owner)
+    for doc_id, text, *_ in rows:
+        for line in (x.strip() for x in (text or "").split("\n")):
+            known = first.get(line)
+            first[line] = doc_id if known is None else known if doc_id is None else min(known, doc_id)
+    return {
+        line: first[line] for line, owners in sites.items() if len(set(owners.values())) >= (8 if len(line.split()) >= 5 else 16)
+    }
+
+
+def test_line_removal_by_definition(spark):
+    rng = random.Random(8)
+    # Which site of a copied text counts is not promised, so each copied text stays on one site here.
+    shared = [f"line {i} that sites share" if i % 2 else f"menu {i}" for i in range(40)]
+    texts = ["\n".join([*rng.sample(shared, rng.randint(0, 6)), f"own text of document {i}", " "]) for i in range(400)]
+    rows = [(i if i % 90 else None, t, "en", f"site{rng.randint(0, rng.choice([5, 30]))}", "x") for i, t in enumerate(texts)]
+    rows += rows[:9] + [(500, "\n".join(shared), "en", None, "x"), (501, "long line " * 20_000 + "\n" + shared[1], "en", "site1", "x")]
+    widespread = without_boilerplate_by_definition(rows)
+    assert 5 < len(widespread) < 40
+    removed = lambda i, line: line in widespread and widespread[line] != i
+    expected = [(i, "\n".join(x for x in t.split("\n") if not removed(i, x.strip()))) for i, t, *_ in rows]
+    key = lambda r: (r[0] is not None, r[0], r[1])
+    found = without_boilerplate(spark.createDataFrame(rows, DOCUMENTS)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, found), key=key) == sorted(expected, key=key)
+    assert without_boilerplate(documents(spark, [])).count() == 0
+
+
+def test_copies_are_no_boilerplate(spark):
+    text = "first line of a text that many copied\nand the second line of it"
+    rows = [(i, text, "en", f"site{i}", "x") for i in range(30)]
+    assert {r.text for r in without_boilerplate(spark.createDataFrame(rows, DOCUMENTS)).collect()} == {text}
 
 
 def test_license_places(spark):
