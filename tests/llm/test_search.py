@@ -79,6 +79,28 @@ def test_vector_links(spark):
     assert linked_vectors(empty).count() == 0
 
 
+def test_vectors_of_two_lengths_and_repeated_rows(spark):
+    rng = np.random.default_rng(5)
+    rows = []
+    for size in (3, 8):
+        v = rng.standard_normal((120, size))
+        v[20:60] = v[3] + 0.05 * rng.standard_normal((40, size))
+        v[60:70] = v[4] * rng.uniform(1, 5, (10, 1))
+        rows += [(1000 * size + i, x.tolist(), 1) for i, x in enumerate(v)]
+    rows += [(1, None, 1), (1, None, 1), (2, [1.0, float("inf")], 1), (None, [1.0, 2.0], 1), (3, [1.0, 2.0], 1)]
+    units = {i: np.array(x) / np.linalg.norm(x) for i, x, _ in rows if i is not None and i > 3}
+    near = {i: {j for j, b in units.items() if i != j and len(a) == len(b) and a @ b >= 0.95} for i, a in units.items()}
+    repeated = rows + rows[:30] + [rows[5]] * 40
+    frame = spark.createDataFrame(repeated, "vec_id long, embedding array<double>, n long")
+    found = linked_vectors(frame).collect()
+    assert sorted(str(r.vec_id) for r in found) == sorted(str(r[0]) for r in repeated)
+    assert len(set(found)) == len(rows) - 1
+    links = {r.vec_id: r.n_links for r in found}
+    assert all(links[i] <= len(near[i]) for i in near)
+    assert sum(links[i] for i in near) >= 0.98 * sum(map(len, near.values()))
+    assert links[1] == links[2] == links[3] == links[None] == 0
+
+
 def test_tables_grow_slowly():
     assert plan_tables(10**9)[0] < 20 * plan_tables(100)[0]
 
