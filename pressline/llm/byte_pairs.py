@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import pairwise
 
@@ -22,9 +22,11 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pressline.llm.arrow import small_batches
+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: What the vocabulary's authors split texts by: contractions, words, numbers, signs, white space.
 WORD = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -157,15 +159,26 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(read_ranks(path))
 
 
+def encode_texts(texts: pa.Array, ranks: str) -> pa.Array:
+    """The ids of every text; a null text counts as empty."""
+    ids = [byte_pairs(ranks).encode(t.as_py() or "") for t in texts]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+
+
+def decode_ids(rows: pa.Array, ranks: str) -> pa.Array:
+    """The bytes that every row of ids stands for; null ids give null."""
+    decode = byte_pairs(ranks).decode
+    return pa.array([decode(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows], pa.binary())
+
+
 def token_ids(text: Column, ranks: str | None = None) -> Column:
     """Token ids of a text column as ``array<int>``; a null text counts as empty."""
     path = ranks or default_ranks()
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [byte_pairs(path).encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
+        return encode_texts(texts, path)
 
     # Spark repeats a deterministic function for each further function that reads its result.
     return encode.asNondeterministic()(text)
@@ -177,7 +190,21 @@ def decoded(ids: Column, ranks: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        decode_row = byte_pairs(path).decode
-        return pa.array([decode_row(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows], pa.binary())
+        return decode_ids(rows, path)
 
     return decode(ids)
+
+
+def round_trips(documents: DataFrame, ranks: str | None = None) -> DataFrame:
+    """``(doc_id, ids, decoded)``: the ids of every whole text, and the bytes that these ids decode to.
+
+    Both steps run in one worker, a few texts at a time, which takes half the memory of two columns.
+    """
+    path = ranks or default_ranks()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            ids = encode_texts(batch["text"], path)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, decode_ids(ids, path)], names=["doc_id", "ids", "decoded"])
+
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")

@@ -87,10 +87,9 @@ def store_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's byte-pair token ids and of the bytes they decode to."""
-    tokens = _table(spark, tables_dir, "documents").select("doc_id", byte_pairs.token_ids(F.col("text")).alias("ids"))
-    return tokens.select(
+    return byte_pairs.round_trips(_table(spark, tables_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoded(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -258,11 +258,13 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     ``class_id`` is the smallest ``doc_id`` of the class, and ``kept`` marks that
     document. Null and blank texts are copies of each other. Rows that repeat a
-    ``doc_id`` count as one document. An empty table gives an empty result.
+    ``doc_id`` count as one document. Rows without one can't be told apart, so they are
+    compared with nothing and kept, without a class. An empty table gives an empty result.
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select("doc_id", "text")
-    signed = texts.mapInArrow(_sign, "doc_id long, digest binary, sketch binary, bands array<long>").checkpoint()
+    everything = texts.mapInArrow(_sign, "doc_id long, digest binary, sketch binary, bands array<long>").checkpoint()
+    signed = everything.where("doc_id IS NOT NULL")
     first = F.min(F.struct("doc_id", "bands")).alias("first")
     unique = signed.groupBy("digest").agg(first).select("digest", "first.*").checkpoint()
 
@@ -302,9 +304,11 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
         classes.withColumnRenamed("id", "first_id"), "first_id", "left"
     )
     named = firsts.select("digest", F.coalesce("component", "first_id").alias("class_id"))
-    return signed.select("doc_id", "digest").join(named, "digest").select(
+    placed = signed.select("doc_id", "digest").join(named, "digest").select(
         "doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept")
     )
+    unnamed = everything.where("doc_id IS NULL")
+    return placed.unionByName(unnamed.select("doc_id", F.lit(None).cast("long").alias("class_id"), F.lit(True).alias("kept")))
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:

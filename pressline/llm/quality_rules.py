@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pressline.llm.text import SPACES, words
+from pressline.operators.joins import broadcast_checked
 
 LANGUAGES = ("en", "fr", "de", "es")
 CUTOFFS = tuple(c / 20 for c in range(20, 0, -1))
@@ -44,6 +45,8 @@ PATH = (
 )
 MIN_WORDS = 50
 
+#: Up to so many labelled documents are found by a broadcast.
+BROADCAST_IDS = 1_000_000
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -194,14 +197,13 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns, whatever they are called.
 
-    The counts are taken again beside each text instead of joining the verdicts
-    back, so no text is shuffled.
+    The cutoffs need the counts of labelled documents only. The verdicts stay beside
+    their texts instead of being joined back, so no text is shuffled.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    labelled = measure(documents, F.col("doc_id"), stratum_of(F.col("lang"))).withColumnsRenamed(
-        {"_carried0": "doc_id", "_carried1": "stratum"}
-    )
-    cutoffs = fit_cutoffs(labelled.join(good, "doc_id", "left_semi").withColumn("good", F.lit(True)))
+    labelled = documents.join(broadcast_checked(good, BROADCAST_IDS), "doc_id", "left_semi")
+    sample = measure(labelled, stratum_of(F.col("lang"))).withColumnRenamed("_carried0", "stratum")
+    cutoffs = fit_cutoffs(sample.withColumn("good", F.lit(True)))
     measured = measure(documents, F.struct("*"), stratum_of(F.col("lang"))).withColumnsRenamed(
         {"_carried0": "document", "_carried1": "stratum"}
     )

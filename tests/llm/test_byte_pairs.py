@@ -6,7 +6,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from pressline.llm.byte_pairs import WORD, BytePairs, decoded, default_ranks, read_ranks, token_ids
+from pressline.llm.byte_pairs import WORD, BytePairs, decoded, default_ranks, read_ranks, round_trips, token_ids
 
 PIECES = [" ", "  ", "\n", "\t", "a", "é", "7", "!", "'s", "　", "\x1c", "\x00", "<|endoftext|>", "😀", "word", "\x85", "_", "ing"]
 
@@ -55,3 +55,13 @@ def test_columns(spark, reference):
     )
     assert docs.limit(0).select(decoded(token_ids(F.col("text")))).collect() == []
     assert spark.range(1).select(decoded(F.lit(None).cast("array<int>")).alias("x")).first().x is None
+
+
+def test_round_trips(spark, reference):
+    texts = [None, "", "same", "same", "ünï\n" * 900]
+    docs = spark.createDataFrame([(i if i else None, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, decoded string")
+    found = round_trips(docs).collect()
+    assert sorted((str(r.doc_id), r.ids, bytes(r.decoded)) for r in found) == sorted(
+        (str(i or None), reference.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)
+    )
+    assert round_trips(docs.limit(0)).collect() == []

@@ -59,6 +59,9 @@ def test_near_duplicate_classes(spark):
     left = one_of_each(docs.unionByName(docs.where("doc_id = 3")))
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(found.values())) and left.columns == docs.columns
     assert near_duplicate_classes(docs.limit(0)).count() == 0
+    unnamed = docs.where("doc_id in (3, 4, 7)").selectExpr("cast(null as long) doc_id", "text", "kept")
+    both = near_duplicate_classes(docs.unionByName(unnamed)).collect()
+    assert {r.doc_id: r.class_id for r in both} == found | {None: None} and sum(r.kept for r in both if r.doc_id is None) == 3
 
 
 def test_vector_links(spark):
