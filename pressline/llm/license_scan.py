@@ -24,7 +24,8 @@ BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights r
 #: Every signature holds one of these words.
 KEYWORDS = (
     *("license", "licence", "licensed", "released", "distributed", "spdx", "cc", "reserved", "copyright"),
-    *("reproduced", "copied", "copying", "general"),
+    *("reproduced", "copied", "copying", "general", "granted", "redistribution", "endorse", "advertising", "permitted"),
+    *("unencumbered", "warranty"),
     *("cc0", "creative", "unlicense", "bsd", "gpl", "agpl", "lgpl", "gfdl", "mpl", "epl", "eupl", "cddl", "cecill", "odbl"),
 )
 #: Words from the start of a detection that a signature may look at.
@@ -51,6 +52,26 @@ NOTICES = (
     ("no-redistribution", "no", r"no part of this (\w+ )?(may|shall) be (reproduced|copied|distributed)"),
     ("see-license", "see", r"see( the)? (accompanying )?(license|licence|copying)( file)?"),
 )
+#: Sentences of common licences, which often stand in a text without the licence's name.
+WORDINGS = (
+    ("mit", "granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("boost", "granted free of charge to any person or organization obtaining a copy of the software"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4-clause", "advertising materials mentioning features or use of this software must display"),
+    ("isc", "permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications"),
+    ("apache", "required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis"),
+    ("gpl", "free software you can redistribute it and or modify it under the terms of the gnu general public license"),
+    ("lgpl", "free software you can redistribute it and or modify it under the terms of the gnu lesser general public license"),
+    ("agpl", "free software you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("unlicense", "unencumbered software released into the public domain"),
+    ("fsf-all-permissive", "permitted in any medium without royalty provided the copyright notice and this notice are preserved"),
+    ("verbatim-copies", "permitted to copy and distribute verbatim copies of this license document"),
+    ("no-warranty", "provided as is without (warranty of any kind|any express or implied warranty)"),
+)
+#: A version as it reads in words: "2.0" becomes "2 0".
+VERSION = r"[0-9]+[a-c]?( [0-9]+[a-c]?)*"
 BASE_RANK, NOTICE_RANK = 9, 2
 
 
@@ -58,11 +79,12 @@ def signatures() -> list[tuple[str, str, str, int, float]]:
     """``(first word, pattern, label, rank, score)`` of every rule."""
     rules = [(p.split()[0], p, label, BASE_RANK, 0.5) for p, label in BASE_PHRASES.items()]
     rules += [(word, pattern, label, NOTICE_RANK, 0.6) for label, word, pattern in NOTICES]
+    rules += [(pattern.split()[0], pattern, label, NOTICE_RANK, 0.9) for label, pattern in WORDINGS]
     names = resources.files(__package__).joinpath("license_signatures.txt").read_text(encoding="utf-8")
     for line in names.splitlines():
         if line.startswith("#"):
             continue
-        label, name = line.split(" ", 1)
+        label, name = line.replace("{version}", VERSION).split(" ", 1)
         for rank, score, starts, form in FORMS:
             pattern = form.replace("{name}", name)
             rules += [(word, pattern, label, rank, score) for word in starts or (re.match(r"\w+", name)[0],)]
@@ -107,6 +129,12 @@ def license_findings(documents: DataFrame) -> DataFrame:
     found = tried.select("row", "start", "label", "rank", "score", match.alias("match"))
     named = (F.col("rank") != NAME_RANK) | F.col("match").rlike(NAMED)
     found = found.where(F.col("match").isNotNull() & named)
+    # "3" and "3.0" are the same version.
+    version = F.replace(F.regexp_extract("match", rf"(?: |^| v)({VERSION})(?: licen[sc]e| universal)*$", 1), F.lit(" "), F.lit("."))
+    version = F.when(version.rlike("^[0-9]+$"), F.concat(version, F.lit(".0"))).otherwise(version)
+    family = F.rtrim("label", F.lit("*"))
+    full = F.when(version == "", family).otherwise(F.concat_ws("-", family, version))
+    found = found.withColumn("label", F.when(F.endswith("label", F.lit("*")), full).otherwise(F.col("label")))
     found = found.withColumn("end", F.col("start") + F.size(F.split("match", " ")))
     earlier = (
         Window.partitionBy("row")

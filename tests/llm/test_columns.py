@@ -261,7 +261,7 @@ HEADERS = {
     "under the terms of the GNU General Public License as published by the Free Software Foundation; "
     "either version 2 of the License, or any later version": "gpl-2.0",
     "the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1": "lgpl-2.1",
-    "the GNU Affero General Public License as published by the Free Software Foundation": "agpl-3.0",
+    "the GNU Affero General Public License as published by the Free Software Foundation": "agpl",
     "GNU Free Documentation License, Version 1.3": "gfdl-1.3",
     "Apache License, Version 2.0": "apache-2.0",
     "Apache Software License, Version 1.1": "apache-1.1",
@@ -298,3 +298,31 @@ def test_standard_headers(spark):
     # The basic phrases are reported beside the names that hold them.
     wrong = {t: found[i] for i, (t, x) in enumerate(HEADERS.items()) if found[i] - {"gpl", "cc-by"} != {x}}
     assert wrong == {}
+
+
+@pytest.mark.parametrize(
+    "text, label",
+    [
+        ("GNU Free Documentation License 1.2", "gfdl-1.2"),
+        ("under the EUPL 1.1", "eupl-1.1"),
+        ("Open Government Licence v2.0", "ogl-2.0"),
+        ("released under the CDDL 1.1", "cddl-1.1"),
+        ("Zope Public License 2.0", "zpl-2.0"),
+        ("Apple Public Source License Version 1.1", "apsl-1.1"),
+        ("licensed under the Academic Free License version 3", "afl-3.0"),
+        ("Academic Free License", "afl"),
+        (
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+            " associated documentation files (the \"Software\"), to deal in the Software without restriction",
+            "mit",
+        ),
+        (
+            "Redistribution and use in source and binary forms, with or without modification, are permitted"
+            " provided that the following conditions are met",
+            "bsd",
+        ),
+        ("THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED", "no-warranty"),
+    ],
+)
+def test_versions_and_wordings(spark, text, label):
+    assert license_findings(documents(spark, [text])).first().labels == label
