@@ -322,7 +322,7 @@ def readiness_vs_efficiency(spark: SparkSession, root: str, **parameters) -> Dat
 
 def readiness_engagement_outlier(spark: SparkSession, root: str, **parameters) -> DataFrame:
     t = _t(spark, root)
-    return rdy.readiness_engagement_outlier(_readiness(t), _pilot(t), t.city_dim, **parameters)
+    return rdy.readiness_engagement_outlier(_readiness(t), t.pilot_city_reach, t.city_dim, **parameters)
 
 
 def readiness_out_of_range(spark: SparkSession, root: str, **parameters) -> DataFrame:
@@ -465,7 +465,7 @@ def stream_quarterly_revenue_totals(spark: SparkSession, root: str) -> DataFrame
         spark, _table_source(root, "ad_bookings"), t.currency_rates, f"{work}/totals", f"{work}/checkpoint"
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{work}/totals")
+    return VersionedTable(spark, f"{work}/totals").read()
 
 
 def stream_monthly_city_circulation_on_time(spark: SparkSession, root: str) -> DataFrame:

@@ -132,63 +132,37 @@ def readiness_out_of_range(raw_readiness: DataFrame) -> DataFrame:
 
 
 def readiness_engagement_outlier(
-    readiness: DataFrame,
-    loaded_pilot: DataFrame,
-    cities: DataFrame,
-    top_share: float = 0.1,
-    low_ratio: float = 0.5,
+    readiness: DataFrame, reach: DataFrame, cities: DataFrame, top_share: float = 0.1, low_ratio: float = 0.5
 ) -> DataFrame:
-    """High-readiness cities beside each year's weakest digital pilot platform.
-
-    The pilot reports per platform, not per city, so a city's digital
-    engagement is that of the pilot network in the same calendar year. For
-    every year with both a survey and pilot months, a known city counts as
-    high-readiness when its composite score is within the top ``top_share``
-    of that year's scored cities (the first-ranked city always is). Each such
-    city is paired with the platform that reached the fewest users that year.
-    Only outliers are returned: years in which that platform reached less than
-    ``low_ratio`` times the mean users per platform, so strong readiness met weak uptake.
+    """Cities whose digital readiness is high while the digital pilot reached few of their people.
+
+    For every year with both a survey and pilot months, a known city counts as highly
+    ready when its composite score is within the top ``top_share`` of that year's scored cities (the
+    first-ranked city always is). It is an outlier when the pilot reached fewer than
+    ``low_ratio`` times the year's mean users per scored city there. Cities that the pilot never
+    reached have 0 users.
     """
-    scored = readiness_scores(readiness.where(F.col("year").isNotNull()), ["city_id", "year"])
-    named = join_dimension(scored, cities.select("city_id", "city"), "city_id").where(
-        F.col("score_key").isNotNull()
+    users = reach.where(F.col("month_date").isNotNull()).groupBy("city_id", F.year("month_date").alias("year")).agg(
+        F.sum("users_reached").alias("users_reached")
     )
-    per_year = Window.partitionBy("year")
-    ranked = named.select(
+    scored = readiness_scores(readiness.where(F.col("year").isNotNull()), ["city_id", "year"])
+    named = join_dimension(scored, cities.select("city_id", "city"), "city_id").where(F.col("score_key").isNotNull())
+    in_pilot = named.join(users.select("year").distinct(), "year", "left_semi")
+    both = in_pilot.join(users, ["city_id", "year"], "left").fillna(0, ["users_reached"])
+    ranked = rank_by_ranges(both, ["year"], "score_key", F.floor("score"), "readiness_rank")
+    years = both.groupBy("year").agg(F.count(F.lit(1)).alias("cities_ranked"), F.sum("users_reached").alias("_users"))
+    rows = ranked.join(years, "year").withColumn("mean_users", round_ratio("_users", "cities_ranked", 2, 20))
+    high = (F.col("readiness_rank") == 1) | (F.col("readiness_rank") <= F.col("cities_ranked") * F.lit(top_share))
+    return rows.where(high & (F.col("users_reached") < F.col("mean_users") * F.lit(low_ratio))).select(
         F.col("year").cast("int").alias("year"),
         "city_id",
         "city",
         F.col("score").cast("decimal(8,3)").alias("readiness_score"),
-        rank_within(["year"], "score_key").alias("readiness_rank"),
-        F.count(F.lit(1)).over(per_year).alias("cities_ranked"),
-    )
-    high = ranked.where(
-        (F.col("readiness_rank") == 1) | (F.col("readiness_rank") <= F.col("cities_ranked") * F.lit(top_share))
-    )
-
-    platforms = (
-        loaded_pilot.where(F.col("month_date").isNotNull())
-        .groupBy(F.year("month_date").alias("year"), "platform")
-        .agg(F.sum("users_reached").alias("users_reached"), F.sum("downloads_or_accesses").alias("downloads"))
-    )
-    yearly = platforms.groupBy("year").agg(
-        F.min_by(F.struct("platform", "users_reached", "downloads"), F.struct("users_reached", "platform")).alias(
-            "low"
-        ),
-        F.count(F.lit(1)).alias("platform_count"),
-        F.sum("users_reached").alias("_users"),
-    )
-    network = yearly.select(
-        "year",
-        F.col("low.platform").alias("lowest_platform"),
-        F.col("low.users_reached").alias("lowest_platform_users"),
-        round_ratio("low.downloads", "low.users_reached", 4, 9).alias("lowest_platform_conversion"),
-        "platform_count",
-        round_ratio("_users", "platform_count", 2, 20).alias("mean_platform_users"),
+        "readiness_rank",
+        "cities_ranked",
+        "users_reached",
+        "mean_users",
     )
-    paired = high.join(network, "year", "inner")
-    low = F.col("lowest_platform_users") < F.col("mean_platform_users") * F.lit(low_ratio)
-    return paired.where(low).withColumn("is_outlier", F.lit(True)).orderBy("year", "readiness_rank", "city_id")
 
 
 def readiness_quarter_coverage(readiness: DataFrame, cities: DataFrame) -> DataFrame:

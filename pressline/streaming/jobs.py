@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pressline.functions.timeutil import MICROS_PER_DAY, date_micros, epoch_micros, month_close
 from pressline.plans.prepare import prepare_ad_revenue
 from pressline.sources.tables import SCHEMAS
+from pressline.sources.versioned import VersionedTable
 from pressline.streaming.store import CurrentSalesTable
 from pressline.operators.joins import broadcast_checked
 
@@ -149,9 +150,11 @@ def quarterly_revenue_stream(
     A streaming aggregation without a watermark: no line is dropped for
     arriving late, and the state store (in the checkpoint) carries the
     running totals across restarts. The group count is bounded by years ×
-    quarters × categories, so the complete result is rewritten after every
-    batch.
+    quarters × categories, so every batch writes the complete result. It takes the
+    place of the last one in the ``VersionedTable`` at ``totals_path`` only once it is
+    whole, so readers always find a result.
     """
+    table = VersionedTable(spark, totals_path)
     stream = read_stream(spark, source, "ad_bookings", max_files_per_trigger)
     prepared = prepare_ad_revenue(stream, rates)
     totals = prepared.groupBy("year", "quarter_num", "ad_category").agg(
@@ -160,7 +163,7 @@ def quarterly_revenue_stream(
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(totals_path)
+        table.replace(batch)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, checkpoint, available_now, processing_time)

@@ -1,88 +1,45 @@
-"""High-readiness cities paired with the weakest pilot platform, against a brute-force version."""
+"""Highly ready cities that the digital pilot hardly reached, against a brute-force version."""
 
-from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import pytest
 
-from pressline.plans.prepare import load_city_readiness, load_digital_pilot
+from pressline.plans.prepare import load_city_readiness
 from pressline.plans.readiness import METRICS, readiness_engagement_outlier
 from pressline.sources.tables import Tables
 from tests.conftest import data_dir
 
 
-def _brute_force(readiness_rows, pilot_rows, names, top_share, low_ratio):
-    sums = {}
-    for r in readiness_rows:
-        if r.year is None:
-            continue
-        acc = sums.setdefault((r.city_id, r.year), [[Decimal(0), 0] for _ in METRICS])
-        for i, m in enumerate(METRICS):
-            v = getattr(r, m)
-            if v is not None:
-                acc[i][0] += v
-                acc[i][1] += 1
-    scores = {}
-    for (city_id, year), acc in sums.items():
-        if city_id not in names or any(c == 0 for _, c in acc):
-            continue
-        scores.setdefault(year, {})[city_id] = sum(s / c for s, c in acc) / len(METRICS)
-    platforms = {}
-    for r in pilot_rows:
-        if r.month_date is None:
-            continue
-        p = platforms.setdefault((r.month_date.year, r.platform), [0, 0])
-        p[0] += r.users_reached
-        p[1] += r.downloads_or_accesses
-    expected = {}
-    for year, by_city in scores.items():
-        year_platforms = [(u, name, dl) for (y, name), (u, dl) in platforms.items() if y == year]
-        if not year_platforms:
-            continue
-        users, lowest, _ = min(year_platforms)
-        mean = Decimal(sum(u for u, _, _ in year_platforms)) / len(year_platforms)
-        n = len(by_city)
-        for city_id, score in by_city.items():
-            rank = 1 + sum(1 for s in by_city.values() if s > score)
-            if rank == 1 or rank <= n * top_share:
-                expected[(year, city_id)] = (
-                    names[city_id],
-                    score.quantize(Decimal("0.001"), ROUND_HALF_UP),
-                    rank,
-                    n,
-                    lowest,
-                    users,
-                    users < mean * Decimal(str(low_ratio)),
-                )
-    return expected
-
-
-@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def _brute_force(survey, reach, names, top_share, low_ratio):
+    values, users = {}, {}
+    for r in survey:
+        for m in METRICS:
+            if r.year is not None and r.city_id in names and r[m] is not None:
+                values.setdefault((r.year, r.city_id), {}).setdefault(m, []).append(Fraction(r[m]))
+    for r in reach:
+        users.setdefault(r.month_date.year, {}).setdefault(r.city_id, []).append(r.users_reached)
+    found = set()
+    for year, by_city in users.items():
+        scores = {
+            c: sum(sum(v) / len(v) for v in x.values()) for (y, c), x in values.items() if y == year and len(x) == len(METRICS)
+        }
+        reached = {c: sum(by_city.get(c, [])) for c in scores}
+        for city, score in scores.items():
+            rank = 1 + sum(s > score for s in scores.values())
+            high = rank == 1 or rank <= len(scores) * top_share
+            if high and reached[city] < low_ratio * sum(reached.values()) / len(scores):
+                found.add((year, city, rank, len(scores), reached[city]))
+    return found
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd", "sf0.1"])
 def test_matches_brute_force(spark, sample):
     t = Tables(spark, data_dir(sample))
-    readiness = load_city_readiness(t.city_readiness)
-    pilot = load_digital_pilot(t.digital_pilot)
-    names = {r.city_id: r.city for r in t.city_dim.collect()}
-    got = {
-        (r.year, r.city_id): (
-            r.city,
-            r.readiness_score,
-            r.readiness_rank,
-            r.cities_ranked,
-            r.lowest_platform,
-            r.lowest_platform_users,
-            r.is_outlier,
-        )
-        for r in readiness_engagement_outlier(readiness, pilot, t.city_dim, 0.1, 0.5).collect()
-    }
-    every = _brute_force(readiness.collect(), pilot.collect(), names, 0.1, 0.5)
-    # Only outliers are reported.
-    assert got == {k: v for k, v in every.items() if v[-1]}
-    assert got
-
-
-def test_every_year_keeps_its_first_ranked_city(spark):
-    t = Tables(spark, data_dir("sf0.01"))
-    out = readiness_engagement_outlier(
-        load_city_readiness(t.city_readiness), load_digital_pilot(t.digital_pilot), t.city_dim, top_share=0.0
-    ).collect()
-    assert out and all(r.readiness_rank == 1 for r in out)
+    survey = load_city_readiness(t.city_readiness)
+    names = {r.city_id for r in t.city_dim.collect()}
+    for top_share, low_ratio in ((0.1, 0.5), (0.5, 0.9)):
+        rows = readiness_engagement_outlier(survey, t.pilot_city_reach, t.city_dim, top_share, low_ratio).collect()
+        found = {(r.year, r.city_id, r.readiness_rank, r.cities_ranked, r.users_reached) for r in rows}
+        expected = _brute_force(survey.collect(), t.pilot_city_reach.collect(), names, top_share, low_ratio)
+        assert found == expected and len(rows) == len(found)
+    assert found  # cities of one year differ in engagement, so some stand out

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pressline.plans.prepare import current_edition_sales, prepare_ad_revenue
 from pressline.sources.tables import read_table
+from pressline.sources.versioned import VersionedTable
 from pressline.streaming.jobs import (
     booking_quarantine_stream,
     current_sales_stream,
@@ -71,7 +72,7 @@ def test_quarterly_totals_stream_counts_each_line_once(spark):
         f = [x for x in os.listdir(p) if x.endswith(".parquet")][0]
         os.link(os.path.join(p, f), os.path.join(source, f"batch_{i:03d}.parquet"))
     quarterly_revenue_stream(spark, source, rates, f"{work}/totals", f"{work}/ckpt", max_files_per_trigger=1).awaitTermination()
-    got = spark.read.parquet(f"{work}/totals")
+    got = VersionedTable(spark, f"{work}/totals").read()
     expected = prepare_ad_revenue(bookings, rates).groupBy("year", "quarter_num", "ad_category").agg(
         F.sum("ad_revenue_in_inr").cast("decimal(28,2)").alias("revenue_inr"), F.count(F.lit(1)).alias("line_count")
     )
