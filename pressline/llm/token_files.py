@@ -25,7 +25,7 @@ from pressline.operators.joins import broadcast_checked
 
 END_ID = 2
 #: A segment ends with the document that brings it to so many ids.
-SEGMENT_IDS = 1 << 21
+SEGMENT_IDS = 1 << 22
 MAGIC = b"TOKSEG01"
 _HEAD = struct.Struct("<8sQ")
 #: Stands for a null doc_id.
