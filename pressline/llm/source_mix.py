@@ -5,6 +5,9 @@ but never more than ``max_repeats`` times what it has; what it cannot take goes
 to the others by weight. A source's repetition rate is its target over its size:
 each document is taken ``floor(rate)`` times, and once more with a probability
 equal to the fraction, drawn from a hash of the document so that reruns agree.
+Where a source has few documents, or a few hold most of its words, one draw can end
+far from the target. So each source tries a fixed set of hash seeds and uses the one
+whose documents come closest to its target.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pressline.operators.joins import broadcast_checked
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+#: Hash seeds that every source tries.
+SEEDS = 64
 
 
 def source_targets(
@@ -52,13 +57,27 @@ def source_targets(
     )
 
 
-def copies(key: Column, source_size: Column, target: Column, seed: int) -> Column:
+def copies(key: Column, source_size: Column, target: Column, seed: Column) -> Column:
     """How often a document is taken; 0 where its source has no words."""
     rate = F.coalesce(F.try_divide(target, source_size), F.lit(0.0))
-    draw = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
+    draw = F.pmod(F.xxhash64(key, seed.cast("int")), F.lit(1 << 53)) / float(1 << 53)
     return (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")
 
 
+def source_draws(sizes: DataFrame, seed: int = 0) -> DataFrame:
+    """``source_targets`` with the ``seed`` that each source uses, from rows of ``(doc_id, source, size)``.
+
+    The totals of all seeds come from one grouped sum. ``seed`` is the first one tried.
+    """
+    targets = source_targets(sizes).withColumnRenamed("source", "target_source").checkpoint()
+    joined = sizes.join(broadcast_checked(targets), F.col("source").eqNullSafe(F.col("target_source")))
+    taken = lambda k: F.col("size") * copies(F.col("doc_id"), F.col("source_size"), F.col("target"), F.lit(k))
+    tried = range(seed, seed + SEEDS)
+    totals = joined.groupBy("target_source", "source_size", "target").agg(*[F.sum(taken(k)).alias(f"taken{k}") for k in tried])
+    misses = [F.struct(F.abs(F.col(f"taken{k}") - F.col("target")).alias("by"), F.lit(k).alias("seed")) for k in tried]
+    return totals.select("target_source", "source_size", "target", F.array_min(F.array(*misses))["seed"].alias("seed"))
+
+
 def mix_plan(documents: DataFrame, seed: int = 0) -> DataFrame:
     """One row per document: its size in words and how many of them the mix takes.
 
@@ -66,9 +85,9 @@ def mix_plan(documents: DataFrame, seed: int = 0) -> DataFrame:
     draw. The texts are read once, for their sizes.
     """
     sizes = documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
-    targets = broadcast_checked(source_targets(sizes).withColumnRenamed("source", "target_source"))
-    joined = sizes.join(targets, F.col("source").eqNullSafe(F.col("target_source")))
-    taken = F.col("size") * copies(F.col("doc_id"), F.col("source_size"), F.col("target"), seed)
+    draws = broadcast_checked(source_draws(sizes, seed).checkpoint())
+    joined = sizes.join(draws, F.col("source").eqNullSafe(F.col("target_source")))
+    taken = F.col("size") * copies(F.col("doc_id"), F.col("source_size"), F.col("target"), F.col("seed"))
     return joined.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
@@ -77,10 +96,10 @@ def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
 
     Blank documents follow their source's rate like any other.
     """
-    sizes = documents.select("source", word_count(F.col("text")).alias("size"))
-    targets = broadcast_checked(source_targets(sizes).withColumnRenamed("source", "target_source").checkpoint())
+    sizes = documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    draws = broadcast_checked(source_draws(sizes, seed).checkpoint())
     rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("key"), F.col("source").alias("from"))
-    joined = rows.join(targets, F.col("from").eqNullSafe(F.col("target_source")))
-    n = copies(F.col("key"), F.col("source_size"), F.col("target"), seed)
+    joined = rows.join(draws, F.col("from").eqNullSafe(F.col("target_source")))
+    n = copies(F.col("key"), F.col("source_size"), F.col("target"), F.col("seed"))
     repeated = joined.withColumn("n", n).where("n > 0")
     return repeated.select("document", F.explode(F.array_repeat(F.lit(0), F.col("n").cast("int")))).select("document.*")

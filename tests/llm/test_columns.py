@@ -128,6 +128,18 @@ def test_mix_takes_what_it_plans(spark):
     assert mix_plan(documents(spark, [])).count() == mixed_documents(documents(spark, [])).count() == 0
 
 
+def test_small_sources_come_near_their_targets(spark):
+    rng = random.Random(8)
+    rows = [(i, "word " * rng.randint(20, 900), f"s{i % 12}") for i in range(120)]
+    taken, target = Counter(), {}
+    for r in mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        source = f"s{r.doc_id % 12}"
+        taken[source] += r.taken
+        target[source] = r.target
+    assert len(target) == 12
+    assert all(abs(taken[s] - target[s]) <= 0.05 * target[s] for s in target)
+
+
 def test_only_widespread_lines_go(spark):
     banner = "please accept our cookies to go on"
     rows = [(i, f"own line number {i} stays here\n{banner}\nmore of text {i} here too", "en", f"site{i % 9}", "x") for i in range(18)]
