@@ -1,10 +1,13 @@
 """Page archives: WARC files packed with their index into ZIP files.
 
-Every task writes one ZIP file. It holds a WARC file with a record per page, stored
-without compression, and an index of the records' byte ranges. Pages with equal
+Every task writes one ZIP file. It holds WARC files with a record per page, stored
+without compression, and an index of the records' files and byte ranges. Pages with equal
 content are stored once: the page with the smallest id is the response, and the
-others are revisits that refer to it. A reader takes the index from the ZIP file and
-then fetches just the byte ranges of the records it wants.
+others are revisits that refer to it. A reader takes all indexes that the ZIP file's
+directory lists and then fetches just the byte ranges of the records it wants.
+
+Every row becomes a record. Rows that share an id are told apart by their content.
+A row without an id is always a response, and no revisit refers to it.
 
 The files go to a folder that all executors share, through whatever file system its
 address names. A file counts once its task has returned its name, so a task that is
@@ -19,7 +22,7 @@ import json
 import uuid
 import zipfile
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -28,11 +31,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressline.llm.arrow import small_batches
-from pressline.llm.zip_format import members, stored_range
+from pressline.llm.zip_format import STORED, members, stored_range
 from pressline.operators.joins import broadcast_checked
 
-WARC_NAME = "archive/data.warc"
-INDEX_NAME = "indexes/index.jsonl"
+WARC_FOLDER = "archive/"
+INDEX_FOLDER = "indexes/"
+#: A WARC file ends with the record that brings it to so many bytes.
+WARC_BYTES = 1 << 30
 #: Equal payloads of at least so many bytes are stored once.
 REVISIT_FROM = 0
 RECORDS_PER_RANGE = 256
@@ -44,14 +49,23 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _name(page_id: int | None) -> str:
+    return f"<urn:page:{'' if page_id is None else page_id}>"
+
+
+def _page_id(name: str) -> int | None:
+    found = name.removeprefix("<urn:page:").removesuffix(">")
+    return int(found) if found else None
+
+
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """One record. A revisit has the response's headers but not its content."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
     block = http.encode() + (payload if refers_to is None else b"")
     head = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
+        f"WARC-Record-ID: {_name(page_id)}",
         f"WARC-Date: {_DATE}",
         # Escaped, so that no address can end the line it stands on.
         f"WARC-Target-URI: {quote(url or '', safe=':/?#[]@!$&()*+,;=%~')}",
@@ -60,7 +74,7 @@ def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int |
         f"Content-Length: {len(block)}",
     ]
     if refers_to is not None:
-        head.insert(3, f"WARC-Refers-To: <urn:page:{refers_to}>")
+        head.insert(3, f"WARC-Refers-To: {_name(refers_to)}")
         head.insert(4, "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -78,13 +92,12 @@ def parse_record(record: bytes) -> dict:
     kind, digest = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha1:")
     if kind == "response" and (len(payload) != size or payload_digest(payload) != digest):
         raise ValueError(f"the content of {fields['WARC-Record-ID']} does not match its digest")
-    name = lambda field: int(field.removeprefix("<urn:page:").removesuffix(">"))
     return {
-        "page_id": name(fields["WARC-Record-ID"]),
+        "page_id": _page_id(fields["WARC-Record-ID"]),
         "payload_bytes": size,
         "payload_digest": digest,
         "record_type": kind,
-        "refers_to": name(fields["WARC-Refers-To"]) if kind == "revisit" else None,
+        "refers_to": _page_id(fields["WARC-Refers-To"]) if kind == "revisit" else None,
         "url": unquote(fields["WARC-Target-URI"]),
         "payload": payload if kind == "response" else None,
     }
@@ -97,14 +110,16 @@ def with_repeats(pages: DataFrame, revisit_from: int = REVISIT_FROM) -> DataFram
     broadcast if they are.
     """
     html = F.coalesce(F.col("html"), F.lit(""))
-    digests = pages.select("page_id", F.unhex(F.sha1(F.encode(html, "UTF-8"))).alias("d"), F.octet_length(html).alias("n"))
+    digest = F.unhex(F.sha1(F.encode(html, "UTF-8")))
+    digests = pages.select("page_id", digest.alias("d"), F.octet_length(html).alias("n"))
     digests = digests.where(F.col("n") >= revisit_from).select("page_id", "d").checkpoint()
     first = digests.groupBy("d").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    repeats = digests.join(first, "d").where("page_id != refers_to").select("page_id", "refers_to").distinct()
-    return pages.select("page_id", "url", "html").join(broadcast_checked(repeats, BROADCAST_IDS), "page_id", "left")
+    repeats = digests.join(first, "d").where("page_id != refers_to").select("page_id", "d", "refers_to").distinct()
+    rows = pages.select("page_id", "url", "html", digest.alias("d"))
+    return rows.join(broadcast_checked(repeats, BROADCAST_IDS), ["page_id", "d"], "left").drop("d")
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, warc_bytes: int = WARC_BYTES) -> DataFrame:
     """Write the pages as archives under ``folder``; return their ``path`` and number of ``records``.
 
     ``pages`` has ``page_id``, ``url``, ``html`` and ``refers_to``. A null text is empty.
@@ -119,18 +134,22 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         path = f"{root}/{uuid.uuid4().hex}.zip"
         index = []
         with store.open_output_stream(path) as out, zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as archive:
-            with archive.open(WARC_NAME, "w", force_zip64=True) as warc:
-                at = 0
-                for part in small_batches(chain([first], batches)):
-                    for row in part.to_pylist():
-                        payload = (row["html"] or "").encode()
-                        record = warc_record(row["page_id"], row["url"], payload, row["refers_to"])
+            rows = (row for part in small_batches(chain([first], batches)) for row in part.to_pylist())
+            row = next(rows, None)
+            for number in count():
+                if row is None:
+                    break
+                name, at = f"{WARC_FOLDER}{number:05}.warc", 0
+                with archive.open(name, "w", force_zip64=True) as warc:
+                    while row is not None and at < warc_bytes:
+                        record = warc_record(row["page_id"], row["url"], (row["html"] or "").encode(), row["refers_to"])
                         warc.write(record)
-                        index.append((row["page_id"], at, len(record)))
+                        index.append({"id": row["page_id"], "filename": name, "offset": at, "length": len(record)})
                         at += len(record)
-            with archive.open(INDEX_NAME, "w") as file:
-                for page_id, offset, length in index:
-                    file.write(json.dumps({"id": page_id, "offset": offset, "length": length}).encode() + b"\n")
+                        row = next(rows, None)
+            with archive.open(f"{INDEX_FOLDER}index.jsonl", "w") as file:
+                for entry in index:
+                    file.write(json.dumps(entry).encode() + b"\n")
         yield pa.RecordBatch.from_pydict({"path": [path], "records": [len(index)]})
 
     return pages.mapInArrow(write, "path string, records long")
@@ -152,14 +171,14 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 with store.open_input_file(row["path"]) as file:
-                    found = {m.name: m for m in members(file, file.size())}
-                    base, _ = stored_range(file, found[WARC_NAME])
-                    at, size = stored_range(file, found[INDEX_NAME])
-                    file.seek(at)
-                    index = [json.loads(x) for x in file.read(size).splitlines()[row["first"] : row["first"] + RECORDS_PER_RANGE]]
+                    found = {m.name: stored_range(file, m) for m in members(file, file.size()) if m.method == STORED}
+                    index = []
+                    for name in sorted(n for n in found if n.startswith(INDEX_FOLDER)):
+                        file.seek(found[name][0])
+                        index += file.read(found[name][1]).splitlines()
                     records = []
-                    for entry in index:
-                        file.seek(base + entry["offset"])
+                    for entry in map(json.loads, index[row["first"] : row["first"] + RECORDS_PER_RANGE]):
+                        file.seek(found[entry["filename"]][0] + entry["offset"])
                         records.append(parse_record(file.read(entry["length"])))
                 yield pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
 

@@ -12,7 +12,7 @@ import pytest
 
 from pressline.llm.darts import mix, signatures
 from pressline.llm.near_duplicates import near_duplicate_classes, one_of_each
-from pressline.llm.page_archives import archived_pages
+from pressline.llm.page_archives import archived_pages, payload_digest, read_archives, with_repeats, write_archives
 from pressline.llm.quality_model import FACTORS, features, quality_scores, train
 from pressline.llm.vector_links import linked_vectors, plan_tables
 from pressline.llm.zip_format import members, stored_range
@@ -149,6 +149,21 @@ def test_page_archives(spark):
         assert r.payload == (data if first[i] is None else None)
 
 
+def test_archived_pages_with_missing_and_repeated_ids(spark):
+    rows = [(None, "same"), (4, "same"), (3, "same"), (3, "other"), (3, "other"), (None, "alone"), (9, "other"), (None, None)]
+    rows += [(20 + i, f"page {i} " * 50) for i in range(30)]
+    pages = spark.createDataFrame([(i, None, t, "clash") for i, t in rows], "page_id long, url string, html string, d string")
+    folder = "file://" + tempfile.mkdtemp(prefix="pages-")
+    written = write_archives(with_repeats(pages.coalesce(1)), folder, warc_bytes=2_000).checkpoint()
+    found = [(r.page_id, r.payload_digest, r.refers_to) for r in read_archives(written, folder).collect()]
+    refers_to = {(4, "same"): 3, (9, "other"): 3}
+    wanted = [(i, payload_digest((t or "").encode()), refers_to.get((i, t))) for i, t in rows]
+    assert sorted(map(str, found)) == sorted(map(str, wanted))
+    path = written.first().path
+    assert len([n for n in zipfile.ZipFile(path).namelist() if n.endswith(".warc")]) > 3
+    assert archived_pages(pages.limit(0), folder).count() == 0
+
+
 def test_zip_directory_with_64_bit_fields():
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as archive:
