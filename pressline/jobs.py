@@ -325,6 +325,11 @@ def readiness_engagement_outlier(spark: SparkSession, root: str, **parameters) -
     return rdy.readiness_engagement_outlier(_readiness(t), t.pilot_city_reach, t.city_dim, **parameters)
 
 
+def city_readiness_trajectory(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    t = _t(spark, root)
+    return rdy.city_readiness_trajectory(_readiness(t), t.city_dim, **parameters)
+
+
 def readiness_out_of_range(spark: SparkSession, root: str, **parameters) -> DataFrame:
     return rdy.readiness_out_of_range(_t(spark, root).city_readiness, **parameters)
 
@@ -336,6 +341,11 @@ def _pilot(t: Tables) -> DataFrame:
     return prep.load_digital_pilot(t.digital_pilot)
 
 
+def city_pilot_engagement(spark: SparkSession, root: str, **parameters) -> DataFrame:
+    t = _t(spark, root)
+    return pil.city_pilot_engagement(t.pilot_city_reach, t.city_dim, **parameters)
+
+
 def platform_engagement(spark: SparkSession, root: str, **parameters) -> DataFrame:
     return pil.platform_engagement(_t(spark, root).digital_pilot, **parameters)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressline.functions.numeric import round_ratio
-from pressline.operators.windows import rank_overall, rank_within
+from pressline.operators.windows import rank_by_ranges, rank_overall, rank_within
 from pressline.operators.joins import broadcast_checked
 
 
@@ -91,3 +91,27 @@ def category_pilot_engagement(loaded_pilot: DataFrame, categories: DataFrame, ye
         "users_reached",
         round_ratio("_num", "_den", 2, 7, input_scale=2).alias("weighted_bounce_rate"),
     )
+
+
+def city_pilot_engagement(reach: DataFrame, cities: DataFrame, year: int = 2021) -> DataFrame:
+    """People that the digital pilot reached in every known city in one calendar year, lowest first.
+
+    Cities that it never reached count 0 users and share the first rank. ``top_platform`` reached
+    the most users in the city; of equal ones it is the first by name.
+    """
+    months = F.col("month_date").between(F.lit(f"{year}-01-01").cast("date"), F.lit(f"{year}-12-31").cast("date"))
+    per_platform = reach.where(months).groupBy("city_id", "platform").agg(
+        F.sum("users_reached").alias("users"), F.sum("downloads_or_accesses").alias("downloads")
+    )
+    used = F.col("users") > 0
+    per_city = per_platform.groupBy("city_id").agg(
+        F.sum("users").alias("users_reached"),
+        F.sum("downloads").alias("downloads_or_accesses"),
+        F.count_if(used).alias("platforms"),
+        F.min(F.when(used, F.struct(-F.col("users"), "platform")))["platform"].alias("top_platform"),
+    )
+    counts = ["users_reached", "downloads_or_accesses", "platforms"]
+    known = cities.select("city_id", "city").join(per_city, "city_id", "left").fillna(0, counts)
+    fewest = known.withColumn("fewest", -F.col("users_reached"))
+    ranked = rank_by_ranges(fewest, [], "fewest", F.floor(F.col("fewest") / 1000), "engagement_rank")
+    return ranked.select("city_id", "city", *counts, "top_platform", "engagement_rank")

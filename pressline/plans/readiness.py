@@ -131,6 +131,29 @@ def readiness_out_of_range(raw_readiness: DataFrame) -> DataFrame:
     return bad.groupBy("city_id", "quarter", "metric", "value").agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def city_readiness_trajectory(readiness: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024) -> DataFrame:
+    """Known cities ranked by how fast they are going digital: the fitted change of their score per quarter.
+
+    A straight line is fitted to each city's composite scores by least squares over the calendar, so
+    missing quarters leave gaps. Quarters without all three rates are left out, and so are
+    cities with fewer than 3 scored quarters. The sums are exact, so cities with equal slopes share a rank.
+    """
+    surveyed = readiness.where(F.col("year").between(first, last))
+    scores = readiness_scores(surveyed, ["city_id", "year", "quarter_num"]).where(F.col("score_key").isNotNull())
+    whole = lambda column: F.sum(column.cast("decimal(20,0)")).cast("decimal(19,0)")
+    t, y = (F.col("year") - first) * 4 + F.col("quarter_num"), F.col("score_key")
+    sums = scores.groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("n"), whole(t).alias("t"), whole(t * t).alias("tt"), whole(y).alias("y"), whole(t * y).alias("ty")
+    )
+    rise = F.col("n") * F.col("ty") - F.col("t") * F.col("y")
+    run = F.col("n") * F.col("tt") - F.col("t") * F.col("t")
+    fitted = sums.where("n >= 3").withColumn("slope", rise.cast("double") / run.cast("double") / F.lit(1e12))
+    keyed = fitted.withColumn("slope_key", F.round("slope", 9))
+    named = join_dimension(keyed, cities.select("city_id", "city"), "city_id")
+    ranked = rank_by_ranges(named, [], "slope_key", F.floor(F.col("slope_key") * 100), "slope_rank")
+    return ranked.select("city_id", "city", F.col("n").cast("int").alias("quarters_used"), "slope", "slope_rank")
+
+
 def readiness_engagement_outlier(
     readiness: DataFrame, reach: DataFrame, cities: DataFrame, top_share: float = 0.1, low_ratio: float = 0.5
 ) -> DataFrame:
