@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from pressline.llm.arrow import small_batches
 from pressline.llm.tokens import default_tokenizer, encoder
 
 SEQUENCE_TOKENS = 2048
@@ -98,8 +97,8 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFr
         end = np.array([END_ID], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         doc_ids, ids, tokens = [], [], 0
-        for part in small_batches(batches):
-            for doc_id, found in zip(part["doc_id"].to_pylist(), encoder(path).encode(part["text"].to_pylist())):
+        for batch in batches:
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), encoder(path).encode(batch["text"])):
                 doc_ids.append(doc_id)
                 ids.append(found + end)
                 tokens += len(found) // 4 + 1

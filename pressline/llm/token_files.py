@@ -18,7 +18,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pressline.llm.arrow import small_batches
 from pressline.llm.token_coder import compress, decompress
 from pressline.llm.tokens import default_tokenizer, encoder
 from pressline.operators.joins import broadcast_checked
@@ -71,8 +70,8 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str | None = None
             return pa.RecordBatch.from_pydict(columns)
 
         doc_ids, ids, size = [], [], 0
-        for part in small_batches(batches):
-            for doc_id, found in zip(part["doc_id"].to_pylist(), encoder(path).encode(part["text"].to_pylist())):
+        for batch in batches:
+            for doc_id, found in zip(batch["doc_id"].to_pylist(), encoder(path).encode(batch["text"])):
                 doc_ids.append(doc_id)
                 ids.append(found + end)
                 size += len(found) // 4 + 1

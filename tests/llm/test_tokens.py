@@ -1,5 +1,6 @@
 """Tokenization, the range coder, token files and packing: exact round trips. All texts are made up."""
 
+import itertools
 import random
 import tempfile
 import zlib
@@ -33,6 +34,22 @@ def test_tokenization_is_exact():
         assert np.frombuffer(ids, dtype="<u4").tolist() == expected(text), repr(text)
 
 
+def test_texts_are_cut_only_where_the_tokenizer_cuts():
+    signs = [*" \t\n\r\x0b\x1c\xa0\u2003\u3000'.(×÷²0٣“—", "'re", "'s", *"aBéÉжΩ中あªǀ\u0301\u0483\u200b", "  ", "\r\n"]
+    rng, expected = random.Random(5), reference()
+    texts = ["".join(rng.choices(signs, k=rng.randint(1, 9))) for _ in range(20000)]
+    for text, ids in zip(texts, Encoder(default_tokenizer()).encode(texts)):
+        assert np.frombuffer(ids, dtype="<u4").tolist() == expected(text), repr(text)
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    words = ["".join(w) for w in itertools.product("bcdfg", "aeiou", "lmnr")]
+    texts = [" ".join(["", *(word + end for word in words)]) for end in (",", ".", ";", "!", ")", "***", ".\nThen")]
+    encoder, expected = Encoder(default_tokenizer()), reference()
+    assert [np.frombuffer(x, dtype="<u4").tolist() for x in encoder.encode(texts)] == list(map(expected, texts))
+    assert len(encoder._pieces) < len(words) + 12
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 4096, 4097, 9000])
 @pytest.mark.parametrize("top", [1, 3, 700, 2**32])
 def test_coder_round_trip(n, top):
