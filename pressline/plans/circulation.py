@@ -45,11 +45,18 @@ def city_net_by_period(current: DataFrame, cities: DataFrame, period: str | Colu
     return join_dimension(summed, cities.select("city_id", "city"), "city_id").select("city_id", "city", name, "net")
 
 
-def yearly_city_net(current: DataFrame, cities: DataFrame, first: int, last: int) -> DataFrame:
+def yearly_city_net(current: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024) -> DataFrame:
     rows = current.where(year_range("month_date", first, last))
     return city_net_by_period(rows, cities, F.year("month_date"), "year")
 
 
+def end_years_city_net(current: DataFrame, cities: DataFrame, first: int = 2019, last: int = 2024) -> DataFrame:
+    """Net circulation per known city for the first and the last year of a range only."""
+    # Two date ranges, unlike a test of the year, reach the scan.
+    rows = current.where(year_range("month_date", first, first) | year_range("month_date", last, last))
+    return city_net_by_period(rows, cities, F.year("month_date"), "year")
+
+
 def _printed(sold: str = "copies_sold", returned: str = "copies_returned"):
     both = F.col(sold).isNotNull() & F.col(returned).isNotNull()
     return F.sum(F.when(both, F.col(sold) + F.col(returned)))

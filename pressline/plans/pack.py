@@ -3,6 +3,7 @@
 Current sales and prepared revenue feed most reports, so they are written
 once to the job's work folder and read back; every report then starts from
 those files instead of recomputing the merge and the currency conversion.
+City sums that several reports have in common are likewise worked out once.
 Each report is written to ``<output>/<report>`` with overwrite, so a rerun
 replaces the previous output rather than adding to it.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pressline.plans import circulation as circ
@@ -68,14 +70,33 @@ def shared_inputs(spark: SparkSession, tables: Tables, work: str) -> Inputs:
     }
 
 
+def shared_sums(inputs: Inputs) -> list[DataFrame]:
+    """City sums that several reports have in their plans.
+
+    While these are persisted, Spark reads them wherever a report needs the same sums,
+    and does not go through the sales and advertising lines again.
+    """
+    current, prepared, cities = inputs["current"], inputs["prepared"], inputs["cities"]
+    return [
+        circ.yearly_city_net(current, cities),
+        circ.end_years_city_net(current, cities),
+        rev.city_revenue_sums(prepared, current, cities),
+    ]
+
+
 def publish_report_pack(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
     """Write every report under ``output_dir`` and return ``(report, row_count)`` per report."""
     work = new_work_dir(spark, "report_pack")
     inputs = shared_inputs(spark, Tables(spark, tables_dir), work)
+    sums = [s.persist(StorageLevel.DISK_ONLY) for s in shared_sums(inputs)]
     counts = []
-    for name, build in REPORTS:
-        target = f"{output_dir.rstrip('/')}/{name}"
-        build(inputs).write.mode("overwrite").parquet(target)
-        counts.append((name, spark.read.parquet(target).count()))
+    try:
+        for name, build in REPORTS:
+            target = f"{output_dir.rstrip('/')}/{name}"
+            build(inputs).write.mode("overwrite").parquet(target)
+            counts.append((name, spark.read.parquet(target).count()))
+    finally:
+        for s in sums:
+            s.unpersist()
     # A fixed list of report names and counts, not data rows.
     return spark.createDataFrame(counts, "report string, row_count bigint")

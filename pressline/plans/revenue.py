@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pressline.functions.labels import direction_label, joint_direction_label, strip_ws, yes_no
 from pressline.functions.numeric import percent_of_total, round_ratio
 from pressline.functions.text import trend_items
-from pressline.functions.timeutil import year_range
 from pressline.operators.aggregates import pivot_periods
 from pressline.operators.joins import broadcast_checked, edition_city_pairs, join_dimension
 from pressline.operators.windows import rank_within
@@ -171,19 +170,33 @@ def revenue_by_currency_year(prepared: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- revenue by city
 
 
-def edition_year_revenue(prepared: DataFrame, years: list[int] | tuple[int, int]) -> DataFrame:
-    """Revenue, lines and unconverted lines per (edition, year) for a year range or list."""
-    if isinstance(years, tuple):
-        cond = F.col("year").between(years[0], years[1])
-    else:
-        cond = F.col("year").isin(list(years))
-    return prepared.where(cond).groupBy("edition_id", "year").agg(
+def edition_year_revenue(prepared: DataFrame) -> DataFrame:
+    """Revenue, lines and unconverted lines per (edition, year)."""
+    return prepared.groupBy("edition_id", "year").agg(
         F.sum("ad_revenue_in_inr").alias("revenue"),
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("ad_revenue_in_inr").isNull(), F.lit(1))).alias("unconverted"),
     )
 
 
+def city_revenue_sums(prepared: DataFrame, current: DataFrame, cities: DataFrame) -> DataFrame:
+    """Revenue sums per (known city id, year) reached through the edition-to-city bridge.
+
+    Columns ending in ``_per_pair`` count each revenue line once per (edition, city)
+    pair of current sales. Those ending in ``_per_row`` count it once per current-sales row of
+    the pair, as a literal join of revenue lines to sales rows would count it.
+    """
+    joined = edition_year_revenue(prepared).join(edition_city_pairs(current, cities), "edition_id", "inner")
+    sums = []
+    for counted, weight in (("per_pair", F.lit(1)), ("per_row", F.col("sales_rows"))):
+        sums += [
+            F.sum(F.col("revenue") * weight).cast(MONEY).alias(f"revenue_inr_{counted}"),
+            F.sum(F.col("lines") * weight).alias(f"line_count_{counted}"),
+            F.sum(F.col("unconverted") * weight).alias(f"unconverted_lines_{counted}"),
+        ]
+    return joined.groupBy("city_id", "year").agg(*sums)
+
+
 def city_year_revenue(
     prepared: DataFrame,
     current: DataFrame,
@@ -191,20 +204,21 @@ def city_year_revenue(
     years: list[int] | tuple[int, int],
     dedupe: bool,
 ) -> DataFrame:
-    """Revenue per (known city id, year) reached through the edition-to-city bridge.
+    """Revenue per (known city id, year) for a year range or list.
 
-    With ``dedupe`` each revenue line counts once per (edition, city) pair of
-    current sales; without it, once per current-sales row of the pair, as a
-    literal join of revenue lines to sales rows would count it.
+    With ``dedupe`` each revenue line counts once per (edition, city) pair,
+    without it once per current-sales row of the pair.
+
+    The years are chosen last, so that reports on other years have the same sums in
+    their plans and can share them. Spark moves the test of the year ahead of both
+    aggregates and leaves out the sums that are not selected.
     """
-    per_edition = edition_year_revenue(prepared, years)
-    bridge = edition_city_pairs(current, cities)
-    weight = F.lit(1) if dedupe else F.col("sales_rows")
-    joined = per_edition.join(bridge, "edition_id", "inner")
-    return joined.groupBy("city_id", "year").agg(
-        F.sum(F.col("revenue") * weight).cast(MONEY).alias("revenue_inr"),
-        F.sum(F.col("lines") * weight).alias("line_count"),
-        F.sum(F.col("unconverted") * weight).alias("unconverted_lines"),
+    wanted = F.col("year").between(*years) if isinstance(years, tuple) else F.col("year").isin(list(years))
+    counted = "per_pair" if dedupe else "per_row"
+    return city_revenue_sums(prepared, current, cities).where(wanted).select(
+        "city_id",
+        "year",
+        *[F.col(f"{name}_{counted}").alias(name) for name in ("revenue_inr", "line_count", "unconverted_lines")],
     )
 
 
@@ -405,13 +419,11 @@ def endpoint_comparison(
     Per name and year the largest city-id sum is used. Only names with both
     circulation and revenue sums appear.
     """
-    from pressline.plans.circulation import city_net_by_period
+    from pressline.plans.circulation import end_years_city_net
 
     names = cities.select("city_id", "city")
     ends = [first, last]
-    # Two date ranges, unlike a test of the year, reach the scan.
-    end_years = current.where(year_range("month_date", first, first) | year_range("month_date", last, last))
-    circ_ids = city_net_by_period(end_years, cities, F.year("month_date"), "year").withColumnRenamed("net", "value")
+    circ_ids = end_years_city_net(current, cities, first, last).withColumnRenamed("net", "value")
     circ = pivot_periods(circ_ids, ["city"], "year", ends, "value", "circulation_{}")
     rev_ids = join_dimension(
         city_year_revenue(prepared, current, cities, ends, dedupe_bridge), names, "city_id"
