import_csv_exports: take the totals while the exports are loaded

Symptom: import_csv_exports read every CSV export twice, for the records that fit and those that don't, and then read the stored tables again to count.
Evidence: Over 2.6 million advertising lines it read 10.7 million rows, four times what the exports hold, and joined two rows of totals for each table.
Fix: Count rows, rejected records, NULLs and characters in the pass that writes the table. Only an export that has rejected records is read a second time.
Effect: at 1 GB of input CPU 519 -> 452 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 3.09 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1985 -> 1656 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 37.70 -> 18.54 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 497 -> 440 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 3.09 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,7 +7,7 @@ lead with a leftover row number under a blank heading, which loading drops.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,8 @@ ROW_NUMBER = "row_index"
 #: Tells a quoted empty field from an empty one while reading.
 QUOTED_EMPTY = "\x00quoted empty\x00"
 RECORD = "_rejected_record"
+#: What an import tells of each table.
+TOTALS = ["row_count", "rejected_count", "null_count", "text_chars"]
 #: A file whose fields may hold line breaks is read by one task, so files are kept to so many rows.
 FILE_ROWS = 1_000_000
 
@@ -65,21 +67,28 @@ def import_exports(spark: SparkSession, exports_dir: str, tables_dir: str, names
     what could be read of them. One row per table: ``row_count`` and ``rejected_count``, and over the loaded rows ``null_count``
     and ``text_chars``, the number of characters in text columns.
     """
-    counts = None
+    counts = []
     for name in names or EXPORTED:
         records = read_export(spark, f"{exports_dir}/{name}.csv", SCHEMAS[name])
-        records.where(F.col(RECORD).isNull()).drop(RECORD).write.parquet(table_path(tables_dir, name))
-        rejected_path = f"{tables_dir}/rejected/{name}"
-        records.where(F.col(RECORD).isNotNull()).write.parquet(rejected_path)
-        table = spark.read.parquet(table_path(tables_dir, name))
-        nulls = [F.count_if(F.col(f.name).isNull()) for f in table.schema]
-        chars = [F.coalesce(F.sum(F.length(f.name)), F.lit(0)) for f in table.schema if isinstance(f.dataType, T.StringType)]
-        loaded = table.agg(
-            F.count(F.lit(1)).alias("row_count"), sum(nulls, F.lit(0)).alias("null_count"), sum(chars, F.lit(0)).alias("text_chars")
+        fits = F.col(RECORD).isNull()
+        loaded = [f for f in records.schema if f.name != RECORD]
+        nulls = [F.col(f.name).isNull().cast("long") for f in loaded]
+        chars = [F.coalesce(F.length(f.name), F.lit(0)).cast("long") for f in loaded if isinstance(f.dataType, T.StringType)]
+        # Both are NULL for a record that doesn't fit.
+        measured = records.withColumns({"_nulls": F.when(fits, sum(nulls)), "_chars": F.when(fits, sum(chars))})
+        counted = Observation()
+        seen = measured.observe(
+            counted,
+            F.count("_nulls").alias("row_count"),
+            F.count(RECORD).alias("rejected_count"),
+            F.coalesce(F.sum("_nulls"), F.lit(0)).alias("null_count"),
+            F.coalesce(F.sum("_chars"), F.lit(0)).alias("text_chars"),
         )
-        rejected = spark.read.parquet(rejected_path).agg(F.count(F.lit(1)).alias("rejected_count"))
-        # Both sides are one row of totals.
-        both = loaded.withColumn("_one", F.lit(1)).join(rejected.withColumn("_one", F.lit(1)), "_one")
-        row = both.select(F.lit(name).alias("table_name"), "row_count", "rejected_count", "null_count", "text_chars")
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+        seen.where(fits).drop(RECORD, "_nulls", "_chars").write.parquet(table_path(tables_dir, name))
+        totals = counted.get
+        # Most exports have no record that doesn't fit, and need no second reading.
+        rejected = records.where(~fits) if totals["rejected_count"] else records.limit(0)
+        rejected.write.parquet(f"{tables_dir}/rejected/{name}")
+        counts.append((name, *(totals[c] for c in TOTALS)))
+    # One row per table, not data rows.
+    return spark.createDataFrame(counts, ", ".join(["table_name string", *(f"{c} long" for c in TOTALS)]))

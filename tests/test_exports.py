@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from pressline.sources.exports import import_exports, read_export, write_export
+from pressline.sources.exports import RECORD, import_exports, read_export, write_export
 from pressline.sources.tables import SCHEMAS, Tables
 from pressline.sources.versioned import VersionedTable
 from tests.rows import bookings, ts
@@ -59,6 +59,28 @@ def test_exports_of_tables_load_as_they_were(spark):
     assert spark.read.schema(SCHEMAS["ad_bookings"]).parquet(f"{target}/ad_bookings.parquet").collect() == lines.collect()
 
 
+def test_exports_without_records_load_as_empty_tables(spark):
+    source, target = folder(), folder()
+    write_export(bookings(spark, []), f"{source}/ad_bookings.csv")
+    open(f"{source}/city_dim.csv", "w").close()
+    counts = import_exports(spark, source, target, ["ad_bookings", "city_dim"]).collect()
+    assert [tuple(r) for r in counts] == [("ad_bookings", 0, 0, 0, 0), ("city_dim", 0, 0, 0, 0)]
+    tables = Tables(spark, target)
+    assert tables.ad_bookings.count() == tables.city_dim.count() == 0
+    assert spark.read.parquet(f"{target}/rejected/city_dim").columns == [*SCHEMAS["city_dim"].names, RECORD]
+
+
+def test_totals_are_taken_while_loading(spark):
+    source, target = folder(), folder()
+    lines = [dict(edition_id=e, ad_category="A1", quarter="Q1-2021") for e in ("E1", "E1", None)]
+    write_export(bookings(spark, lines), f"{source}/ad_bookings.csv")
+    counts = import_exports(spark, source, target, ["ad_bookings"])
+    # Nothing is left to read.
+    leaves = counts._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert not any(leaves.apply(i).toString().startswith("Relation") for i in range(leaves.size()))
+    assert [tuple(r) for r in counts.collect()] == [("ad_bookings", 3, 0, 7, 40)]
+
+
 def test_parts_of_a_stored_table_are_replaced(spark):
     table = VersionedTable(spark, folder() + "/table")
     values = lambda rows: sorted(r.x for r in rows.collect())
